@@ -141,10 +141,11 @@ def _of_type(events: DataFrame, table: str) -> DataFrame:
     return events.where((F.col("type") == TABLE_EVENT_TYPE[table]) & payload_ok(table))
 
 
-def flatten_pushes(events: DataFrame) -> DataFrame:
+def flatten_pushes(events: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per push: envelope, both hashes as text, and the two counts."""
     return _of_type(events, PUSH).select(
         *_envelope(),
+        *extra,
         sanitize(_p("$.head")).alias("head"),
         sanitize(_p("$.before")).alias("before"),
         _p("$.size", "bigint").alias("size"),
@@ -155,27 +156,31 @@ def flatten_pushes(events: DataFrame) -> DataFrame:
 COMMIT_ELEMENT = "array<struct<sha:string,author:struct<name:string,email:string>>>"
 
 
-def unnest_push_commits(events: DataFrame) -> DataFrame:
+def unnest_push_commits(events: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per listed commit; an empty list gives none (``explode``,
     not ``explode_outer``), and the count follows the list, not ``size``."""
-    pushes = _of_type(events, PUSH_COMMIT).select(*_envelope(), F.explode(_p("$.commits", COMMIT_ELEMENT)).alias("c"))
+    pushes = _of_type(events, PUSH_COMMIT).select(
+        *_envelope(), *extra, F.explode(_p("$.commits", COMMIT_ELEMENT)).alias("c")
+    )
     return pushes.select(
         *ENVELOPE,
+        *extra,
         sanitize(F.col("c.author.name")).alias("author_name"),
         sanitize(F.col("c.author.email")).alias("author_email"),
         sanitize(F.col("c.sha")).alias("sha"),
     )
 
 
-def flatten_watches(events: DataFrame) -> DataFrame:
+def flatten_watches(events: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One envelope row per star, whatever the payload holds."""
-    return _of_type(events, WATCH).select(*_envelope())
+    return _of_type(events, WATCH).select(*_envelope(), *extra)
 
 
-def flatten_issue_comments(events: DataFrame) -> DataFrame:
+def flatten_issue_comments(events: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per comment; the user columns are the issue's author."""
     return _of_type(events, ISSUE_COMMENT).select(
         *_envelope(),
+        *extra,
         sanitize(_p("$.action")).alias("action"),
         _p("$.issue.id", "bigint").alias("issue_id"),
         _p("$.issue.number", "bigint").alias("issue_number"),
@@ -197,12 +202,13 @@ def _owner_text(side: str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def flatten_pull_requests(events: DataFrame) -> DataFrame:
+def flatten_pull_requests(events: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per pull request event.  A missing or null base or head repo,
     licence or fork count gives ``''`` for text and 0 for forks."""
     pr = "$.pull_request"
     cols = [
         *_envelope(),
+        *extra,
         _p(f"{pr}.number", "bigint").alias("number"),
         sanitize(_p("$.action")).alias("action"),
         sanitize(_p(f"{pr}.url")).alias("url"),
@@ -227,7 +233,7 @@ def flatten_pull_requests(events: DataFrame) -> DataFrame:
 LABELS = "array<struct<name:string>>"
 
 
-def flatten_issues(events: DataFrame, sanitize_text: bool = True) -> DataFrame:
+def flatten_issues(events: DataFrame, extra: tuple[str, ...] = (), sanitize_text: bool = True) -> DataFrame:
     """One row per issue event, its labels collapsed into one string.
 
     With ``sanitize_text`` (the default, as the converter does) the label
@@ -238,6 +244,7 @@ def flatten_issues(events: DataFrame, sanitize_text: bool = True) -> DataFrame:
     names = F.transform(_p("$.issue.labels", LABELS), lambda lab: lab["name"])
     return _of_type(events, ISSUES).select(
         *_envelope(),
+        *extra,
         clean(_p("$.action")).alias("action"),
         _p("$.issue.id", "bigint").alias("issue_id"),
         _p("$.issue.number", "bigint").alias("issue_number"),
@@ -251,10 +258,11 @@ def flatten_issues(events: DataFrame, sanitize_text: bool = True) -> DataFrame:
     )
 
 
-def flatten_forks(events: DataFrame) -> DataFrame:
+def flatten_forks(events: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per fork: the fork's short name and its owner's login."""
     return _of_type(events, FORK).select(
         *_envelope(),
+        *extra,
         sanitize(_p("$.forkee.name")).alias("forkee_name"),
         sanitize(_p("$.forkee.owner.login")).alias("forkee_owner_login"),
     )

@@ -11,6 +11,7 @@ Jobs that write tables put them under the cluster's shared checkpoint folder
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,10 +44,15 @@ def checkpoint_root(spark: SparkSession) -> str:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for tables, "
-            "checkpoints and streaming state"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; name a shared folder for tables, "
+                "checkpoints and streaming state"
+            )
+        # A single-machine session has no shared storage to name: its own
+        # temporary folder is the one every task can see.
+        root = tempfile.mkdtemp(prefix="eventlog-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

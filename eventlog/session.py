@@ -52,7 +52,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         # A single-machine session has no shared storage to name: its own
         # temporary folder is the one every task can see.
         root = tempfile.mkdtemp(prefix="eventlog-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from eventlog import tables
 from eventlog.functions.times import archive_day, archive_hour
 from eventlog.operators import flatten
-from eventlog.sources.archives import SCAN_COLUMNS, bad_lines, good_events, parse_event_lines
+from eventlog.sources.archives import GOOD_EVENTS_SQL, SCAN_COLUMNS, bad_lines, good_events, parse_event_lines
 
 QUARANTINE_COLUMNS = ["archive", "line", "reason"]
 
@@ -110,3 +110,34 @@ def late_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.when(late, 1)).alias("late_events"),
         F.coalesce(F.max(F.when(late, lag)), F.lit(0).cast("bigint")).alias("max_lag_hours"),
     )
+
+
+ROUTE_EVENTS_BY_TYPE_SQL = f"""
+WITH good AS ({GOOD_EVENTS_SQL})
+SELECT type,
+       CASE type WHEN 'PushEvent' THEN 'push' WHEN 'WatchEvent' THEN 'watch'
+                 WHEN 'IssueCommentEvent' THEN 'issue_comment' WHEN 'PullRequestEvent' THEN 'pull_request'
+                 WHEN 'IssuesEvent' THEN 'issues' WHEN 'ForkEvent' THEN 'fork' ELSE '' END AS target,
+       count(*)::BIGINT AS events
+FROM good GROUP BY type
+"""
+
+LATE_EVENT_REPORT_SQL = f"""
+WITH good AS ({GOOD_EVENTS_SQL}),
+h AS (
+  SELECT CAST(regexp_extract(archive, '^(\\d{{4}}-\\d{{2}}-\\d{{2}})-', 1) AS DATE) AS day,
+         CAST(regexp_extract(archive, '^(\\d{{4}}-\\d{{2}}-\\d{{2}})-', 1) AS TIMESTAMP)
+           + to_hours(CAST(regexp_extract(archive, '-(\\d{{1,2}})\\.json\\.gz$', 1) AS INT)) AS ahour,
+         date_trunc('hour', timezone('UTC', created_at)) AS ehour
+  FROM good)
+SELECT day, count(*)::BIGINT AS events, count(*) FILTER (WHERE ehour < ahour)::BIGINT AS late_events,
+       coalesce(max(CASE WHEN ehour < ahour THEN (epoch(ahour) - epoch(ehour)) // 3600 END), 0)::BIGINT AS max_lag_hours
+FROM h GROUP BY day
+"""
+
+FLATTEN_WATCHES_SQL = rf"""
+WITH good AS ({GOOD_EVENTS_SQL})
+SELECT id, actor_id, regexp_replace(actor_login, '[\\",;''\t\x00\r\n]', ' ', 'g') AS actor_login,
+       repo_id, regexp_replace(repo_name, '[\\",;''\t\x00\r\n]', ' ', 'g') AS repo_name, created_at
+FROM good WHERE type = 'WatchEvent'
+"""

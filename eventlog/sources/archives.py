@@ -191,3 +191,40 @@ def read_archive_files(spark: SparkSession, paths: list[str] | str) -> DataFrame
         F.col("_metadata.file_name").alias("archive"),
         F.regexp_replace(F.col("value"), "\r$", "").alias("line"),
     )
+
+
+# The good lines of ``event_lines`` in plain SQL (DuckDB's JSON functions),
+# stated independently of the variant-based parser above.
+GOOD_EVENTS_SQL = r"""
+SELECT archive, line,
+       CAST(json_extract_string(line, '$.id') AS BIGINT) AS id,
+       json_extract_string(line, '$.type') AS type,
+       CAST(json_extract(line, '$.actor.id') AS BIGINT) AS actor_id,
+       json_extract_string(line, '$.actor.login') AS actor_login,
+       CAST(json_extract(line, '$.repo.id') AS BIGINT) AS repo_id,
+       json_extract_string(line, '$.repo.name') AS repo_name,
+       CAST(json_extract_string(line, '$.created_at') AS TIMESTAMPTZ) AS created_at,
+       json_extract(line, '$.payload') AS payload
+FROM event_lines
+WHERE json_valid(line) AND ltrim(line) LIKE '{%' AND rtrim(line) LIKE '%}'
+  AND json_type(line, '$.id') = 'VARCHAR'
+  AND regexp_full_match(json_extract_string(line, '$.id'), '[0-9]+')
+  AND try_cast(json_extract_string(line, '$.id') AS BIGINT) IS NOT NULL
+  AND json_type(line, '$.type') = 'VARCHAR'
+  AND json_type(line, '$.actor') = 'OBJECT'
+  AND json_type(line, '$.actor.id') IN ('BIGINT', 'UBIGINT')
+  AND json_type(line, '$.actor.login') = 'VARCHAR'
+  AND json_type(line, '$.repo') = 'OBJECT'
+  AND json_type(line, '$.repo.id') IN ('BIGINT', 'UBIGINT')
+  AND json_type(line, '$.repo.name') = 'VARCHAR'
+  AND json_type(line, '$.payload') = 'OBJECT'
+  AND json_type(line, '$.created_at') = 'VARCHAR'
+  AND regexp_full_match(json_extract_string(line, '$.created_at'),
+                        '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})')
+  AND try_cast(json_extract_string(line, '$.created_at') AS TIMESTAMPTZ) IS NOT NULL
+"""
+
+SCAN_EVENT_ARCHIVES_SQL = f"""
+WITH good AS ({GOOD_EVENTS_SQL})
+SELECT id, type, actor_id, actor_login, repo_id, repo_name, created_at, archive FROM good
+"""

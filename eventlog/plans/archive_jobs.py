@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from eventlog import tables
 from eventlog.functions.times import archive_day, archive_hour
 from eventlog.operators import flatten
-from eventlog.sources.archives import GOOD_EVENTS_SQL, SCAN_COLUMNS, bad_lines, good_events, parse_event_lines
+from eventlog.sources.archives import (
+    GOOD_EVENTS_SQL,
+    SCAN_COLUMNS,
+    bad_lines,
+    good_events,
+    parse_event_lines,
+    with_payload_text,
+)
 
 QUARANTINE_COLUMNS = ["archive", "line", "reason"]
 
@@ -28,7 +35,7 @@ def events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scan_event_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed event envelopes, one per good line, payload kept as JSON text."""
-    return events(spark, tables_dir).select(*SCAN_COLUMNS)
+    return with_payload_text(events(spark, tables_dir)).select(*SCAN_COLUMNS)
 
 
 def quarantine(parsed: DataFrame) -> DataFrame:

@@ -45,8 +45,10 @@ def parse_event_lines(lines: DataFrame, line_col: str = "line", archive_col: str
     """Parse archive lines into envelopes plus a ``reason`` (null when good).
 
     Output columns: ``archive``, ``line``, the envelope columns, ``payload_v``
-    (the payload as a variant), ``payload`` (its JSON text) and ``reason``.
-    Envelope values are null on bad lines.
+    (the payload as a variant) and ``reason``.  Envelope values are null on
+    bad lines.  The payload's JSON text is added only by
+    :func:`with_payload_text`, since serialising it is the costliest step
+    and most jobs never read it.
 
     The work is split over three projections (parse, extract, decide) so
     that every variant lookup is generated once; Catalyst does not merge
@@ -146,7 +148,6 @@ def parse_event_lines(lines: DataFrame, line_col: str = "line", archive_col: str
         on_good(c("_repo_name")).alias("repo_name"),
         on_good(c("_created_at")).alias("created_at"),
         on_good(c("_payload_v")).alias("payload_v"),
-        on_good(F.to_json(c("_payload_v"))).alias("payload"),
         "reason",
     )
     return _pin(decided)
@@ -174,9 +175,14 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("archive", "line", "reason")
 
 
+def with_payload_text(events: DataFrame) -> DataFrame:
+    """Add ``payload``, the payload's JSON text."""
+    return events.withColumn("payload", F.to_json(F.col("payload_v")))
+
+
 def scan_events(lines: DataFrame) -> DataFrame:
     """Good events with the scan columns (envelope, payload text, archive)."""
-    return good_events(parse_event_lines(lines)).select(*SCAN_COLUMNS)
+    return with_payload_text(good_events(parse_event_lines(lines))).select(*SCAN_COLUMNS)
 
 
 def read_archive_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:

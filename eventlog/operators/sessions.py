@@ -22,32 +22,34 @@ def sessionize(events: DataFrame, key: str, ts: str, gap_seconds: int, bucket_se
     ev = events.withColumn("_us", secs).withColumn("_bucket", F.floor(F.col("_us") / (bucket_seconds * 1_000_000)))
     gap_us = gap_seconds * 1_000_000
 
-    # Previous event inside the same bucket.
+    # Inside each (key, bucket): the previous event, and whether a gap opens
+    # before this event (the first event of a bucket is decided later).
     w_in = Window.partitionBy(key, "_bucket").orderBy("_us")
     ev = ev.withColumn("_prev", F.lag("_us").over(w_in))
+    inner_start = F.when(F.col("_us") - F.col("_prev") > gap_us, F.col("_us"))
+    w_run = w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ev = ev.withColumn("_run_start", F.max(inner_start).over(w_run))
 
-    # For the first event of a bucket, the previous event is the last event of
-    # the key's previous non-empty bucket: a window over one row per bucket.
-    buckets = ev.groupBy(key, "_bucket").agg(F.min("_us").alias("_first"), F.max("_us").alias("_last"))
+    # One row per (key, bucket): first and last time and the last inner
+    # start.  A window over these rows (bounded by the calendar, not by the
+    # data) decides whether each bucket's first event starts a session and
+    # which start carries into buckets that have none of their own.
+    buckets = ev.groupBy(key, "_bucket").agg(
+        F.min("_us").alias("_first"), F.max("_us").alias("_last"), F.max(inner_start).alias("_inner")
+    )
     w_b = Window.partitionBy(key).orderBy("_bucket")
-    buckets = buckets.withColumn("_prev_last", F.lag("_last").over(w_b))
-    ev = ev.join(buckets.select(key, "_bucket", "_prev_last"), [key, "_bucket"])
-    prev = F.coalesce(F.col("_prev"), F.col("_prev_last"))
-    ev = ev.withColumn("_starts", prev.isNull() | (F.col("_us") - prev > gap_us))
+    prev_last = F.lag("_last").over(w_b)
+    first_starts = prev_last.isNull() | (F.col("_first") - prev_last > gap_us)
+    buckets = buckets.withColumn("_head", F.when(first_starts, F.col("_first")))
+    buckets = buckets.withColumn("_bmax", F.coalesce(F.col("_inner"), F.col("_head")))
+    w_carry = w_b.rowsBetween(Window.unboundedPreceding, -1)
+    buckets = buckets.withColumn("_carry", F.coalesce(F.col("_head"), F.max("_bmax").over(w_carry)))
+    ev = ev.join(buckets.select(key, "_bucket", "_carry"), [key, "_bucket"])
 
-    # Session start = latest starting event at or before this one.  Inside a
-    # bucket a running max; across buckets, carried from a per-bucket max.
-    start_us = F.when(F.col("_starts"), F.col("_us"))
-    w_run = w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ev = ev.withColumn("_run_start", F.max(start_us).over(w_run))
-    starts = ev.groupBy(key, "_bucket").agg(F.max(start_us).alias("_bmax"))
-    w_carry = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = starts.withColumn("_carry", F.max("_bmax").over(w_carry))
-    ev = ev.join(starts.select(key, "_bucket", "_carry"), [key, "_bucket"])
+    # Latest start at or before the event: inside the bucket if one opened
+    # there before it, else the start carried into the bucket.
     session = F.coalesce(F.col("_run_start"), F.col("_carry"))
-    return ev.withColumn("session_start_us", session).drop(
-        "_us", "_bucket", "_prev", "_prev_last", "_starts", "_run_start", "_carry"
-    )
+    return ev.withColumn("session_start_us", session).drop("_us", "_bucket", "_prev", "_run_start", "_carry")
 
 
 def longest_streaks(active: DataFrame, key: str, day: str) -> DataFrame:

@@ -136,12 +136,15 @@ FROM pushes GROUP BY repo_id
 def actor_push_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
     """Sessions of each account's distinct push events, split at gaps longer
     than ``gap_minutes``."""
-    ev = distinct_events(tables.pushes(spark, tables_dir).select("id", "actor_id", "created_at", "repo_id"))
+    # Copies of an event share its time, so they never move a session
+    # boundary (a zero gap continues a session); counting distinct ids per
+    # session replaces an up-front de-duplication shuffle.
+    ev = tables.pushes(spark, tables_dir).select("id", "actor_id", "created_at", "repo_id")
     s = sessionize(ev, "actor_id", "created_at", gap_minutes * 60)
     return s.groupBy("actor_id", "session_start_us").agg(
         F.min("created_at").alias("session_start"),
         F.max("created_at").alias("session_end"),
-        F.count(F.lit(1)).alias("pushes"),
+        F.countDistinct("id").alias("pushes"),
         F.countDistinct("repo_id").alias("repos"),
     ).drop("session_start_us")
 

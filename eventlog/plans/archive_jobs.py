@@ -148,3 +148,14 @@ SELECT id, actor_id, regexp_replace(actor_login, '[\\",;''\t\x00\r\n]', ' ', 'g'
        repo_id, regexp_replace(repo_name, '[\\",;''\t\x00\r\n]', ' ', 'g') AS repo_name, created_at
 FROM good WHERE type = 'WatchEvent'
 """
+
+
+DEDUPE_EVENT_LINES_SQL = f"""
+WITH good AS ({GOOD_EVENTS_SQL}),
+h AS (SELECT *, CAST(regexp_extract(archive, '^(\\d{{4}}-\\d{{2}}-\\d{{2}})-', 1) AS TIMESTAMP)
+             + to_hours(CAST(regexp_extract(archive, '-(\\d{{1,2}})\\.json\\.gz$', 1) AS INT)) AS ahour FROM good),
+r AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY ahour, line) AS rk, count(*) OVER (PARTITION BY id) AS copies
+      FROM h)
+SELECT id, type, actor_id, actor_login, repo_id, repo_name, created_at, archive, copies::BIGINT AS copies
+FROM r WHERE rk = 1
+"""

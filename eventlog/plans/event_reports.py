@@ -15,6 +15,7 @@ from eventlog.functions.times import archive_hour, month_key, parse_iso_datetime
 from eventlog.operators import flatten
 from eventlog.operators.topk import top_k
 from eventlog.plans.archive_jobs import events
+from eventlog.sources.archives import GOOD_EVENTS_SQL
 
 
 def _payload(path: str, dtype: str = "string"):
@@ -169,3 +170,58 @@ def issue_comment_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.max("created_at").alias("last_comment"),
         )
     )
+
+
+TOP_STARRED_REPOS_SQL = f"""
+WITH good AS ({GOOD_EVENTS_SQL})
+SELECT repo_id, max({{'t': created_at, 'n': repo_name}}).n AS repo_name, count(DISTINCT actor_id)::BIGINT AS stars
+FROM good WHERE type = 'WatchEvent' GROUP BY repo_id ORDER BY stars DESC, repo_id LIMIT 10
+"""
+
+TOP_FORKED_REPOS_SQL = f"""
+WITH good AS ({GOOD_EVENTS_SQL})
+SELECT repo_id, max({{'t': created_at, 'n': repo_name}}).n AS repo_name, count(DISTINCT id)::BIGINT AS forks
+FROM good WHERE type = 'ForkEvent' GROUP BY repo_id ORDER BY forks DESC, repo_id LIMIT 10
+"""
+
+PR_MERGE_RATE_BY_REPO_SQL = f"""
+WITH good AS ({GOOD_EVENTS_SQL}),
+c AS (SELECT DISTINCT id, repo_id, coalesce(CAST(json_extract(payload, '$.pull_request.merged') AS BOOLEAN), false) AS m
+      FROM good WHERE type = 'PullRequestEvent' AND json_extract_string(payload, '$.action') = 'closed')
+SELECT repo_id, count(DISTINCT id)::BIGINT AS closed, count(DISTINCT id) FILTER (WHERE m)::BIGINT AS merged,
+       (count(DISTINCT id) FILTER (WHERE m))::DOUBLE / count(DISTINCT id) AS merge_rate
+FROM c GROUP BY repo_id
+"""
+
+ISSUE_COMMENT_ACTIVITY_SQL = f"""
+WITH good AS ({GOOD_EVENTS_SQL}),
+c AS (SELECT id, repo_id, actor_id, created_at, CAST(json_extract(payload, '$.issue.number') AS BIGINT) AS n
+      FROM good WHERE type = 'IssueCommentEvent')
+SELECT repo_id, n AS issue_number, count(DISTINCT id)::BIGINT AS comments, count(DISTINCT actor_id)::BIGINT AS commenters,
+       min(created_at) AS first_comment, max(created_at) AS last_comment
+FROM c WHERE n IS NOT NULL GROUP BY repo_id, n
+"""
+
+ISSUE_LABEL_COUNTS_SQL = f"""
+WITH good AS ({GOOD_EVENTS_SQL}),
+l AS (SELECT id, unnest(json_extract_string(payload, '$.issue.labels[*].name')) AS label
+      FROM good WHERE type = 'IssuesEvent')
+SELECT label, count(DISTINCT id)::BIGINT AS events FROM l WHERE label IS NOT NULL GROUP BY label
+"""
+
+REPO_ACTIVITY_BY_MONTH_SQL = f"""
+WITH good AS ({GOOD_EVENTS_SQL}),
+h AS (SELECT *, CAST(regexp_extract(archive, '^(\\d{{4}}-\\d{{2}}-\\d{{2}})-', 1) AS TIMESTAMP)
+             + to_hours(CAST(regexp_extract(archive, '-(\\d{{1,2}})\\.json\\.gz$', 1) AS INT)) AS ahour FROM good),
+r AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY ahour, line) AS rk FROM h),
+e AS (SELECT repo_id, strftime(timezone('UTC', created_at), '%Y%m')::INT AS month, type,
+             json_extract_string(payload, '$.action') AS action FROM r WHERE rk = 1),
+a AS (SELECT repo_id, month,
+             count(*) FILTER (WHERE type = 'PushEvent')::BIGINT AS pushes,
+             count(*) FILTER (WHERE type = 'WatchEvent')::BIGINT AS stars,
+             count(*) FILTER (WHERE type = 'ForkEvent')::BIGINT AS forks,
+             count(*) FILTER (WHERE type = 'PullRequestEvent' AND action = 'opened')::BIGINT AS prs_opened,
+             count(*) FILTER (WHERE type = 'IssuesEvent' AND action = 'opened')::BIGINT AS issues_opened
+      FROM e GROUP BY repo_id, month)
+SELECT * FROM a WHERE pushes + stars + forks + prs_opened + issues_opened > 0
+"""

@@ -129,3 +129,24 @@ def test_bad_line_reasons(hand):
     _, parsed = hand
     got = {r.line: r.reason for r in parsed.where(F.col("reason").isNotNull()).collect()}
     assert got == dict(BAD_LINES)
+
+
+from eventlog.plans import event_reports as ER  # noqa: E402
+
+REPORT_CASES = [
+    (ER.top_starred_repos, ER.TOP_STARRED_REPOS_SQL, True),
+    (ER.top_forked_repos, ER.TOP_FORKED_REPOS_SQL, True),
+    (ER.pr_merge_rate_by_repo, ER.PR_MERGE_RATE_BY_REPO_SQL, False),
+    (ER.issue_comment_activity, ER.ISSUE_COMMENT_ACTIVITY_SQL, False),
+    (ER.issue_label_counts, ER.ISSUE_LABEL_COUNTS_SQL, False),
+    (ER.repo_activity_by_month, ER.REPO_ACTIVITY_BY_MONTH_SQL, False),
+    (A.dedupe_event_lines, A.DEDUPE_EVENT_LINES_SQL, False),
+]
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+@pytest.mark.parametrize("case", range(len(REPORT_CASES)))
+def test_reports_match_sql(spark, which, case):
+    job, sql, ordered = REPORT_CASES[case]
+    d = sf_dir(which)
+    assert_same(job(spark, d), d, sql, ordered)

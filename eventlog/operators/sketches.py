@@ -82,16 +82,23 @@ def build_bloom(values: DataFrame, col: str, bits: int, hashes: int) -> DataFram
     )
 
 
+# Largest filter (in 64-bit words, 16 bytes per row once stored) that is
+# broadcast to the lookups: 1M words, about 16 MB.
+BROADCAST_WORDS = 1 << 20
+
+
 def bloom_lookup(queries: DataFrame, col: str, bloom: DataFrame, bits: int, hashes: int) -> DataFrame:
     """For each distinct query value, ``maybe_present``: all its bits set.
 
-    The filter holds at most ``bits / 64`` rows (its size is fixed by the
-    parameters, not by the data), so it is broadcast to the lookups.
+    The filter holds at most ``bits / 64`` rows, known before the join, so
+    it is broadcast when that bound is within ``BROADCAST_WORDS``; a larger
+    filter is joined by shuffling both sides on the word index.
     """
     q = queries.select(F.col(col).alias("_q")).distinct()
     probes = q.select("_q", F.posexplode(_positions(F.col("_q"), bits, hashes)).alias("_i", "p"))
     probes = probes.withColumn("word", (F.col("p") / 64).cast("bigint"))
-    hit = probes.join(F.broadcast(bloom), "word", "left").select(
+    side = F.broadcast(bloom) if bits // 64 <= BROADCAST_WORDS else bloom
+    hit = probes.join(side, "word", "left").select(
         "_q",
         F.coalesce(F.expr("(shiftright(bits, cast(p % 64 AS INT)) & 1L) = 1L"), F.lit(False)).alias("_set"),
     )

@@ -225,3 +225,42 @@ a AS (SELECT repo_id, month,
       FROM e GROUP BY repo_id, month)
 SELECT * FROM a WHERE pushes + stars + forks + prs_opened + issues_opened > 0
 """
+
+
+def push_commit_coverage_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month of push events (one per distinct id): pushes, commits they
+    declare (``size``), commits their archives list, and pushes whose list
+    is shorter than their size (archives cap the list, so per-commit reports
+    undercount those pushes)."""
+    ev = events(spark, tables_dir).where(
+        (F.col("type") == "PushEvent") & flatten.payload_ok(flatten.PUSH)
+    )
+    per_push = ev.select(
+        "id",
+        month_key(F.col("created_at")).alias("month"),
+        _payload("$.size", "bigint").alias("size"),
+        F.coalesce(F.size(_payload("$.commits", "array<variant>")), F.lit(0)).cast("bigint").alias("listed"),
+    ).dropDuplicates(["id"])
+    return per_push.groupBy("month").agg(
+        F.count(F.lit(1)).alias("pushes"),
+        F.sum("size").cast("bigint").alias("declared_commits"),
+        F.sum("listed").cast("bigint").alias("listed_commits"),
+        F.count(F.when(F.col("size") > F.col("listed"), 1)).alias("truncated_pushes"),
+    )
+
+
+PUSH_COMMIT_COVERAGE_BY_MONTH_SQL = f"""
+WITH good AS ({GOOD_EVENTS_SQL}),
+p AS (SELECT DISTINCT ON (id) id, strftime(timezone('UTC', created_at), '%Y%m')::INT AS month,
+             CAST(json_extract(payload, '$.size') AS BIGINT) AS size,
+             coalesce(json_array_length(json_extract(payload, '$.commits')), 0)::BIGINT AS listed
+      FROM good
+      WHERE type = 'PushEvent' AND json_extract(payload, '$.head') IS NOT NULL
+        AND json_type(payload, '$.head') <> 'NULL' AND json_type(payload, '$.before') <> 'NULL'
+        AND json_type(payload, '$.size') <> 'NULL' AND json_type(payload, '$.distinct_size') <> 'NULL'
+        AND json_extract(payload, '$.before') IS NOT NULL AND json_extract(payload, '$.size') IS NOT NULL
+        AND json_extract(payload, '$.distinct_size') IS NOT NULL)
+SELECT month, count(*)::BIGINT AS pushes, sum(size)::BIGINT AS declared_commits, sum(listed)::BIGINT AS listed_commits,
+       count(*) FILTER (WHERE size > listed)::BIGINT AS truncated_pushes
+FROM p GROUP BY month
+"""

@@ -141,6 +141,7 @@ REPORT_CASES = [
     (ER.issue_label_counts, ER.ISSUE_LABEL_COUNTS_SQL, False),
     (ER.repo_activity_by_month, ER.REPO_ACTIVITY_BY_MONTH_SQL, False),
     (A.dedupe_event_lines, A.DEDUPE_EVENT_LINES_SQL, False),
+    (ER.push_commit_coverage_by_month, ER.PUSH_COMMIT_COVERAGE_BY_MONTH_SQL, False),
 ]
 
 

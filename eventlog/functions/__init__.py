@@ -9,6 +9,7 @@ from eventlog.functions.times import (
     archive_name,
     chunk_start,
     is_iso_datetime,
+    month_end,
     month_key,
     month_label,
     parse_iso_datetime,
@@ -25,6 +26,7 @@ __all__ = [
     "is_hex40",
     "is_iso_datetime",
     "join_labels",
+    "month_end",
     "month_key",
     "month_label",
     "owner_equals",

@@ -32,6 +32,11 @@ def month_key(ts: Column) -> Column:
     return (F.year(ts) * 100 + F.month(ts)).cast("int")
 
 
+def month_end(ts: Column) -> Column:
+    """Last day of the month of a timestamp, as a date."""
+    return F.last_day(F.to_date(ts))
+
+
 def month_label(ts: Column) -> Column:
     """yyyy.MM label, as used to name monthly indexes."""
     return F.date_format(ts, "yyyy.MM")

@@ -16,6 +16,7 @@ from eventlog.sources.archives import (
     GOOD_EVENTS_SQL,
     SCAN_COLUMNS,
     bad_lines,
+    fail_on_bad_lines,
     good_events,
     parse_event_lines,
     with_payload_text,
@@ -43,9 +44,23 @@ def quarantine(parsed: DataFrame) -> DataFrame:
     return bad_lines(parsed).unionByName(flatten.bad_payload_lines(good_events(parsed)))
 
 
-def quarantine_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every archive line that cannot be read as an event, with a reason."""
-    return quarantine(parsed_lines(spark, tables_dir))
+def quarantine_malformed_lines(spark: SparkSession, tables_dir: str, policy: str = "quarantine") -> DataFrame:
+    """Every archive line that cannot be read as an event, with a reason.
+
+    The quarantine is written as its own table in the job's folder and
+    returned, read back.  With ``policy='fail'`` the job instead stops at the
+    first bad line, as the original converter does.
+    """
+    from eventlog.session import work_path
+
+    parsed = parsed_lines(spark, tables_dir)
+    if policy == "fail":
+        parsed = fail_on_bad_lines(parsed)
+    elif policy != "quarantine":
+        raise ValueError("policy must be 'quarantine' or 'fail'")
+    out = f"{work_path(spark, 'quarantine_malformed_lines')}/quarantine"
+    quarantine(parsed).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def _flat(table: str):

@@ -165,6 +165,15 @@ def _pin(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*df.columns))))
 
 
+def fail_on_bad_lines(parsed: DataFrame) -> DataFrame:
+    """Fail-fast policy: the job stops with an error naming the archive and
+    reason of a bad line, instead of setting bad lines aside."""
+    message = F.concat(F.lit("bad archive line in "), F.col("archive"), F.lit(": "), F.col("reason"))
+    # A filter (not a dropped column, which the optimizer would prune) so
+    # the check runs on every line.
+    return parsed.where(F.when(F.col("reason").isNotNull(), F.raise_error(message)).otherwise(F.lit(True)))
+
+
 def good_events(parsed: DataFrame) -> DataFrame:
     """Rows of :func:`parse_event_lines` that are good events."""
     return parsed.where(F.col("reason").isNull())

@@ -151,3 +151,22 @@ def test_reports_match_sql(spark, which, case):
     job, sql, ordered = REPORT_CASES[case]
     d = sf_dir(which)
     assert_same(job(spark, d), d, sql, ordered)
+
+
+def test_fail_fast_policy(spark):
+    import pyspark.errors
+
+    d = sf_dir("odd")
+    assert A.quarantine_malformed_lines(spark, d).count() > 0
+    with pytest.raises(pyspark.errors.PySparkException) as err:
+        A.quarantine_malformed_lines(spark, d, policy="fail").count()
+    assert "bad archive line" in str(err.value)
+
+
+def test_month_keys(spark):
+    from eventlog.functions import month_end, month_key, month_label
+
+    df = spark.createDataFrame([("2016-02-10T05:00:00Z",)], "t string").select(F.to_timestamp("t").alias("ts"))
+    r = df.select(month_key(F.col("ts")).alias("k"), month_end(F.col("ts")).alias("e"),
+                  month_label(F.col("ts")).alias("l")).first()
+    assert (r.k, str(r.e), r.l) == (201602, "2016-02-29", "2016.02")

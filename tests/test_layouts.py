@@ -83,3 +83,22 @@ def test_statistics(spark, small_dir):
     p = tables.pushes(spark, small_dir)
     assert stats["id"].distinct_values == p.select("id").distinct().count()
     assert stats["before"].min_value == min(bytes(r.before) for r in p.select("before").collect()).hex()
+
+
+def test_sorted_small_blocks_skip_row_groups(spark):
+    """Per-row-group min/max on the layout column exclude most blocks for a
+    selective filter."""
+    from tests.conftest import sf_dir
+
+    d = sf_dir("sf0.1")
+    path = f"{work_path(spark, 'test_skipping')}/pushes"
+    layouts.write_skipping(tables.pushes(spark, d), path, ["actor_login"], block_bytes=64 * 1024)
+    total = hit = 0
+    for f in glob.glob(os.path.join(path.replace("file:", ""), "*.parquet")):
+        meta = pq.ParquetFile(f).metadata
+        idx = [meta.schema.column(i).name for i in range(meta.num_columns)].index("actor_login")
+        for g in range(meta.num_row_groups):
+            st = meta.row_group(g).column(idx).statistics
+            total += 1
+            hit += st.min <= "relay-build-bot" <= st.max
+    assert total >= 10 and hit <= total // 4

@@ -137,100 +137,134 @@ def payload_ok(table: str) -> Column:
     raise ValueError(f"unknown flat table {table!r}")
 
 
-def _of_type(events: DataFrame, table: str) -> DataFrame:
-    return events.where((F.col("type") == TABLE_EVENT_TYPE[table]) & payload_ok(table))
+def _owner_text(side: str) -> Column:
+    # The owner object as JSON text in its original key order, unsanitised.
+    # Taken from the raw line, since a variant stores keys sorted.
+    text = F.get_json_object(F.col("line"), f"$.payload.pull_request.{side}.repo.owner")
+    return F.coalesce(text, F.lit(""))
 
 
-def flatten_pushes(events: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """One row per push: envelope, both hashes as text, and the two counts."""
-    return _of_type(events, PUSH).select(
-        *_envelope(),
-        *extra,
-        sanitize(_p("$.head")).alias("head"),
-        sanitize(_p("$.before")).alias("before"),
-        _p("$.size", "bigint").alias("size"),
-        _p("$.distinct_size", "bigint").alias("distinct_size"),
-    )
+COMMIT_ELEMENT = "array<struct<sha:string,author:struct<name:string,email:string>>>"
+LABELS = "array<struct<name:string>>"
 
 
-COMMIT_ELEMENT = "array<struct<sha:string,author:struct<name:string,email:string>>>"
+def flat_columns(table: str, sanitize_text: bool = True) -> list[Column]:
+    """The columns of one flat table as expressions over a good event row
+    (for ``push_commit``, the envelope only; see :func:`commit_columns`)."""
+    env = _envelope()
+    if table == PUSH:
+        return env + [
+            sanitize(_p("$.head")).alias("head"),
+            sanitize(_p("$.before")).alias("before"),
+            _p("$.size", "bigint").alias("size"),
+            _p("$.distinct_size", "bigint").alias("distinct_size"),
+        ]
+    if table in (PUSH_COMMIT, WATCH):
+        return env
+    if table == ISSUE_COMMENT:
+        return env + [
+            sanitize(_p("$.action")).alias("action"),
+            _p("$.issue.id", "bigint").alias("issue_id"),
+            _p("$.issue.number", "bigint").alias("issue_number"),
+            sanitize(_p("$.issue.html_url")).alias("issue_url"),
+            sanitize(_p("$.issue.title")).alias("issue_title"),
+            sanitize(_p("$.issue.state")).alias("issue_state"),
+            sanitize(_p("$.issue.created_at")).alias("issue_created_at"),
+            sanitize(_p("$.issue.user.login")).alias("issue_user_login"),
+            _p("$.issue.user.id", "bigint").alias("issue_user_id"),
+            _p("$.comment.id", "bigint").alias("comment_id"),
+            sanitize(_p("$.comment.body")).alias("comment_body"),
+        ]
+    if table == PULL_REQUEST:
+        pr = "$.pull_request"
+        cols = env + [
+            _p(f"{pr}.number", "bigint").alias("number"),
+            sanitize(_p("$.action")).alias("action"),
+            sanitize(_p(f"{pr}.url")).alias("url"),
+            sanitize(_p(f"{pr}.title")).alias("title"),
+            sanitize(_p(f"{pr}.state")).alias("state"),
+            sanitize(_p(f"{pr}.body")).alias("body"),
+            F.when(F.coalesce(_p(f"{pr}.merged", "boolean"), F.lit(False)), 1).otherwise(0).cast("int").alias("merged"),
+            _p(f"{pr}.comments", "bigint").alias("comments"),
+            _p(f"{pr}.commits", "bigint").alias("commits"),
+        ]
+        cols += [sanitize(_p(f"{pr}.{side}.repo.full_name")).alias(f"{side}_repo") for side in ("base", "head")]
+        cols += [_owner_text(side).alias(f"{side}_owner") for side in ("base", "head")]
+        cols += [sanitize(_p(f"{pr}.{side}.repo.license.key")).alias(f"{side}_license") for side in ("base", "head")]
+        cols += [
+            F.coalesce(_p(f"{pr}.{side}.repo.forks", "bigint"), F.lit(0).cast("bigint")).alias(f"{side}_forks")
+            for side in ("base", "head")
+        ]
+        return cols
+    if table == ISSUES:
+        clean = sanitize if sanitize_text else (lambda c: F.coalesce(c, F.lit("")))
+        names = F.transform(_p("$.issue.labels", LABELS), lambda lab: lab["name"])
+        return env + [
+            clean(_p("$.action")).alias("action"),
+            _p("$.issue.id", "bigint").alias("issue_id"),
+            _p("$.issue.number", "bigint").alias("issue_number"),
+            clean(_p("$.issue.html_url")).alias("issue_url"),
+            clean(_p("$.issue.title")).alias("issue_title"),
+            clean(_p("$.issue.state")).alias("issue_state"),
+            clean(_p("$.issue.created_at")).alias("issue_created_at"),
+            clean(_p("$.issue.updated_at")).alias("issue_updated_at"),
+            clean(_p("$.issue.user.login")).alias("issue_user_login"),
+            clean(join_labels(names)).alias("labels"),
+        ]
+    if table == FORK:
+        return env + [
+            sanitize(_p("$.forkee.name")).alias("forkee_name"),
+            sanitize(_p("$.forkee.owner.login")).alias("forkee_owner_login"),
+        ]
+    raise ValueError(f"unknown flat table {table!r}")
 
 
-def unnest_push_commits(events: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """One row per listed commit; an empty list gives none (``explode``,
-    not ``explode_outer``), and the count follows the list, not ``size``."""
-    pushes = _of_type(events, PUSH_COMMIT).select(
-        *_envelope(), *extra, F.explode(_p("$.commits", COMMIT_ELEMENT)).alias("c")
-    )
-    return pushes.select(
-        *ENVELOPE,
-        *extra,
-        sanitize(F.col("c.author.name")).alias("author_name"),
-        sanitize(F.col("c.author.email")).alias("author_email"),
-        sanitize(F.col("c.sha")).alias("sha"),
-    )
-
-
-def flatten_watches(events: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """One envelope row per star, whatever the payload holds."""
-    return _of_type(events, WATCH).select(*_envelope(), *extra)
-
-
-def flatten_issue_comments(events: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """One row per comment; the user columns are the issue's author."""
-    return _of_type(events, ISSUE_COMMENT).select(
-        *_envelope(),
-        *extra,
-        sanitize(_p("$.action")).alias("action"),
-        _p("$.issue.id", "bigint").alias("issue_id"),
-        _p("$.issue.number", "bigint").alias("issue_number"),
-        sanitize(_p("$.issue.html_url")).alias("issue_url"),
-        sanitize(_p("$.issue.title")).alias("issue_title"),
-        sanitize(_p("$.issue.state")).alias("issue_state"),
-        sanitize(_p("$.issue.created_at")).alias("issue_created_at"),
-        sanitize(_p("$.issue.user.login")).alias("issue_user_login"),
-        _p("$.issue.user.id", "bigint").alias("issue_user_id"),
-        _p("$.comment.id", "bigint").alias("comment_id"),
-        sanitize(_p("$.comment.body")).alias("comment_body"),
-    )
+def commit_columns(c: Column) -> list[Column]:
+    """The per-commit columns of ``push_commit`` for one list element."""
+    return [
+        sanitize(c["author"]["name"]).alias("author_name"),
+        sanitize(c["author"]["email"]).alias("author_email"),
+        sanitize(c["sha"]).alias("sha"),
+    ]
 
 
-def _owner_text(side: str) -> Column:
-    # The owner object as JSON text in its original key order, unsanitised.
-    # Taken from the raw line, since a variant stores keys sorted.
-    text = F.get_json_object(F.col("line"), f"$.payload.pull_request.{side}.repo.owner")
-    return F.coalesce(text, F.lit(""))
+def commit_list() -> Column:
+    return _p("$.commits", COMMIT_ELEMENT)
 
 
-def flatten_pull_requests(events: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """One row per pull request event.  A missing or null base or head repo,
-    licence or fork count gives ``''`` for text and 0 for forks."""
-    pr = "$.pull_request"
-    cols = [
-        *_envelope(),
-        *extra,
-        _p(f"{pr}.number", "bigint").alias("number"),
-        sanitize(_p("$.action")).alias("action"),
-        sanitize(_p(f"{pr}.url")).alias("url"),
-        sanitize(_p(f"{pr}.title")).alias("title"),
-        sanitize(_p(f"{pr}.state")).alias("state"),
-        sanitize(_p(f"{pr}.body")).alias("body"),
-        F.when(F.coalesce(_p(f"{pr}.merged", "boolean"), F.lit(False)), 1).otherwise(0).cast("int").alias("merged"),
-        _p(f"{pr}.comments", "bigint").alias("comments"),
-        _p(f"{pr}.commits", "bigint").alias("commits"),
-    ]
-    for side in ("base", "head"):
-        cols.append(sanitize(_p(f"{pr}.{side}.repo.full_name")).alias(f"{side}_repo"))
-    for side in ("base", "head"):
-        cols.append(_owner_text(side).alias(f"{side}_owner"))
-    for side in ("base", "head"):
-        cols.append(sanitize(_p(f"{pr}.{side}.repo.license.key")).alias(f"{side}_license"))
-    for side in ("base", "head"):
-        cols.append(F.coalesce(_p(f"{pr}.{side}.repo.forks", "bigint"), F.lit(0).cast("bigint")).alias(f"{side}_forks"))
-    return _of_type(events, PULL_REQUEST).select(*cols)
+def routed(table: str) -> Column:
+    """True for the events that give rows of ``table``."""
+    return (F.col("type") == TABLE_EVENT_TYPE[table]) & payload_ok(table)
 
 
-LABELS = "array<struct<name:string>>"
+def _flattener(table: str):
+    def run(events: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+        return events.where(routed(table)).select(*flat_columns(table), *extra)
+
+    return run
+
+
+flatten_pushes = _flattener(PUSH)
+flatten_pushes.__doc__ = "One row per push: envelope, both hashes as text, and the two counts."
+flatten_watches = _flattener(WATCH)
+flatten_watches.__doc__ = "One envelope row per star, whatever the payload holds."
+flatten_issue_comments = _flattener(ISSUE_COMMENT)
+flatten_issue_comments.__doc__ = "One row per comment; the user columns are the issue's author."
+flatten_pull_requests = _flattener(PULL_REQUEST)
+flatten_pull_requests.__doc__ = (
+    "One row per pull request event.  A missing or null base or head repo, licence or fork count gives "
+    "'' for text and 0 for forks."
+)
+flatten_forks = _flattener(FORK)
+flatten_forks.__doc__ = "One row per fork: the fork's short name and its owner's login."
+
+
+def unnest_push_commits(events: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """One row per listed commit; an empty list gives none (``explode``,
+    not ``explode_outer``), and the count follows the list, not ``size``."""
+    pushes = events.where(routed(PUSH_COMMIT)).select(*flat_columns(PUSH_COMMIT), *extra,
+                                                       F.explode(commit_list()).alias("c"))
+    return pushes.select(*ENVELOPE, *extra, *commit_columns(F.col("c")))
 
 
 def flatten_issues(events: DataFrame, extra: tuple[str, ...] = (), sanitize_text: bool = True) -> DataFrame:
@@ -240,32 +274,7 @@ def flatten_issues(events: DataFrame, extra: tuple[str, ...] = (), sanitize_text
     separators are sanitised away too: ``bug``, ``a;b``, ``c,d`` give
     ``bug a. b c d``; without it, ``bug;a.,b;c,d``.
     """
-    clean = sanitize if sanitize_text else (lambda c: F.coalesce(c, F.lit("")))
-    names = F.transform(_p("$.issue.labels", LABELS), lambda lab: lab["name"])
-    return _of_type(events, ISSUES).select(
-        *_envelope(),
-        *extra,
-        clean(_p("$.action")).alias("action"),
-        _p("$.issue.id", "bigint").alias("issue_id"),
-        _p("$.issue.number", "bigint").alias("issue_number"),
-        clean(_p("$.issue.html_url")).alias("issue_url"),
-        clean(_p("$.issue.title")).alias("issue_title"),
-        clean(_p("$.issue.state")).alias("issue_state"),
-        clean(_p("$.issue.created_at")).alias("issue_created_at"),
-        clean(_p("$.issue.updated_at")).alias("issue_updated_at"),
-        clean(_p("$.issue.user.login")).alias("issue_user_login"),
-        clean(join_labels(names)).alias("labels"),
-    )
-
-
-def flatten_forks(events: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """One row per fork: the fork's short name and its owner's login."""
-    return _of_type(events, FORK).select(
-        *_envelope(),
-        *extra,
-        sanitize(_p("$.forkee.name")).alias("forkee_name"),
-        sanitize(_p("$.forkee.owner.login")).alias("forkee_owner_login"),
-    )
+    return events.where(routed(ISSUES)).select(*flat_columns(ISSUES, sanitize_text), *extra)
 
 
 FLATTENERS = {
@@ -279,10 +288,16 @@ FLATTENERS = {
 }
 
 
-def bad_payload_lines(events: DataFrame) -> DataFrame:
-    """Good envelopes of a routed type whose payload its flat table cannot
-    read: archive, line and reason ``bad_payload``."""
+def bad_payload() -> Column:
+    """True for a good envelope of a routed type whose payload its flat
+    table cannot read."""
     cond = F.lit(False)
     for event_type, table in ROUTED_TYPES.items():
         cond = cond | ((F.col("type") == event_type) & ~payload_ok(table))
-    return events.where(cond).select("archive", "line", F.lit("bad_payload").alias("reason"))
+    return cond
+
+
+def bad_payload_lines(events: DataFrame) -> DataFrame:
+    """Good envelopes whose payload cannot be flattened: archive, line and
+    reason ``bad_payload``."""
+    return events.where(bad_payload()).select("archive", "line", F.lit("bad_payload").alias("reason"))

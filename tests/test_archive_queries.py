@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from eventlog.operators import flatten
 from eventlog.plans import archive_jobs as A
+from eventlog.plans import event_reports as ER
 from eventlog.sources.archives import SCAN_EVENT_ARCHIVES_SQL, parse_event_lines
 from tests.conftest import sf_dir
 from tests.oracle import assert_same
@@ -131,8 +132,6 @@ def test_bad_line_reasons(hand):
     assert got == dict(BAD_LINES)
 
 
-from eventlog.plans import event_reports as ER  # noqa: E402
-
 REPORT_CASES = [
     (ER.top_starred_repos, ER.TOP_STARRED_REPOS_SQL, True),
     (ER.top_forked_repos, ER.TOP_FORKED_REPOS_SQL, True),

@@ -174,3 +174,34 @@ r AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY ahour, line) AS rk,
 SELECT id, type, actor_id, actor_login, repo_id, repo_name, created_at, archive, copies::BIGINT AS copies
 FROM r WHERE rk = 1
 """
+
+
+def _clean_sql(expr: str) -> str:
+    """SQL form of the text sanitising (nine characters to spaces)."""
+    return "regexp_replace(coalesce(" + expr + ", ''), '[\\\\\",;''\\t\\x00\\r\\n]', ' ', 'g')"
+
+
+def _present_sql(path: str) -> str:
+    return f"coalesce(json_type(payload, '{path}'), 'NULL') <> 'NULL'"
+
+
+FLATTEN_PUSHES_SQL = f"""
+WITH good AS ({GOOD_EVENTS_SQL})
+SELECT id, actor_id, {_clean_sql('actor_login')} AS actor_login, repo_id, {_clean_sql('repo_name')} AS repo_name,
+       created_at, {_clean_sql("json_extract_string(payload, '$.head')")} AS head,
+       {_clean_sql("json_extract_string(payload, '$.before')")} AS before,
+       CAST(json_extract(payload, '$.size') AS BIGINT) AS size,
+       CAST(json_extract(payload, '$.distinct_size') AS BIGINT) AS distinct_size
+FROM good
+WHERE type = 'PushEvent' AND {_present_sql('$.head')} AND {_present_sql('$.before')}
+  AND {_present_sql('$.size')} AND {_present_sql('$.distinct_size')}
+"""
+
+FLATTEN_FORKS_SQL = f"""
+WITH good AS ({GOOD_EVENTS_SQL})
+SELECT id, actor_id, {_clean_sql('actor_login')} AS actor_login, repo_id, {_clean_sql('repo_name')} AS repo_name,
+       created_at, {_clean_sql("json_extract_string(payload, '$.forkee.name')")} AS forkee_name,
+       {_clean_sql("json_extract_string(payload, '$.forkee.owner.login')")} AS forkee_owner_login
+FROM good
+WHERE type = 'ForkEvent' AND {_present_sql('$.forkee.name')} AND {_present_sql('$.forkee.owner.login')}
+"""

@@ -21,6 +21,8 @@ CASES = [
     (A.route_events_by_type, A.ROUTE_EVENTS_BY_TYPE_SQL),
     (A.late_event_report, A.LATE_EVENT_REPORT_SQL),
     (A.flatten_watches, A.FLATTEN_WATCHES_SQL),
+    (A.flatten_pushes, A.FLATTEN_PUSHES_SQL),
+    (A.flatten_forks, A.FLATTEN_FORKS_SQL),
 ]
 
 

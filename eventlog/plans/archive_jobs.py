@@ -205,3 +205,14 @@ SELECT id, actor_id, {_clean_sql('actor_login')} AS actor_login, repo_id, {_clea
 FROM good
 WHERE type = 'ForkEvent' AND {_present_sql('$.forkee.name')} AND {_present_sql('$.forkee.owner.login')}
 """
+
+UNNEST_PUSH_COMMITS_SQL = f"""
+WITH good AS ({GOOD_EVENTS_SQL}),
+c AS (SELECT *, unnest(json_extract(payload, '$.commits[*]')) AS c
+      FROM good WHERE type = 'PushEvent' AND json_type(payload, '$.commits') = 'ARRAY')
+SELECT id, actor_id, {_clean_sql('actor_login')} AS actor_login, repo_id, {_clean_sql('repo_name')} AS repo_name,
+       created_at, {_clean_sql("json_extract_string(c, '$.author.name')")} AS author_name,
+       {_clean_sql("json_extract_string(c, '$.author.email')")} AS author_email,
+       {_clean_sql("json_extract_string(c, '$.sha')")} AS sha
+FROM c
+"""

@@ -264,3 +264,42 @@ SELECT month, count(*)::BIGINT AS pushes, sum(size)::BIGINT AS declared_commits,
        count(*) FILTER (WHERE size > listed)::BIGINT AS truncated_pushes
 FROM p GROUP BY month
 """
+
+
+_COMMITS_SQL = """
+c AS (SELECT id, actor_id, actor_login, repo_id, repo_name, created_at, json_extract(payload, '$.commits[*]') AS l
+      FROM good WHERE type = 'PushEvent' AND json_type(payload, '$.commits') = 'ARRAY'),
+e AS (SELECT *, unnest(l) AS c, generate_subscripts(l, 1) AS pos FROM c),
+d AS (SELECT DISTINCT ON (id, pos) id, repo_id, created_at,
+             lower(regexp_replace(regexp_replace(coalesce(json_extract_string(c, '$.author.email'), ''),
+                                                 '[\\\\",;''\\t\\x00\\r\\n]', ' ', 'g'),
+                                  '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g')) AS author_email,
+             regexp_replace(coalesce(json_extract_string(c, '$.sha'), ''), '[\\\\",;''\\t\\x00\\r\\n]', ' ', 'g') AS sha
+      FROM e)
+"""
+
+COMMITS_PER_AUTHOR_EMAIL_SQL = f"""
+WITH good AS ({GOOD_EVENTS_SQL}), {_COMMITS_SQL}
+SELECT author_email, count(*)::BIGINT AS commits, count(DISTINCT sha)::BIGINT AS distinct_shas,
+       count(DISTINCT repo_id)::BIGINT AS repos, min(created_at) AS first_seen, max(created_at) AS last_seen
+FROM d GROUP BY author_email
+"""
+
+TOP_COMMIT_AUTHORS_SQL = f"""
+WITH good AS ({GOOD_EVENTS_SQL}), {_COMMITS_SQL}
+SELECT author_email, count(*)::BIGINT AS commits FROM d GROUP BY author_email ORDER BY commits DESC, author_email LIMIT 10
+"""
+
+ISSUE_TIME_TO_CLOSE_SQL = f"""
+WITH good AS ({GOOD_EVENTS_SQL}),
+e AS (SELECT DISTINCT ON (id) id, repo_id, created_at, CAST(json_extract(payload, '$.issue.number') AS BIGINT) AS n,
+             json_extract_string(payload, '$.issue.created_at') AS o
+      FROM good WHERE type = 'IssuesEvent' AND json_extract_string(payload, '$.action') = 'closed'),
+l AS (SELECT *, row_number() OVER (PARTITION BY repo_id, n ORDER BY created_at DESC, id DESC) AS rk,
+             CASE WHEN regexp_full_match(o, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,9}})?(Z|[+-]\\d{{2}}:\\d{{2}})')
+                  THEN try_cast(o AS TIMESTAMPTZ) END AS opened
+      FROM e WHERE n IS NOT NULL)
+SELECT repo_id, n AS issue_number, opened AS opened_at, created_at AS closed_at,
+       (epoch_us(created_at) - epoch_us(opened)) / 3600000000.0 AS hours_open
+FROM l WHERE rk = 1
+"""

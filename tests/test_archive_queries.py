@@ -23,6 +23,7 @@ CASES = [
     (A.flatten_watches, A.FLATTEN_WATCHES_SQL),
     (A.flatten_pushes, A.FLATTEN_PUSHES_SQL),
     (A.flatten_forks, A.FLATTEN_FORKS_SQL),
+    (A.unnest_push_commits, A.UNNEST_PUSH_COMMITS_SQL),
 ]
 
 
@@ -143,6 +144,9 @@ REPORT_CASES = [
     (ER.repo_activity_by_month, ER.REPO_ACTIVITY_BY_MONTH_SQL, False),
     (A.dedupe_event_lines, A.DEDUPE_EVENT_LINES_SQL, False),
     (ER.push_commit_coverage_by_month, ER.PUSH_COMMIT_COVERAGE_BY_MONTH_SQL, False),
+    (ER.commits_per_author_email, ER.COMMITS_PER_AUTHOR_EMAIL_SQL, False),
+    (ER.top_commit_authors, ER.TOP_COMMIT_AUTHORS_SQL, True),
+    (ER.issue_time_to_close, ER.ISSUE_TIME_TO_CLOSE_SQL, False),
 ]
 
 

@@ -30,16 +30,21 @@ def heavy_hitters(df: DataFrame, col: str, min_share: float, max_items: int = 20
     ``max_items`` counters per task and merges them.  Its count error is at
     most about ``3.5 / max_items`` of the rows, so with the default any
     value above the threshold is found and its share is within 0.0002.
-    Candidates are cut at ``min_share`` minus that error bound.
+    Values are kept down to ``min_share`` minus that error bound.
     """
-    k = max(1, int(math.ceil(1.0 / max(min_share - 3.5 / max_items, 1e-9))))
+    error = 3.5 / max_items
+    cut = min_share - error
+    k = max(1, int(math.ceil(1.0 / max(cut, 1e-9))))
     sk = df.agg(
         F.count(F.lit(1)).alias("_n"),
         F.expr(f"approx_top_k({col}, {k}, {max_items})").alias("_top"),
     )
     items = sk.select("_n", F.explode("_top").alias("_it"))
     share = (F.col("_it.count") / F.col("_n")).cast("double")
-    return items.select(F.col("_it.item").alias(col), share.alias("share")).where(F.col("share") >= min_share)
+    # Cut below the threshold by the error bound, so a value whose true share
+    # reaches the threshold is never missed; anything kept is still within
+    # twice the bound of it.
+    return items.select(F.col("_it.item").alias(col), share.alias("share")).where(F.col("share") >= cut)
 
 
 def quantiles(col: str, fractions: list[float], accuracy: int = 10_000) -> Column:

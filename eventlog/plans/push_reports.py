@@ -224,6 +224,16 @@ def repo_rename_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+REPO_RENAME_REPORT_SQL = """
+WITH f AS (SELECT repo_id, repo_name, min(created_at) AS t FROM pushes GROUP BY repo_id, repo_name),
+g AS (SELECT repo_id, list(repo_name ORDER BY t, repo_name) AS names, count(*) AS c FROM f
+      GROUP BY repo_id HAVING count(*) >= 2)
+SELECT repo_id, names, c::INT AS name_count,
+       len(list_distinct(list_transform(names, lambda x: translate(x, '{UPPER}', '{LOWER}')))) = 1 AS case_only
+FROM g
+""".format(UPPER=UPPER, LOWER=LOWER)
+
+
 def new_branch_pushes_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per month: distinct events, those creating a branch (all-zero
     'before'), and their share."""

@@ -26,6 +26,7 @@ CASES = [
     (R.actor_active_day_streaks, R.ACTOR_ACTIVE_DAY_STREAKS_SQL, False),
     (R.push_size_by_repo, R.PUSH_SIZE_BY_REPO_SQL, False),
     (R.new_branch_pushes_by_month, R.NEW_BRANCH_PUSHES_BY_MONTH_SQL, False),
+    (R.repo_rename_report, R.REPO_RENAME_REPORT_SQL, False),
     (R.dedupe_pushes, R.DEDUPE_PUSHES_SQL, False),
     (R.duplicate_push_report, R.DUPLICATE_PUSH_REPORT_SQL, False),
 ]
@@ -36,8 +37,8 @@ def test_matches_sql(spark, small_dir, job, sql, ordered):
     assert_same(job(spark, small_dir), small_dir, sql, ordered)
 
 
-@pytest.mark.parametrize("job,sql,ordered", CASES[:7], ids=[c[0].__name__ for c in CASES[:7]])
-def test_workload_on_odd_rows(spark, job, sql, ordered):
+@pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
+def test_on_odd_rows(spark, job, sql, ordered):
     from tests.conftest import sf_dir
 
     odd = sf_dir("odd")

@@ -216,3 +216,72 @@ SELECT id, actor_id, {_clean_sql('actor_login')} AS actor_login, repo_id, {_clea
        {_clean_sql("json_extract_string(c, '$.sha')")} AS sha
 FROM c
 """
+
+
+def _text_sql(path: str, source: str = "payload") -> str:
+    return _clean_sql(f"json_extract_string({source}, '{path}')")
+
+
+def _int_sql(path: str) -> str:
+    return f"CAST(json_extract(payload, '{path}') AS BIGINT)"
+
+
+_ENVELOPE_SQL = (
+    f"id, actor_id, {_clean_sql('actor_login')} AS actor_login, repo_id, {_clean_sql('repo_name')} AS repo_name, "
+    "created_at"
+)
+
+FLATTEN_ISSUE_COMMENTS_SQL = f"""
+WITH good AS ({GOOD_EVENTS_SQL})
+SELECT {_ENVELOPE_SQL}, {_text_sql('$.action')} AS action, {_int_sql('$.issue.id')} AS issue_id,
+       {_int_sql('$.issue.number')} AS issue_number, {_text_sql('$.issue.html_url')} AS issue_url,
+       {_text_sql('$.issue.title')} AS issue_title, {_text_sql('$.issue.state')} AS issue_state,
+       {_text_sql('$.issue.created_at')} AS issue_created_at, {_text_sql('$.issue.user.login')} AS issue_user_login,
+       {_int_sql('$.issue.user.id')} AS issue_user_id, {_int_sql('$.comment.id')} AS comment_id,
+       {_text_sql('$.comment.body')} AS comment_body
+FROM good
+WHERE type = 'IssueCommentEvent'
+  AND {' AND '.join(_present_sql(p) for p in ['$.action', '$.issue.id', '$.issue.number', '$.issue.html_url',
+                                               '$.issue.title', '$.issue.state', '$.issue.created_at',
+                                               '$.issue.user.login', '$.issue.user.id', '$.comment.id',
+                                               '$.comment.body'])}
+"""
+
+
+def _owner_sql(side: str) -> str:
+    path = f"$.pull_request.{side}.repo.owner"
+    return (f"CASE WHEN {_present_sql(path)} THEN CAST(json_extract(payload, '{path}') AS VARCHAR) ELSE '' END")
+
+
+FLATTEN_PULL_REQUESTS_SQL = f"""
+WITH good AS ({GOOD_EVENTS_SQL})
+SELECT {_ENVELOPE_SQL}, {_int_sql('$.pull_request.number')} AS number, {_text_sql('$.action')} AS action,
+       {_text_sql('$.pull_request.url')} AS url, {_text_sql('$.pull_request.title')} AS title,
+       {_text_sql('$.pull_request.state')} AS state, {_text_sql('$.pull_request.body')} AS body,
+       CASE WHEN CAST(json_extract(payload, '$.pull_request.merged') AS BOOLEAN) THEN 1 ELSE 0 END AS merged,
+       {_int_sql('$.pull_request.comments')} AS comments, {_int_sql('$.pull_request.commits')} AS commits,
+       {_text_sql('$.pull_request.base.repo.full_name')} AS base_repo,
+       {_text_sql('$.pull_request.head.repo.full_name')} AS head_repo,
+       {_owner_sql('base')} AS base_owner, {_owner_sql('head')} AS head_owner,
+       {_text_sql('$.pull_request.base.repo.license.key')} AS base_license,
+       {_text_sql('$.pull_request.head.repo.license.key')} AS head_license,
+       coalesce({_int_sql('$.pull_request.base.repo.forks')}, 0) AS base_forks,
+       coalesce({_int_sql('$.pull_request.head.repo.forks')}, 0) AS head_forks
+FROM good
+WHERE type = 'PullRequestEvent' AND {_present_sql('$.action')} AND {_present_sql('$.pull_request')}
+"""
+
+FLATTEN_ISSUES_SQL = f"""
+WITH good AS ({GOOD_EVENTS_SQL})
+SELECT {_ENVELOPE_SQL}, {_text_sql('$.action')} AS action, {_int_sql('$.issue.id')} AS issue_id,
+       {_int_sql('$.issue.number')} AS issue_number, {_text_sql('$.issue.html_url')} AS issue_url,
+       {_text_sql('$.issue.title')} AS issue_title, {_text_sql('$.issue.state')} AS issue_state,
+       {_text_sql('$.issue.created_at')} AS issue_created_at, {_text_sql('$.issue.updated_at')} AS issue_updated_at,
+       {_text_sql('$.issue.user.login')} AS issue_user_login,
+       {_clean_sql("array_to_string(list_transform(json_extract_string(payload, '$.issue.labels[*].name'), lambda l: replace(l, ';', '.,')), ';')")} AS labels
+FROM good
+WHERE type = 'IssuesEvent'
+  AND {' AND '.join(_present_sql(p) for p in ['$.action', '$.issue.id', '$.issue.number', '$.issue.html_url',
+                                               '$.issue.title', '$.issue.state', '$.issue.created_at',
+                                               '$.issue.updated_at', '$.issue.user.login', '$.issue.labels'])}
+"""

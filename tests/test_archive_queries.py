@@ -24,6 +24,9 @@ CASES = [
     (A.flatten_pushes, A.FLATTEN_PUSHES_SQL),
     (A.flatten_forks, A.FLATTEN_FORKS_SQL),
     (A.unnest_push_commits, A.UNNEST_PUSH_COMMITS_SQL),
+    (A.flatten_issue_comments, A.FLATTEN_ISSUE_COMMENTS_SQL),
+    (A.flatten_pull_requests, A.FLATTEN_PULL_REQUESTS_SQL),
+    (A.flatten_issues, A.FLATTEN_ISSUES_SQL),
 ]
 
 

@@ -10,7 +10,6 @@ from eventlog.operators.typing import type_pushes
 from eventlog.plans import load_jobs as L
 from eventlog.session import work_path
 from eventlog.sources.flatcsv import csv_fields, read_flat_csv_files, select_files
-from tests.oracle import duck
 
 # Invented CSV lines covering both quoting styles and malformed input.
 LINES = [
@@ -63,11 +62,9 @@ def test_read_flat_push_csv_matches_line_counts(spark, small_dir):
 
 
 def test_select_flat_files(spark, small_dir):
-    got = sorted((r.path, r.lines) for r in L.select_flat_files(spark, small_dir).collect())
-    want = sorted(duck(small_dir, """
-        SELECT path, count(*) FROM csv_lines
-        WHERE regexp_matches(path, '2015-0[6-9]') AND suffix(path, '_pushevent.csv.gz') GROUP BY path"""))
-    assert got == want
+    from tests.oracle import assert_same
+
+    assert_same(L.select_flat_files(spark, small_dir), small_dir, L.SELECT_FLAT_FILES_SQL)
 
 
 def test_export_round_trip(spark, small_dir):

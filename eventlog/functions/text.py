@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The nine characters the converter replaces with one space each, in this
-# order: backslash, double quote, comma, semicolon, single quote, tab, NUL,
+# The nine characters that flat-table text replaces with one space each, in
+# this order: backslash, double quote, comma, semicolon, single quote, tab, NUL,
 # carriage return and line feed.
 SANITIZED_CHARS = "\\\",;'\t\x00\r\n"
 

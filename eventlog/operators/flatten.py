@@ -23,8 +23,8 @@ PULL_REQUEST = "pull_request"
 ISSUES = "issues"
 FORK = "fork"
 
-# Event type that feeds each flat table, and the file suffix the converter
-# gives each table's CSV files.
+# Event type that feeds each flat table, and the file-name suffix of each
+# table's CSV files (DAY_SUFFIX.csv.gz).
 TABLE_EVENT_TYPE = {
     PUSH: "PushEvent",
     PUSH_COMMIT: "PushEvent",
@@ -270,7 +270,7 @@ def unnest_push_commits(events: DataFrame, extra: tuple[str, ...] = ()) -> DataF
 def flatten_issues(events: DataFrame, extra: tuple[str, ...] = (), sanitize_text: bool = True) -> DataFrame:
     """One row per issue event, its labels collapsed into one string.
 
-    With ``sanitize_text`` (the default, as the converter does) the label
+    With ``sanitize_text`` (the default, as for every flat table) the label
     separators are sanitised away too: ``bug``, ``a;b``, ``c,d`` give
     ``bug a. b c d``; without it, ``bug;a.,b;c,d``.
     """

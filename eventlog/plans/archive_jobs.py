@@ -49,7 +49,7 @@ def quarantine_malformed_lines(spark: SparkSession, tables_dir: str, policy: str
 
     The quarantine is written as its own table in the job's folder and
     returned, read back.  With ``policy='fail'`` the job instead stops at the
-    first bad line, as the original converter does.
+    first bad line, so a day with a bad line is never half-converted.
     """
     from eventlog.session import work_path
 

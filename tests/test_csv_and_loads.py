@@ -96,3 +96,14 @@ def test_load_append_duplicates_rows(spark, small_dir):
     first = L.load_push_lines(spark, lines, path, "create").count()
     second = L.load_push_lines(spark, lines, path, "append").count()
     assert second == 2 * first > 0
+
+
+def test_merge_into_table_twice_changes_nothing(spark, small_dir):
+    table = f"{work_path(spark, 'test_merge')}/pushes"
+    tables.pushes(spark, small_dir).write.parquet(table)
+    source = L.typed_push_lines(select_files(tables.csv_lines(spark, small_dir), "", "pushevent")).where(
+        "reject_column IS NULL")
+    once = [tuple(r) for r in L.merge_into_table(spark, table, source).collect()]
+    twice = [tuple(r) for r in L.merge_into_table(spark, table, source).collect()]
+    assert sorted(once, key=repr) == sorted(twice, key=repr)
+    assert len(once) == len({r[0] for r in once})

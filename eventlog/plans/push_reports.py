@@ -276,3 +276,32 @@ DUPLICATE_PUSH_REPORT_SQL = """
 SELECT id, count(*)::BIGINT AS copies, min(CAST(timezone('UTC', created_at) AS DATE)) AS day
 FROM pushes GROUP BY id HAVING count(*) >= 2
 """
+
+
+def busiest_pusher_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month: the account with most distinct push events, its latest
+    login that month, its events and their share of the month's events
+    (ties to the smaller actor id).  Tracks how much one bot dominates."""
+    p = tables.pushes(spark, tables_dir).withColumn("month", month_key(F.col("created_at")))
+    per_actor = p.groupBy("month", "actor_id").agg(
+        F.countDistinct("id").alias("pushes"),
+        F.max(F.struct("created_at", "actor_login"))["actor_login"].alias("actor_login"),
+    )
+    totals = p.groupBy("month").agg(F.countDistinct("id").alias("_total"))
+    top = top_k_per_group(
+        per_actor, ["month"], [F.col("pushes").desc(), F.col("actor_id").asc()], 1, salt_on=F.xxhash64("actor_id")
+    )
+    return top.join(totals, "month").select(
+        "month", "actor_id", "actor_login", "pushes", (F.col("pushes") / F.col("_total")).cast("double").alias("share")
+    )
+
+
+BUSIEST_PUSHER_BY_MONTH_SQL = """
+WITH p AS (SELECT *, strftime(timezone('UTC', created_at), '%Y%m')::INT AS month FROM pushes),
+a AS (SELECT month, actor_id, count(DISTINCT id)::BIGINT AS pushes,
+             max({'t': created_at, 'l': actor_login}).l AS actor_login FROM p GROUP BY month, actor_id),
+t AS (SELECT month, count(DISTINCT id) AS total FROM p GROUP BY month),
+r AS (SELECT *, row_number() OVER (PARTITION BY month ORDER BY pushes DESC, actor_id) AS rk FROM a)
+SELECT r.month, actor_id, actor_login, pushes, pushes::DOUBLE / total AS share
+FROM r JOIN t USING (month) WHERE rk = 1
+"""

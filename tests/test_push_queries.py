@@ -27,6 +27,7 @@ CASES = [
     (R.push_size_by_repo, R.PUSH_SIZE_BY_REPO_SQL, False),
     (R.new_branch_pushes_by_month, R.NEW_BRANCH_PUSHES_BY_MONTH_SQL, False),
     (R.repo_rename_report, R.REPO_RENAME_REPORT_SQL, False),
+    (R.busiest_pusher_by_month, R.BUSIEST_PUSHER_BY_MONTH_SQL, False),
     (R.dedupe_pushes, R.DEDUPE_PUSHES_SQL, False),
     (R.duplicate_push_report, R.DUPLICATE_PUSH_REPORT_SQL, False),
 ]

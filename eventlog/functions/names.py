@@ -30,7 +30,9 @@ def owner_equals(repo_name: Column, owner: str, first_slash: bool = False) -> Co
         if owner == "" or "/" in owner:
             return owner_first_slash(repo_name) == F.lit(owner)
         return (repo_name == F.lit(owner)) | repo_name.startswith(owner + "/")
-    if owner == "":
-        return ~repo_name.contains("/")
     rest = F.substring(repo_name, len(owner) + 2, 1 << 30)
-    return repo_name.startswith(owner + "/") & ~rest.contains("/")
+    in_owner = repo_name.startswith(owner + "/") & ~rest.contains("/")
+    if owner == "":
+        # No slash at all, or a single slash at the very start.
+        return ~repo_name.contains("/") | in_owner
+    return in_owner

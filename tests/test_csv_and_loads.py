@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from eventlog import tables
@@ -107,3 +108,24 @@ def test_merge_into_table_twice_changes_nothing(spark, small_dir):
     twice = [tuple(r) for r in L.merge_into_table(spark, table, source).collect()]
     assert sorted(once, key=repr) == sorted(twice, key=repr)
     assert len(once) == len({r[0] for r in once})
+
+
+FIELD_TEXT = st.text(st.sampled_from(list('ab ,"é;') + ["x"]), max_size=6)
+
+
+@settings(max_examples=20, deadline=None)
+@given(rows=st.lists(st.lists(FIELD_TEXT, min_size=1, max_size=6), min_size=1, max_size=20),
+       quote_all=st.booleans())
+def test_tokenizer_reads_csv_writer_output(spark, rows, quote_all):
+    import csv
+    import io
+
+    lines = []
+    for fields in rows:
+        buf = io.StringIO()
+        csv.writer(buf, quoting=csv.QUOTE_ALL if quote_all else csv.QUOTE_MINIMAL, lineterminator="").writerow(fields)
+        lines.append(buf.getvalue())
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    got = [r.f for r in df.select(csv_fields(F.col("line")).alias("f")).collect()]
+    want = [list(f) if f != [""] or quote_all else [""] for f in rows]
+    assert got == want

@@ -111,3 +111,49 @@ def test_reasons_match_python_classifier(spark, batches):
     good = parse_event_lines(df).where(F.col("reason").isNull()).select("id", "created_at").collect()
     for r in good:
         assert r.id is not None and r.created_at is not None
+
+
+INT_TEXT = st.sampled_from(["1", "0", "-5", "+7", "007", "9223372036854775807", "9223372036854775808", "", "1.0",
+                            "x", " 1", "1e3"])
+HEX_TEXT = st.sampled_from(["ab" * 20, "AB" * 20, "0" * 40, "ab" * 19, "zz" + "a" * 38, "", "a" * 41])
+TEXT = st.sampled_from(["bo", "", " ", "a/b"])
+
+
+def first_bad(row: list[str]) -> str | None:
+    names = ["id", "actor_id", "actor_login", "repo_id", "repo_name", "created_at", "head", "before", "size",
+             "distinct_size"]
+
+    def int_ok(x):
+        return re.fullmatch(r"[+-]?[0-9]+", x) is not None and -(2 ** 63) <= int(x) < 2 ** 63
+
+    def time_ok(x):
+        if not ISO.fullmatch(x):
+            return False
+        try:
+            dt.datetime.fromisoformat(x.replace("Z", "+00:00"))
+        except ValueError:
+            return False
+        return True
+
+    checks = [int_ok, int_ok, bool, int_ok, bool, time_ok,
+              lambda x: re.fullmatch("[0-9a-fA-F]{40}", x) is not None,
+              lambda x: re.fullmatch("[0-9a-fA-F]{40}", x) is not None, int_ok, int_ok]
+    for name, check, value in zip(names, checks, row):
+        if not check(value):
+            return name
+    return None
+
+
+ROW = st.tuples(INT_TEXT, INT_TEXT, TEXT, INT_TEXT, TEXT, st.sampled_from(TIMES), HEX_TEXT, HEX_TEXT, INT_TEXT,
+                INT_TEXT)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(ROW, min_size=1, max_size=40))
+def test_push_typing_matches_python(spark, rows):
+    from eventlog.operators.typing import PUSH_TEXT_COLUMNS, type_pushes
+
+    staged = spark.createDataFrame([("p", str(i), *r) for i, r in enumerate(rows)],
+                                   ", ".join(f"{c} string" for c in ["path", "line", *PUSH_TEXT_COLUMNS]))
+    got = {int(r.line): r.reject_column for r in type_pushes(staged).collect()}
+    assert got == {i: first_bad(list(r)) for i, r in enumerate(rows)}

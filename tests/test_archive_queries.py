@@ -178,3 +178,23 @@ def test_month_keys(spark):
     r = df.select(month_key(F.col("ts")).alias("k"), month_end(F.col("ts")).alias("e"),
                   month_label(F.col("ts")).alias("l")).first()
     assert (r.k, str(r.e), r.l) == (201602, "2016-02-29", "2016.02")
+
+
+def test_read_archive_files_round_trip(spark, small_dir):
+    import gzip
+    import os
+    import tempfile
+
+    from eventlog import tables
+    from eventlog.sources.archives import read_archive_files
+
+    folder = tempfile.mkdtemp(dir="/tmp", prefix="archives-test-")
+    lines = tables.event_lines(spark, small_dir).where(F.col("archive").startswith("2015-0"))
+    by_archive = {}
+    for r in lines.collect():
+        by_archive.setdefault(r.archive, []).append(r.line)
+    for name, rows in by_archive.items():
+        with gzip.open(os.path.join(folder, name), "wt", encoding="utf-8", newline="") as f:
+            f.write("".join(x + "\n" for x in rows))
+    back = read_archive_files(spark, os.path.join(folder, "*.json.gz"))
+    assert back.exceptAll(lines).count() == 0 and lines.exceptAll(back).count() == 0

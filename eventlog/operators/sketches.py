@@ -1,6 +1,6 @@
 """Approximate aggregates and a membership filter, all built-in aggregates.
 
-* distinct counts: HyperLogLog++ (``approx_count_distinct``)
+* distinct counts: HyperLogLog sketches (``hll_sketch_agg``)
 * heavy hitters:   frequent-items sketch (``approx_top_k``), bounded memory
 * quantiles:       Greenwald-Khanna (``percentile_approx``)
 * sampling:        Bernoulli row sample (``sample``)
@@ -17,10 +17,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def hll_log_k(relative_error: float) -> int:
+    """Sketch size (log2 of the register count) whose standard error,
+    about 1.04 / sqrt(2^k), is at most ``relative_error``."""
+    return min(21, max(4, math.ceil(math.log2((1.04 / relative_error) ** 2))))
+
+
 def approx_distinct(col: str, relative_error: float) -> Column:
-    """HLL++ estimate; ``relative_error`` is the sketch's standard error, so
-    ask for a few times less than the error a caller must stay within."""
-    return F.approx_count_distinct(col, rsd=relative_error).cast("double")
+    """HyperLogLog estimate of distinct values (Apache DataSketches,
+    ``hll_sketch_agg``).  ``relative_error`` is the standard error, so ask
+    for a few times less than the error a caller must stay within.
+
+    The sketch is one binary value per group, merged across tasks; Spark's
+    ``approx_count_distinct`` at high precision instead carries one
+    aggregation-buffer field per register word, which is far slower."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, hll_log_k(relative_error))).cast("double")
 
 
 def heavy_hitters(df: DataFrame, col: str, min_share: float, max_items: int = 20_000) -> DataFrame:

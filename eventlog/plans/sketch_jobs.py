@@ -12,7 +12,7 @@ from eventlog.session import work_path
 
 
 def approx_distinct_pushers_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct accounts per month (sketch error 1%, bound 5%)."""
+    """Estimated distinct accounts per month (sketch error under 1%, bound 5%)."""
     p = tables.pushes(spark, tables_dir)
     return p.groupBy(month_key(F.col("created_at")).alias("month")).agg(
         sketches.approx_distinct("actor_id", 0.01).alias("actors")
@@ -20,7 +20,7 @@ def approx_distinct_pushers_per_month(spark: SparkSession, tables_dir: str) -> D
 
 
 def approx_distinct_before_hashes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct 'before' hashes (sketch error 0.5%, bound 2%)."""
+    """Estimated distinct 'before' hashes (sketch error under 0.5%, bound 2%)."""
     return tables.pushes(spark, tables_dir).agg(sketches.approx_distinct("before", 0.005).alias("distinct_before"))
 
 

@@ -90,8 +90,12 @@ def owner_of(repo_name, first_slash: bool = False):
 
 
 def push_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All rows of the push table (the workload's 'count')."""
-    return count_rows(tables.pushes(spark, tables_dir))
+    """All rows of the push table (the workload's 'count').
+
+    Answered from the Parquet footers' row counts: the scan reads no rows.
+    """
+    path = tables.table_path(tables_dir, tables.PUSHES)
+    return count_rows(tables.read_for_aggregate_pushdown(spark, path))
 
 
 def push_count_by_actor(spark: SparkSession, tables_dir: str, login: str = DEFAULT_LOGIN) -> DataFrame:

@@ -22,6 +22,9 @@ REQUIRED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Lets V2 Parquet scans answer count/min/max from footers (used where a
+    # job reads through the V2 reader for a whole-table count).
+    "spark.sql.parquet.aggregatePushdown": "true",
 }
 
 

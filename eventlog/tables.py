@@ -38,3 +38,18 @@ def csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def archive_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, ARCHIVE_LISTING)
+
+
+def read_for_aggregate_pushdown(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet table through the V2 reader, whose scans can answer
+    ``count(*)``, ``min`` and ``max`` from file footers without reading rows
+    (``spark.sql.parquet.aggregatePushdown``).  The V1 reader stays the
+    default for every other read (it exposes ``_metadata`` columns)."""
+    configure(spark)
+    key = "spark.sql.sources.useV1SourceList"
+    v1 = spark.conf.get(key)
+    spark.conf.set(key, ",".join(x for x in v1.split(",") if x.strip() != "parquet"))
+    try:
+        return spark.read.parquet(path)
+    finally:
+        spark.conf.set(key, v1)

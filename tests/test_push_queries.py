@@ -44,3 +44,9 @@ def test_on_odd_rows(spark, job, sql, ordered):
 
     odd = sf_dir("odd")
     assert_same(job(spark, odd), odd, sql, ordered)
+
+
+def test_push_count_reads_only_footers(spark, small_dir):
+    plan = W.push_count(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "Scan" in line]
+    assert scans and all("count(*)" in line for line in scans)

@@ -130,14 +130,17 @@ def top_before_hashes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_before(tables.pushes(spark, tables_dir))
 
 
-def workload_queries(pushes: DataFrame, login: str = DEFAULT_LOGIN, owner: str = DEFAULT_OWNER) -> dict[str, DataFrame]:
+def workload_queries(
+    pushes: DataFrame, login: str = DEFAULT_LOGIN, owner: str = DEFAULT_OWNER, count_source: DataFrame | None = None
+) -> dict[str, DataFrame]:
     """The seven queries under their workload labels, as
-    ``(position, group_key, cnt)`` frames."""
+    ``(group_key, cnt)`` frames.  ``count_source`` may be a footer-counting
+    read of the same table for the 'count' query."""
     def ranked(df: DataFrame, key) -> DataFrame:
         return df.select(key.alias("group_key"), F.col("cnt"))
 
     return {
-        "count": ranked(count_rows(pushes), F.lit("")),
+        "count": ranked(count_rows(count_source if count_source is not None else pushes), F.lit("")),
         "filter": ranked(count_by_actor(pushes, login), F.lit("")),
         "regexp": ranked(count_by_owner(pushes, owner), F.lit("")),
         "stat-small": ranked(hour_histogram(pushes), F.col("hour").cast("string")),
@@ -148,7 +151,8 @@ def workload_queries(pushes: DataFrame, login: str = DEFAULT_LOGIN, owner: str =
 
 
 def run_workload(
-    pushes: DataFrame, runs: int = 3, login: str = DEFAULT_LOGIN, owner: str = DEFAULT_OWNER
+    pushes: DataFrame, runs: int = 3, login: str = DEFAULT_LOGIN, owner: str = DEFAULT_OWNER,
+    count_source: DataFrame | None = None,
 ) -> tuple[DataFrame, list[tuple[str, int, float]]]:
     """Run each query ``runs`` times and time it; return the labelled results
     and ``(query, run, seconds)`` timings.
@@ -159,7 +163,7 @@ def run_workload(
     spark = pushes.sparkSession
     timings: list[tuple[str, int, float]] = []
     rows: list[tuple[str, int, str, int]] = []
-    for label, df in workload_queries(pushes, login, owner).items():
+    for label, df in workload_queries(pushes, login, owner, count_source).items():
         result = []
         for run in range(1, runs + 1):
             start = time.perf_counter()
@@ -178,7 +182,8 @@ def push_benchmark_workload(spark: SparkSession, tables_dir: str, runs: int = 3)
     """
     from eventlog.session import work_path
 
-    table, timings = run_workload(tables.pushes(spark, tables_dir), runs)
+    footers = tables.read_for_aggregate_pushdown(spark, tables.table_path(tables_dir, tables.PUSHES))
+    table, timings = run_workload(tables.pushes(spark, tables_dir), runs, count_source=footers)
     out = work_path(spark, "push_benchmark_workload")
     times = spark.createDataFrame(timings, "query string, run int, seconds double")
     table.write.mode("overwrite").parquet(f"{out}/results")

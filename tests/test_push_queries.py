@@ -50,3 +50,16 @@ def test_push_count_reads_only_footers(spark, small_dir):
     plan = W.push_count(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in plan.splitlines() if "Scan" in line]
     assert scans and all("count(*)" in line for line in scans)
+
+
+def test_benchmark_workload_equals_the_seven_queries(spark, small_dir):
+    got = {(r.query, r.position): (r.group_key, r.cnt) for r in W.push_benchmark_workload(spark, small_dir, 1).collect()}
+    jobs = {"count": W.push_count, "filter": W.push_count_by_actor, "regexp": W.push_count_by_owner,
+            "stat-small": W.push_hour_histogram, "stat": W.top_repos_by_pushes,
+            "stat-time-limit": W.top_repos_in_time_range, "stat-large": W.top_before_hashes}
+    want = {}
+    for label, job in jobs.items():
+        for pos, r in enumerate(job(spark, small_dir).collect(), start=1):
+            key = "" if len(r) == 1 else str(r[0])
+            want[(label, pos)] = (key, r[-1])
+    assert got == want

@@ -21,8 +21,9 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def ascii_lower(text: Column) -> Column:
-    """Lower-case A-Z only."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    """Lower-case A-Z only.  ``lower`` does just that to ASCII texts, faster."""
+    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(translated)
 
 
 def split_words(text: Column, gap: str) -> Column:
@@ -30,10 +31,14 @@ def split_words(text: Column, gap: str) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), gap), "")
 
 
-def window_hashes(words: Column, width: int) -> Column:
-    """Hashes of all runs of ``width`` words, in order; none if there are fewer."""
+def window_hashes(words: Column, width: int, step: int = 1) -> Column:
+    """Hashes of all runs of ``width`` words, in order; none if there are fewer.
+
+    With a ``step`` only every so many words of a run are hashed: faster, for
+    callers that compare the runs themselves afterwards.
+    """
     def hashes(w: Column) -> Column:
         starts = F.when(F.size(w) >= width, F.sequence(F.lit(0), F.size(w) - width)).otherwise(F.array().cast("array<int>"))
-        return F.transform(starts, lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(width)]))
+        return F.transform(starts, lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(0, width, step)]))
 
     return bind(words, hashes)

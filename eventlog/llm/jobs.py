@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlog import tables
-from eventlog.llm import near_duplicates, url_filters
+from eventlog.llm import decontamination, near_duplicates, quality_rules, url_filters
 from eventlog.llm.url_filters import Rule
 
 #: Rows sent to a Python task at a time: bounds its memory when texts are long.
@@ -32,3 +32,18 @@ def judge_page_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document its group of copies and near copies and its number of links."""
     return near_duplicates.near_duplicate_groups(_table(spark, tables_dir, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document the benchmark items whose passages it holds, and how many words they cover."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = decontamination.find_passages(docs, _table(spark, tables_dir, "benchmark"))
+    n_hit = F.size("hits").cast("bigint")
+    return found.select(
+        "doc_id", F.col("n_words").cast("bigint"), n_hit.alias("n_hit"), F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
+
+
+def documents_by_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents pass the quality rules, their own and their host's."""
+    return quality_rules.apply_quality_rules(_table(spark, tables_dir, "documents"))

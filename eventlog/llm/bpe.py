@@ -126,10 +126,11 @@ class Tokenizer:
         """Put the ids of all ``pieces`` into ``known``."""
         if len(self.known) > MEMORY:
             self.older, self.known = self.known, {}
-        new = pieces - self.known.keys()
-        self.known.update({p: self.older[p] for p in new & self.older.keys()})
+        new = pieces.difference(self.known)
+        seen = {p: self.older[p] for p in new if p in self.older}
+        self.known |= seen
         split = {p: [p.encode()] if p.isalpha() else [w.encode() for w in self.find_words(p)]
-                 for p in new - self.older.keys()}
+                 for p in new.difference(seen)}
         words = sorted({w for ws in split.values() for w in ws}, key=len)
         ids = {w: self._merge_long(w) for w in words if len(w) > SHORT}
         words = words[: len(words) - len(ids)]

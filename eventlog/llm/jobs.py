@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlog import tables
-from eventlog.llm import decontamination, near_duplicates, quality_rules, url_filters
+from eventlog.llm import bpe, decontamination, near_duplicates, quality_classifier, quality_rules, url_filters
+from eventlog.llm.quality_classifier import ByteNetwork
 from eventlog.llm.url_filters import Rule
 
 #: Rows sent to a Python task at a time: bounds its memory when texts are long.
@@ -47,3 +50,39 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_by_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents pass the quality rules, their own and their host's."""
     return quality_rules.apply_quality_rules(_table(spark, tables_dir, "documents"))
+
+
+def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document the number and digest of its BPE token ids and of the text they decode to."""
+    definition = bpe.read_definition(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return token_digests(bpe.encode_texts(docs, definition, decoded="decoded"))
+
+
+def token_digests(encoded: DataFrame) -> DataFrame:
+    """``doc_id`` with counts and digests of the columns ``ids`` and ``decoded``."""
+    return encoded.select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+#: Documents that score below this are rejected.
+MIN_QUALITY = 0.3
+
+
+def _quality_network(docs: DataFrame, labels: DataFrame) -> ByteNetwork:
+    """Trained without the documents held out for measuring its accuracy."""
+    return quality_classifier.train_classifier(docs, labels.where(~held_out(F.col("doc_id"))))
+
+
+def held_out(doc_id: Column) -> Column:
+    return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
+
+
+def score_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability that each document is of good quality, from its bytes alone."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    network = _quality_network(docs, _table(spark, tables_dir, "labels"))
+    return quality_classifier.score_texts(docs, network).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted"))

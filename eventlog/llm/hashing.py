@@ -75,19 +75,9 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def find_words(data: np.ndarray, bounds: np.ndarray) -> Words:
+def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the bytes in each range; A-Z count as a-z.  Both ends ascend."""
     n = len(data)
-    is_word = np.empty(n + 1, dtype=bool)
-    is_word[:n] = _IS_WORD[data]
-    is_word[n] = False
-    begins = is_word[:n].copy()
-    begins[1:] &= ~is_word[: n - 1]
-    inner = bounds[(bounds > 0) & (bounds < n)]
-    begins[inner] = is_word[inner]
-    stops = is_word[:n] & ~is_word[1:]
-    stops[inner - 1] = is_word[inner - 1]
-    starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-
     before, after = np.empty(len(starts), np.uint64), np.empty(len(starts), np.uint64)
     scale, carry = 1, np.uint64(0)
     for low in range(0, n, _SEGMENT):
@@ -105,8 +95,25 @@ def find_words(data: np.ndarray, bounds: np.ndarray) -> Words:
         scale = scale * pow(_BASE, _SEGMENT, 1 << 64) & _MASK
     blocks = _powers(pow(_INVERSE, _SEGMENT, 1 << 64), n // _SEGMENT + 1)
     hashes = (after - before) * _UNPOWER[starts % _SEGMENT] * blocks[starts // _SEGMENT]
+    return mix(hashes + (ends - starts).astype(np.uint64))
+
+
+def find_words(data: np.ndarray, bounds: np.ndarray) -> Words:
+    n = len(data)
+    is_word = np.empty(n + 1, dtype=bool)
+    is_word[:n] = _IS_WORD[data]
+    is_word[n] = False
+    begins = is_word[:n].copy()
+    begins[1:] &= ~is_word[: n - 1]
+    inner = bounds[(bounds > 0) & (bounds < n)]
+    begins[inner] = is_word[inner]
+    stops = is_word[:n] & ~is_word[1:]
+    stops[inner - 1] = is_word[inner - 1]
+    starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
+
+    hashes = range_hashes(data, starts, ends)
     text_of = np.searchsorted(bounds, starts, side="right") - 1
-    return Words(mix(hashes + (ends - starts).astype(np.uint64)), starts, ends, text_of, len(bounds) - 1)
+    return Words(hashes, starts, ends, text_of, len(bounds) - 1)
 
 
 def shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlog import tables
-from eventlog.llm import bpe, decontamination, near_duplicates, quality_classifier, quality_rules, url_filters
+from eventlog.llm import bpe, decontamination, near_duplicates, quality_classifier, quality_rules, repeated_passages, url_filters
 from eventlog.llm.quality_classifier import ByteNetwork
 from eventlog.llm.url_filters import Rule
 
@@ -86,3 +86,8 @@ def score_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     network = _quality_network(docs, _table(spark, tables_dir, "labels"))
     return quality_classifier.score_texts(docs, network).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages that earlier documents hold too."""
+    return repeated_passages.remove_repeated_passages(_table(spark, tables_dir, "documents").select("doc_id", "text"))

@@ -8,9 +8,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlog import tables
-from eventlog.llm import bpe, decontamination, near_duplicates, quality_classifier, quality_rules, repeated_passages, url_filters
+from eventlog.llm import (
+    bpe,
+    chat,
+    decontamination,
+    near_duplicates,
+    quality_classifier,
+    quality_rules,
+    repeated_passages,
+    training_order,
+    url_filters,
+    warc,
+)
 from eventlog.llm.quality_classifier import ByteNetwork
 from eventlog.llm.url_filters import Rule
+from eventlog.session import work_path
 
 #: Rows sent to a Python task at a time: bounds its memory when texts are long.
 BATCH_ROWS = 500
@@ -54,9 +66,12 @@ def documents_by_quality_rules(spark: SparkSession, tables_dir: str) -> DataFram
 
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document the number and digest of its BPE token ids and of the text they decode to."""
-    definition = bpe.read_definition(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    return token_digests(bpe.encode_texts(docs, definition, decoded="decoded"))
+    return token_digests(bpe.encode_texts(docs, _vocabulary(), decoded="decoded"))
+
+
+def _vocabulary() -> str:
+    return bpe.read_definition(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
 def token_digests(encoded: DataFrame) -> DataFrame:
@@ -91,3 +106,63 @@ def score_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the passages that earlier documents hold too."""
     return repeated_passages.remove_repeated_passages(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def format_turns(turns: DataFrame) -> DataFrame:
+    """Write conversations as training text and summarise what was written.
+
+    ``turns`` has one whole message per row: ``conv_id``, ``turn``, ``role``
+    and ``text``."""
+    events = turns.withColumns({"seq": F.lit(0).cast("bigint"), "kind": F.lit("message")})
+    path = work_path(turns.sparkSession, "chat")
+    chat.format_conversations(events).write.parquet(path)
+    return chat.summarise_formatted(turns.sparkSession.read.parquet(path))
+
+
+def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to WARC archives and list the records read back."""
+    archives = warc.write_archives(_table(spark, tables_dir, "pages"), work_path(spark, "warc"))
+    return warc.read_archives(archives).where("last").select(
+        "page_id", F.col("bytes").alias("payload_bytes"), F.col("digest").alias("payload_digest"), "record_type", "refers_to")
+
+
+def order_for_training(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents in training order and list the sequences read back."""
+    path = work_path(spark, "training-order")
+    training_order.write_in_training_order(_table(spark, tables_dir, "documents"), path)
+    return training_order.read_in_training_order(spark, path).select(
+        "slot", "doc_id", F.sha2("tokens", 256).alias("tokens_sha256"))
+
+
+# Stages of the corpus pipeline.  Each takes the documents that the stage before
+# kept; all but the last return them with the same columns.
+
+
+def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Without the documents that the quality network rejects."""
+    network = _quality_network(docs, _table(spark, tables_dir, "labels"))
+    return quality_classifier.score_texts(docs, network).where(F.col("score") >= MIN_QUALITY).select(docs.columns)
+
+
+def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    return near_duplicates.drop_near_duplicates(docs)
+
+
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Without passages that earlier documents hold; documents left empty go."""
+    cut = repeated_passages.remove_repeated_passages(docs).where(
+        (F.size("removed") == 0) | F.col("text").rlike(r"[^ \t-\r]"))
+    if "n_chars" in docs.columns:
+        n_chars = F.when(F.size("removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
+        cut = cut.withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType))
+    return cut.select(docs.columns)
+
+
+def keep_uncontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Without the documents that hold a passage of a benchmark."""
+    return decontamination.drop_contaminated(docs, _table(spark, tables_dir, "benchmark"))
+
+
+def encode_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """``doc_id`` and the token ids of each document."""
+    return bpe.encode_texts(docs.select("doc_id", "text"), _vocabulary()).select("doc_id", "ids")

@@ -100,8 +100,11 @@ def best_threshold(scored: DataFrame) -> DataFrame:
     everything = Window.partitionBy()
     lost = F.coalesce(F.sum("yes").over(below), F.lit(0)) / F.greatest(F.sum("yes").over(everything), F.lit(1))
     caught = F.coalesce(F.sum("no").over(below), F.lit(0)) / F.greatest(F.sum("no").over(everything), F.lit(1))
-    gains = bins.select("bin", (caught - lost).alias("gain"))
-    return gains.agg(F.coalesce(F.max_by(F.col("bin") * BIN, F.struct("gain", -F.abs("bin"))), F.lit(0.0)).alias("threshold"))
+    # Half-way to the next lower score, so that a gap between the kinds is split.
+    middle = (F.col("bin") + F.coalesce(F.lag("bin").over(Window.orderBy("bin")), F.col("bin"))) / 2 * BIN
+    gains = bins.select(middle.alias("middle"), (caught - lost).alias("gain"))
+    best = F.max_by("middle", F.struct(F.col("gain"), -F.abs("middle")))
+    return gains.agg(F.coalesce(best, F.lit(0.0)).alias("threshold"))
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], url: str = "url", order: int = ORDER) -> DataFrame:

@@ -102,9 +102,9 @@ def type_flat_table(fields: Column, columns: list[tuple[str, str]]) -> tuple[lis
     for i, (name, dtype) in enumerate(columns):
         raw = F.get(fields, i)
         if dtype in ("bigint", "int"):
-            v = to_bigint(raw)
+            v = to_bigint(raw).try_cast(dtype)
             ok = ok & v.isNotNull()
-            out.append(v.cast(dtype).alias(name))
+            out.append(v.alias(name))
         elif dtype == "timestamp":
             v = parse_iso_datetime(raw)
             ok = ok & v.isNotNull()

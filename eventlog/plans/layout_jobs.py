@@ -83,9 +83,9 @@ def write_compressed_pushes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def compact_push_partitions(
     spark: SparkSession, tables_dir: str, months: list[int] | None = None, rows_per_file: int = 1_000_000
 ) -> DataFrame:
-    """Build the monthly table in many small files, then compact the chosen
-    months (all by default) into sorted files of ``rows_per_file`` rows."""
-    path = monthly_table(spark, tables_dir, max_records_per_file=100)
+    """Build the monthly table, then compact the chosen months (all by
+    default) into sorted files of ``rows_per_file`` rows."""
+    path = monthly_table(spark, tables_dir)
     return compact_months(spark, path, months, rows_per_file)
 
 

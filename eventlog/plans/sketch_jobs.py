@@ -71,7 +71,7 @@ def actor_login_membership(
     bloom = sketches.build_bloom(logins_df, "actor_login", bits, hashes)
     out = work_path(spark, "actor_login_membership")
     bloom.write.mode("overwrite").parquet(f"{out}/actor_login_bloom")
-    spark.createDataFrame([(bits, hashes)], "bits int, hashes int").write.mode("overwrite").parquet(
+    spark.createDataFrame([(bits, hashes)], "bits bigint, hashes int").write.mode("overwrite").parquet(
         f"{out}/actor_login_bloom_params"
     )
     stored = spark.read.parquet(f"{out}/actor_login_bloom")

@@ -58,6 +58,10 @@ def write_time_chunked(df: DataFrame, path: str, chunk_seconds: int = WEEK_SECON
     ).partitionBy("chunk_start").parquet(path)
 
 
+#: Distinct values a row group's bloom filter is sized for (16 KB).
+BLOOM_VALUES = 10_000
+
+
 def write_skipping(
     df: DataFrame,
     path: str,
@@ -68,16 +72,21 @@ def write_skipping(
 ) -> None:
     """Globally ordered on ``layout`` in small row groups, so per-block
     minimum and maximum skip most blocks for a filter on those columns;
-    an equality on ``bloom_column`` can also skip by bloom filter."""
+    an equality on ``bloom_column`` can also skip by bloom filter.  Rows are
+    ordered by ``id`` last, so that one frequent value spreads over tasks."""
+    order = [*layout, *({"id"} & set(df.columns) - set(layout))]
     w = (
-        df.repartitionByRange(*layout)
-        .sortWithinPartitions(*layout)
+        df.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
         .write.mode(mode)
         .option("parquet.block.size", block_bytes)
         .option("parquet.page.size", min(block_bytes, 1 << 20))
     )
     if bloom_column:
-        w = w.option(f"parquet.bloom.filter.enabled#{bloom_column}", "true")
+        # Parquet writes no bloom filter for a dictionary-encoded column.
+        w = w.option(f"parquet.bloom.filter.enabled#{bloom_column}", "true").option(
+            f"parquet.enable.dictionary#{bloom_column}", "false").option(
+            f"parquet.bloom.filter.expected.ndv#{bloom_column}", BLOOM_VALUES)
     w.parquet(path)
 
 

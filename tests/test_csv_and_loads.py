@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from eventlog import tables
-from eventlog.operators.typing import type_pushes
+from eventlog.operators.typing import type_flat_table, type_pushes
 from eventlog.plans import load_jobs as L
 from eventlog.session import work_path
 from eventlog.sources.flatcsv import csv_fields, read_flat_csv_files, select_files
@@ -129,3 +129,19 @@ def test_tokenizer_reads_csv_writer_output(spark, rows, quote_all):
     got = [r.f for r in df.select(csv_fields(F.col("line")).alias("f")).collect()]
     want = [list(f) if f != [""] or quote_all else [""] for f in rows]
     assert got == want
+
+
+def test_very_long_fields_are_split(spark):
+    quoted, doubled = "x" * 65_536, '""' * 30_000
+    lines = [f'a,"{quoted}",b', f'"{doubled}",c', "," * 50_000, f'"{quoted}']
+    rows = spark.createDataFrame(list(enumerate(lines)), "n int, line string").select("n", csv_fields(F.col("line")).alias("f")).collect()
+    got = {r["n"]: r["f"] for r in rows}
+    assert got[0] == ["a", quoted, "b"] and got[1] == ['"' * 30_000, "c"]
+    assert got[2] == [""] * 50_001 and got[3] is None
+
+
+def test_a_number_too_large_for_its_column_is_rejected(spark):
+    columns = [("id", "bigint"), ("merged", "int")]
+    typed, ok = type_flat_table(F.split("line", ","), columns)
+    rows = spark.createDataFrame([("1,1",), ("2,99999999999",)], "line string").select(*typed, ok.alias("ok")).collect()
+    assert [tuple(r) for r in rows] == [(1, 1, True), (2, None, False)]

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +48,13 @@ def permute(index: np.ndarray, n: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    unpack = zstandard.ZstdDecompressor().decompress
+    for batch in batches:
+        records = [unpack(r.as_buffer()).ljust(HEAD + LENGTH, bytes([END])) for r in batch.column("record")]
+        yield pa.RecordBatch.from_arrays([batch.column("slot"), pa.array(records, pa.binary())], ["slot", "record"])
+
+
 def write_in_training_order(docs: DataFrame, path: str, key: int = 0) -> int:
     """Write all texts of ``docs`` to shards under ``path``; returns the number of sequences.
 
@@ -63,7 +71,7 @@ def write_in_training_order(docs: DataFrame, path: str, key: int = 0) -> int:
         first[row["partition"]], total = total, total + row["n"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = first.get(TaskContext.get().partitionId(), 0)
+        number, pack = first.get(TaskContext.get().partitionId(), 0), zstandard.ZstdCompressor(level=1).compress
         for batch in batches:
             for part in hashing.slices(batch, "text"):
                 data, bounds = hashing.text_buffer(part.column("text"))
@@ -76,13 +84,15 @@ def write_in_training_order(docs: DataFrame, path: str, key: int = 0) -> int:
                 ids = part.column("doc_id").to_numpy()[text_of]
                 stops = np.minimum(begins + LENGTH, bounds[text_of + 1])
                 raw = data.tobytes()
-                records = [int(i).to_bytes(HEAD, "little", signed=True) + raw[a:b].ljust(LENGTH, bytes([END]))
-                           for i, a, b in zip(ids, begins, stops)]
+                records = [pack(int(i).to_bytes(HEAD, "little", signed=True) + raw[a:b]) for i, a, b in zip(ids, begins, stops)]
                 yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(records, pa.binary())], ["slot", "record"])
 
-    records = texts.mapInArrow(cut, "slot bigint, record binary").withColumn("shard", F.floor(F.col("slot") / SHARD))
+    # Neighbours in training order have little in common, so records are
+    # compressed one by one, and padded only after the shuffle.
+    records = texts.mapInArrow(cut, "slot bigint, record binary").repartition(F.floor(F.col("slot") / SHARD)).mapInArrow(
+        _unpack, "slot bigint, record binary").withColumn("shard", F.floor(F.col("slot") / SHARD))
     # The text writer puts out a string's bytes as they are, and a line feed.
-    records.repartition("shard").sortWithinPartitions("shard", "slot").select(
+    records.sortWithinPartitions("shard", "slot").select(
         "shard", F.col("record").cast("string").alias("value")).write.partitionBy("shard").text(path)
     return total
 

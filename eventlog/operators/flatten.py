@@ -117,11 +117,11 @@ def payload_ok(table: str) -> Column:
     if table == WATCH:
         return F.lit(True)
     if table == ISSUE_COMMENT:
-        return _all_present(
-            _p("$.action"), _p("$.issue.id", "bigint"), _p("$.issue.number", "bigint"), _p("$.issue.html_url"),
-            _p("$.issue.title"), _p("$.issue.state"), _p("$.issue.created_at"), _p("$.issue.user.login"),
-            _p("$.issue.user.id", "bigint"), _p("$.comment.id", "bigint"), _p("$.comment.body"),
-        )
+        # A text may be a JSON null, which gives ''; an absent one may not.
+        texts = ["$.action", "$.issue.html_url", "$.issue.title", "$.issue.state", "$.issue.created_at",
+                 "$.issue.user.login", "$.comment.body"]
+        numbers = ["$.issue.id", "$.issue.number", "$.issue.user.id", "$.comment.id"]
+        return _all_present(*[_p(p, "variant") for p in texts], *[_p(p, "bigint") for p in numbers])
     if table == PULL_REQUEST:
         return _all_present(_p("$.action"), _p("$.pull_request", "variant")) & ~F.is_variant_null(
             _p("$.pull_request", "variant")

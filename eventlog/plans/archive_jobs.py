@@ -53,13 +53,13 @@ def quarantine_malformed_lines(spark: SparkSession, tables_dir: str, policy: str
     """
     from eventlog.session import work_path
 
-    parsed = parsed_lines(spark, tables_dir)
+    bad = quarantine(parsed_lines(spark, tables_dir))
     if policy == "fail":
-        parsed = fail_on_bad_lines(parsed)
+        bad = fail_on_bad_lines(bad)
     elif policy != "quarantine":
         raise ValueError("policy must be 'quarantine' or 'fail'")
     out = f"{work_path(spark, 'quarantine_malformed_lines')}/quarantine"
-    quarantine(parsed).write.mode("overwrite").parquet(out)
+    bad.write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -241,10 +241,10 @@ SELECT {_ENVELOPE_SQL}, {_text_sql('$.action')} AS action, {_int_sql('$.issue.id
        {_text_sql('$.comment.body')} AS comment_body
 FROM good
 WHERE type = 'IssueCommentEvent'
-  AND {' AND '.join(_present_sql(p) for p in ['$.action', '$.issue.id', '$.issue.number', '$.issue.html_url',
-                                               '$.issue.title', '$.issue.state', '$.issue.created_at',
-                                               '$.issue.user.login', '$.issue.user.id', '$.comment.id',
-                                               '$.comment.body'])}
+  AND {' AND '.join(_present_sql(p) for p in ['$.issue.id', '$.issue.number', '$.issue.user.id', '$.comment.id'])}
+  AND {' AND '.join(f"json_type(payload, '{p}') IS NOT NULL" for p in [
+      '$.action', '$.issue.html_url', '$.issue.title', '$.issue.state', '$.issue.created_at', '$.issue.user.login',
+      '$.comment.body'])}
 """
 
 

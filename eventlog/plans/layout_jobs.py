@@ -31,7 +31,8 @@ def monthly_table(spark: SparkSession, tables_dir: str, max_records_per_file: in
 
 def write_monthly_partitioned_pushes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The push table, one partition per month of created_at, read back."""
-    return spark.read.parquet(monthly_table(spark, tables_dir)).select(*TYPED_PUSH_COLUMNS)
+    schema = layouts.with_month(tables.pushes(spark, tables_dir)).schema
+    return spark.read.schema(schema).parquet(monthly_table(spark, tables_dir)).select(*TYPED_PUSH_COLUMNS)
 
 
 def write_time_chunked_pushes(spark: SparkSession, tables_dir: str, chunk_days: int = 7) -> DataFrame:
@@ -45,8 +46,9 @@ def write_time_chunked_pushes(spark: SparkSession, tables_dir: str, chunk_days:
 def write_clustered_pushes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly push table with rows ordered by repo, actor and before hash."""
     path = f"{work_path(spark, 'clustered')}/pushes"
-    layouts.write_clustered(tables.pushes(spark, tables_dir), path)
-    return spark.read.parquet(path).select(*TYPED_PUSH_COLUMNS)
+    pushes = layouts.with_month(tables.pushes(spark, tables_dir))
+    layouts.write_clustered(pushes, path)
+    return spark.read.schema(pushes.schema).parquet(path).select(*TYPED_PUSH_COLUMNS)
 
 
 def write_skipping_layout_pushes(
@@ -90,17 +92,16 @@ def compact_push_partitions(
 
 
 def compute_push_table_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Exact per-column statistics of the push table; the table is also
-    stored in the catalog with ``ANALYZE TABLE`` statistics for the planner."""
+    """Exact per-column statistics of the push table; the catalog
+    gets an external table over its files with ``ANALYZE TABLE`` statistics for the planner."""
     pushes = tables.pushes(spark, tables_dir)
-    root = work_path(spark, "statistics")
-    analyze_table(spark, pushes, "eventlog_stats", "pushes_" + root.rsplit("/", 1)[-1][:12], f"{root}/catalog")
+    analyze_table(spark, tables.table_path(tables_dir, tables.PUSHES), pushes.schema)
     return column_statistics(pushes)
 
 
 def preview_monthly_tables(spark: SparkSession, tables_dir: str, n: int = 1) -> DataFrame:
-    """``n`` unordered rows from across all months of the monthly table."""
-    return spark.read.parquet(monthly_table(spark, tables_dir)).select(*TYPED_PUSH_COLUMNS).limit(n)
+    """``n`` pushes of any months, each with its month; reads no more than it shows."""
+    return layouts.with_month(tables.pushes(spark, tables_dir)).select(*TYPED_PUSH_COLUMNS).limit(n)
 
 
 def register_views(spark: SparkSession, tables_dir: str) -> list[str]:

@@ -41,8 +41,12 @@ def approx_push_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFram
 def sampled_push_counts_by_month(
     spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 42
 ) -> DataFrame:
-    """Monthly push counts estimated from a Bernoulli sample of rows."""
-    s = tables.pushes(spark, tables_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Monthly push counts estimated from a random sample of rows.
+
+    A hash of the row decides, so that a seed gives the same sample however
+    the files are split; equal rows are sampled together."""
+    p = tables.pushes(spark, tables_dir)
+    s = p.where(F.pmod(F.xxhash64(F.lit(seed), *p.columns), F.lit(1 << 40)) < F.lit(int(fraction * (1 << 40))))
     agg = s.groupBy(month_key(F.col("created_at")).alias("month")).agg(F.count(F.lit(1)).alias("sampled"))
     return agg.withColumn("estimate", (F.col("sampled") / F.lit(fraction)).cast("double"))
 
@@ -50,43 +54,37 @@ def sampled_push_counts_by_month(
 DEFAULT_QUERY_LOGINS = ["relay-build-bot", "Relay-Build-Bot", "relay-build-bot ", "nobody-at-all", ""]
 
 
+def store_login_filter(pushes: DataFrame, path: str, false_positive_rate: float = 0.005) -> None:
+    """Write a Bloom filter over all logins of ``pushes`` to ``path``."""
+    spark, logins = pushes.sparkSession, pushes.select("actor_login").distinct()
+    n = logins.agg(F.approx_count_distinct("actor_login")).first()[0]
+    bits, hashes = sketches.bloom_parameters(int(n * 1.1) + 1, false_positive_rate)
+    sketches.build_bloom(logins, "actor_login", bits, hashes).write.parquet(f"{path}/words")
+    spark.createDataFrame([(bits, hashes)], "bits bigint, hashes int").write.parquet(f"{path}/size")
+
+
+def look_up_logins(logins: DataFrame, path: str) -> DataFrame:
+    """Whether each distinct ``login`` may have pushed, by the filter stored at ``path``."""
+    spark = logins.sparkSession
+    bits, hashes = spark.read.parquet(f"{path}/size").first()
+    words = spark.read.schema("word bigint, bits bigint").parquet(f"{path}/words")
+    return sketches.bloom_lookup(logins, "login", words, bits, hashes)
+
+
 def actor_login_membership(
-    spark: SparkSession,
-    tables_dir: str,
-    logins: list[str] | None = None,
-    false_positive_rate: float = 0.005,
+    spark: SparkSession, tables_dir: str, logins: list[str] | None = None, false_positive_rate: float = 0.005
 ) -> DataFrame:
-    """Whether each query login ever pushed, from a Bloom filter built over
-    all actor_login values and stored beside the table (no false
+    """Whether each query login ever pushed, from a stored filter (no false
     negatives; false positives near ``false_positive_rate``).
 
     With no list given, the queries are every login of the table plus
-    variants that never occur (case, trailing space, a suffix), so both
-    directions of the filter are exercised by the whole table.
+    variants that never occur (case, trailing space, a suffix).
     """
-    pushes = tables.pushes(spark, tables_dir)
-    logins_df = pushes.select("actor_login").distinct()
-    n = logins_df.agg(F.approx_count_distinct("actor_login")).first()[0]
-    bits, hashes = sketches.bloom_parameters(int(n * 1.1) + 1, false_positive_rate)
-    bloom = sketches.build_bloom(logins_df, "actor_login", bits, hashes)
-    out = work_path(spark, "actor_login_membership")
-    bloom.write.mode("overwrite").parquet(f"{out}/actor_login_bloom")
-    spark.createDataFrame([(bits, hashes)], "bits bigint, hashes int").write.mode("overwrite").parquet(
-        f"{out}/actor_login_bloom_params"
-    )
-    stored = spark.read.parquet(f"{out}/actor_login_bloom")
+    pushes, path = tables.pushes(spark, tables_dir), work_path(spark, "actor_login_membership")
+    store_login_filter(pushes, path, false_positive_rate)
+    login = F.col("actor_login")
+    queries = spark.createDataFrame([(x,) for x in (DEFAULT_QUERY_LOGINS if logins is None else logins)], "login string")
     if logins is None:
-        variants = logins_df.select(
-            F.explode(
-                F.array(
-                    F.col("actor_login"),
-                    F.concat(F.col("actor_login"), F.lit("-absent")),
-                    F.upper(F.col("actor_login")),
-                    F.concat(F.col("actor_login"), F.lit(" ")),
-                )
-            ).alias("login")
-        )
-        queries = variants.unionByName(spark.createDataFrame([(x,) for x in DEFAULT_QUERY_LOGINS], "login string"))
-    else:
-        queries = spark.createDataFrame([(x,) for x in logins], "login string")
-    return sketches.bloom_lookup(queries, "login", stored, bits, hashes)
+        variants = F.array(login, F.concat(login, F.lit("-absent")), F.upper(login), F.concat(login, F.lit(" ")))
+        queries = queries.unionByName(pushes.select(login).distinct().select(F.explode(variants).alias("login")))
+    return look_up_logins(queries, path)

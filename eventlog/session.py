@@ -11,7 +11,6 @@ Jobs that write tables put them under the cluster's shared checkpoint folder
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +24,9 @@ REQUIRED_CONF = {
     # Lets V2 Parquet scans answer count/min/max from footers (used where a
     # job reads through the V2 reader for a whole-table count).
     "spark.sql.parquet.aggregatePushdown": "true",
+    # Streaming state on disk instead of in the executors' heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -37,24 +39,14 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
-
-    Raises when the session names none: a cluster job must not fall back to
-    a folder that only one machine can see.
-    """
+    """The shared folder named by ``spark.checkpoint.dir``, or else one in the
+    warehouse, which every machine of a cluster sees too."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; name a shared folder for tables, "
-                "checkpoints and streaming state"
-            )
-        # A single-machine session has no shared storage to name: its own
-        # temporary folder is the one every task can see.
-        root = tempfile.mkdtemp(prefix="eventlog-")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -9,10 +9,13 @@ starting with ``_``) rather than deleted.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from eventlog.functions.hashes import bytes_to_hex
 from eventlog.functions.times import utc_iso_seconds
@@ -84,36 +87,43 @@ def _as_text(col: str, dtype: str):
 def column_statistics(df: DataFrame) -> DataFrame:
     """Exact per-column statistics: rows, nulls, distinct non-null values and
     min/max as text (timestamps as UTC ISO seconds, binary as lowercase hex;
-    Spark orders binary by unsigned bytes and strings by code point)."""
-    dtypes = dict(df.dtypes)
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for name, dtype in df.dtypes:
-        aggs += [
-            F.count(F.col(name)).alias(f"{name}__n"),
-            F.countDistinct(F.col(name)).alias(f"{name}__d"),
-            F.min(F.col(name)).alias(f"{name}__min"),
-            F.max(F.col(name)).alias(f"{name}__max"),
-        ]
-    one = df.agg(*aggs)
-    per_column = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.col("_rows").alias("rows"),
-            (F.col("_rows") - F.col(f"{name}__n")).alias("nulls"),
-            F.col(f"{name}__d").alias("distinct_values"),
-            _as_text(f"{name}__min", dtypes[name]).alias("min_value"),
-            _as_text(f"{name}__max", dtypes[name]).alias("max_value"),
-        )
-        for name in df.columns
-    ]
-    return one.select(F.inline(F.array(*per_column)))
-
-
-def analyze_table(spark: SparkSession, df: DataFrame, database: str, table: str, location: str) -> str:
-    """Store ``df`` as a catalog table at ``location`` and compute planner
-    statistics for all its columns (``ANALYZE TABLE``)."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
-    name = f"{database}.{table}"
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
+    Spark orders binary by unsigned bytes and strings by code point).
+
+    Each column is counted by a scan of its own, which reads and shuffles no
+    other: distinct counts of all columns in one pass would copy every row
+    once per column."""
+    def one(name: str, dtype: str) -> DataFrame:
+        values = df.groupBy(F.col(name).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        value, none = F.col("value"), F.lit(0).cast("bigint")
+        return values.agg(
+            F.coalesce(F.sum("n"), none).alias("rows"),
+            F.coalesce(F.sum(F.when(value.isNull(), F.col("n"))), none).alias("nulls"),
+            F.count(value).alias("distinct_values"), F.min(value).alias("low"), F.max(value).alias("high"),
+        ).select(F.lit(name).alias("column_name"), "rows", "nulls", "distinct_values",
+                 _as_text("low", dtype).alias("min_value"), _as_text("high", dtype).alias("max_value"))
+
+    return reduce(DataFrame.unionByName, [one(name, dtype) for name, dtype in df.dtypes])
+
+
+def analyze_table(spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None) -> str:
+    """Compute planner statistics (``ANALYZE TABLE``) for the Parquet table at
+    ``path``.  Its files stay where they are: the catalog gets an external
+    table over them, whose name is returned."""
+    name = f"eventlog.table_{hashlib.sha1(path.encode()).hexdigest()[:16]}"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    spark.sql("CREATE DATABASE IF NOT EXISTS eventlog")
+    spark.sql(f"DROP TABLE IF EXISTS {name}")  # an external table: its files stay
+    location = path.replace("\\", "\\\\").replace("'", "\\'")
+    partitioned = f"PARTITIONED BY (`{partition_by}`)" if partition_by else ""
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {partitioned} LOCATION '{location}'")
+    if partition_by:
+        spark.catalog.recoverPartitions(name)
     spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR ALL COLUMNS")
     return name
+
+
+def scattered_months(table: DataFrame, months: list[int], rows_per_file: int) -> list[int]:
+    """Those of ``months`` with over twice the files that their rows need."""
+    stats = month_file_stats(table.where(F.col("month").isin(months)))
+    needed = F.ceil(F.col("rows") / rows_per_file)
+    return [r["month"] for r in stats.where(F.col("files") > 2 * needed).select("month").collect()]

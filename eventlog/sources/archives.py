@@ -50,6 +50,10 @@ def parse_event_lines(lines: DataFrame, line_col: str = "line", archive_col: str
     :func:`with_payload_text`, since serialising it is the costliest step
     and most jobs never read it.
 
+    The parser ignores whatever follows a value, so a line is parsed as the
+    first of two elements of an array.  The second is the line's own hash: it
+    is only found there when the line holds exactly one value.
+
     The work is split over three projections (parse, extract, decide) so
     that every variant lookup is generated once; Catalyst does not merge
     projections that would repeat a non-trivial expression.
@@ -58,38 +62,35 @@ def parse_event_lines(lines: DataFrame, line_col: str = "line", archive_col: str
     stage1 = lines.select(
         F.col(archive_col).alias("archive"),
         line.alias("line"),
-        F.try_parse_json(line).alias("_v"),
+        F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), F.xxhash64(line), F.lit("]"))).alias("_v"),
     )
     v = F.col("_v")
-    text = F.col("line")
     stage2 = stage1.select(
         "archive",
         "line",
         (
-            v.isNull()
-            | ~F.coalesce(F.ltrim(text).startswith("{"), F.lit(False))
-            | ~F.coalesce(F.rtrim(text).endswith("}"), F.lit(False))
+            F.coalesce(F.try_variant_get(v, "$[1]", "bigint") != F.xxhash64(F.col("line")), F.lit(True)) | ~_is_object(v, "$[0]")
         ).alias("_not_json"),
-        _json_type(v, "$.id").alias("_id_t"),
-        _json_type(v, "$.type").alias("_type_t"),
-        _json_type(v, "$.actor.id").alias("_aid_t"),
-        _json_type(v, "$.actor.login").alias("_alogin_t"),
-        _json_type(v, "$.repo.id").alias("_rid_t"),
-        _json_type(v, "$.repo.name").alias("_rname_t"),
-        _json_type(v, "$.created_at").alias("_ts_t"),
-        F.try_variant_get(v, "$.actor", "variant").isNull().alias("_actor_absent"),
-        F.try_variant_get(v, "$.repo", "variant").isNull().alias("_repo_absent"),
-        _is_object(v, "$.actor").alias("_actor_obj"),
-        _is_object(v, "$.repo").alias("_repo_obj"),
-        _is_object(v, "$.payload").alias("_payload_obj"),
-        F.try_variant_get(v, "$.id", "string").alias("_id_text"),
-        F.try_variant_get(v, "$.type", "string").alias("_type"),
-        F.try_variant_get(v, "$.actor.id", "bigint").alias("_actor_id"),
-        F.try_variant_get(v, "$.actor.login", "string").alias("_actor_login"),
-        F.try_variant_get(v, "$.repo.id", "bigint").alias("_repo_id"),
-        F.try_variant_get(v, "$.repo.name", "string").alias("_repo_name"),
-        F.try_variant_get(v, "$.created_at", "string").alias("_ts_text"),
-        F.try_variant_get(v, "$.payload", "variant").alias("_payload_v"),
+        _json_type(v, "$[0].id").alias("_id_t"),
+        _json_type(v, "$[0].type").alias("_type_t"),
+        _json_type(v, "$[0].actor.id").alias("_aid_t"),
+        _json_type(v, "$[0].actor.login").alias("_alogin_t"),
+        _json_type(v, "$[0].repo.id").alias("_rid_t"),
+        _json_type(v, "$[0].repo.name").alias("_rname_t"),
+        _json_type(v, "$[0].created_at").alias("_ts_t"),
+        F.try_variant_get(v, "$[0].actor", "variant").isNull().alias("_actor_absent"),
+        F.try_variant_get(v, "$[0].repo", "variant").isNull().alias("_repo_absent"),
+        _is_object(v, "$[0].actor").alias("_actor_obj"),
+        _is_object(v, "$[0].repo").alias("_repo_obj"),
+        _is_object(v, "$[0].payload").alias("_payload_obj"),
+        F.try_variant_get(v, "$[0].id", "string").alias("_id_text"),
+        F.try_variant_get(v, "$[0].type", "string").alias("_type"),
+        F.try_variant_get(v, "$[0].actor.id", "bigint").alias("_actor_id"),
+        F.try_variant_get(v, "$[0].actor.login", "string").alias("_actor_login"),
+        F.try_variant_get(v, "$[0].repo.id", "bigint").alias("_repo_id"),
+        F.try_variant_get(v, "$[0].repo.name", "string").alias("_repo_name"),
+        F.try_variant_get(v, "$[0].created_at", "string").alias("_ts_text"),
+        F.try_variant_get(v, "$[0].payload", "variant").alias("_payload_v"),
     )
     c = F.col
     id_value = F.when(c("_id_text").rlike("^[0-9]+$"), c("_id_text").try_cast("bigint"))
@@ -235,7 +236,7 @@ WHERE json_valid(line) AND ltrim(line) LIKE '{%' AND rtrim(line) LIKE '%}'
   AND json_type(line, '$.payload') = 'OBJECT'
   AND json_type(line, '$.created_at') = 'VARCHAR'
   AND regexp_full_match(json_extract_string(line, '$.created_at'),
-                        '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})')
+                        '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}(:?\d{2})?)')
   AND try_cast(json_extract_string(line, '$.created_at') AS TIMESTAMPTZ) IS NOT NULL
 """
 

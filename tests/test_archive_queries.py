@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from eventlog.operators import flatten
 from eventlog.plans import archive_jobs as A
 from eventlog.plans import event_reports as ER
+from eventlog.session import work_path
 from eventlog.sources.archives import SCAN_EVENT_ARCHIVES_SQL, parse_event_lines
 from tests.conftest import sf_dir
 from tests.oracle import assert_same
@@ -198,3 +199,44 @@ def test_read_archive_files_round_trip(spark, small_dir):
             f.write("".join(x + "\n" for x in rows))
     back = read_archive_files(spark, os.path.join(folder, "*.json.gz"))
     assert back.exceptAll(lines).count() == 0 and lines.exceptAll(back).count() == 0
+
+
+def _stored_lines(spark, lines):
+    root = work_path(spark, "test_lines")
+    rows = [("2016-01-01-0.json.gz", x) for x in lines]
+    spark.createDataFrame(rows, "archive string, line string").write.parquet(f"{root}/event_lines.parquet")
+    return root
+
+
+def _event(**payload):
+    """A made-up comment event."""
+    issue = {"id": 1, "number": 1, "html_url": "u", "title": "t", "state": "open", "created_at": "c", "user": {"login": "l", "id": 1}}
+    return json.dumps({"id": "1", "type": "IssueCommentEvent", "actor": {"id": 1, "login": "a"}, "repo": {"id": 1, "name": "a/b"},
+                       "created_at": "2016-01-01T00:00:00+00", "payload": {"action": "created", "issue": issue, **payload}})
+
+
+def test_a_line_holds_exactly_one_object(spark):
+    good = _event(comment={"id": 1, "body": "b"})
+    bad = [good + " garbage}", good + " {}", good + "] x}", good + ",0] x}", "[" + good + "]", good + "," + good, "", " "]
+    root = _stored_lines(spark, [good, "\t" + good + " ", *bad])
+    assert A.scan_event_archives(spark, root).count() == 2
+    assert [r.reason for r in A.quarantine_malformed_lines(spark, root).collect()] == ["not_json"] * len(bad)
+
+
+def test_null_and_absent_texts_of_comments(spark):
+    import pyspark.errors
+
+    root = _stored_lines(spark, [_event(comment={"id": 1, "body": None}), _event(comment={"id": 2})])
+    assert [(r.comment_id, r.comment_body) for r in A.flatten_issue_comments(spark, root).collect()] == [(1, "")]
+    assert [r.reason for r in A.quarantine_malformed_lines(spark, root).collect()] == ["bad_payload"]
+    with pytest.raises(pyspark.errors.PySparkException, match="bad_payload"):
+        A.quarantine_malformed_lines(spark, root, policy="fail")
+
+
+def test_the_whole_calendar_by_default(spark, small_dir):
+    import datetime
+
+    from eventlog.plans.calendar_jobs import archive_calendar_manifest
+
+    years = {r[0] for r in archive_calendar_manifest(spark, small_dir).select(F.year("day")).distinct().collect()}
+    assert set(range(2015, datetime.date.today().year)) <= years

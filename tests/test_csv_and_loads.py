@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import gzip
+import os
+import tempfile
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from eventlog import tables
+from eventlog.operators import flatten
 from eventlog.operators.typing import type_flat_table, type_pushes
 from eventlog.plans import load_jobs as L
 from eventlog.session import work_path
@@ -65,7 +70,7 @@ def test_read_flat_push_csv_matches_line_counts(spark, small_dir):
 def test_select_flat_files(spark, small_dir):
     from tests.oracle import assert_same
 
-    assert_same(L.select_flat_files(spark, small_dir), small_dir, L.SELECT_FLAT_FILES_SQL)
+    assert_same(L.select_flat_files(spark, small_dir, "2015-0[6-9]"), small_dir, L.SELECT_FLAT_FILES_SQL)
 
 
 def test_export_round_trip(spark, small_dir):
@@ -145,3 +150,66 @@ def test_a_number_too_large_for_its_column_is_rejected(spark):
     typed, ok = type_flat_table(F.split("line", ","), columns)
     rows = spark.createDataFrame([("1,1",), ("2,99999999999",)], "line string").select(*typed, ok.alias("ok")).collect()
     assert [tuple(r) for r in rows] == [(1, 1, True), (2, None, False)]
+
+
+PUSH_LINE = '{id},2,ann,3,ann/x,2016-0{month}-01T00:00:00Z,' + "a" * 40 + "," + "b" * 40 + ",1,1"
+
+
+def _push_lines(spark, *ids_and_months):
+    rows = [("2016-01-01/2016-01-01_pushevent.csv.gz", PUSH_LINE.format(id=i, month=m), None) for i, m in ids_and_months]
+    return spark.createDataFrame(rows, "path string, line string, received_at timestamp")
+
+
+def test_each_suffix_loads_its_table(spark):
+    # Made-up lines: each table has one good line and one that is too short.
+    start, rows = '1,2,ann,3,ann/x,2016-01-01T00:00:00Z', []
+    for table, suffix in flatten.TABLE_SUFFIX.items():
+        rest = ["1" if dtype in ("int", "bigint") else "t" for _, dtype in flatten.FLAT_SCHEMAS[table]]
+        rows += [(f"d/d_{suffix}.csv.gz", line) for line in (",".join([start, *rest]), "1,2")]
+    merged = [x[0] for x in flatten.table_columns(flatten.PULL_REQUEST)].index("merged")
+    huge = rows[2 * flatten.FLAT_TABLES.index(flatten.PULL_REQUEST)][1].split(",")
+    huge[merged] = "9" * 15
+    rows += [("d/d_pullrequestevent.csv.gz", ",".join(huge)), ("d/d_unknown.csv.gz", start)]
+    lines = spark.createDataFrame(rows, "path string, line string")
+    got = {r[0]: tuple(r[1:]) for r in L.load_lines_by_suffix(spark, lines, work_path(spark, "test_suffix")).collect()}
+    assert got == {t: (1, 1, 2 if t == flatten.PULL_REQUEST else 1) for t in flatten.FLAT_TABLES}
+    watches = L.load_lines_by_suffix(spark, lines.where("path LIKE '%watch%'"), work_path(spark, "test_suffix"))
+    assert [tuple(r) for r in watches.collect()] == [("watch", 1, 1, 1)]
+
+
+def test_loading_nothing_gives_an_empty_table(spark, small_dir):
+    assert L.load_push_csv_to_table(spark, small_dir, "no such file").collect() == []
+
+
+def test_append_leaves_other_months_alone(spark):
+    path = f"{work_path(spark, 'test_append')}/my-lake/pushes"
+    files = lambda: {(r.month, r.f) for r in spark.read.parquet(path).select("month", F.col("_metadata.file_path").alias("f")).collect()}
+    L.load_push_lines(spark, _push_lines(spark, (1, 1), (2, 2)), path)
+    before = files()
+    table = L.load_push_lines(spark, _push_lines(spark, (3, 2)), path, "append")
+    assert sorted(r.id for r in table.collect()) == [1, 2, 3]
+    assert {f for f in before if f[0] == 201601} == {f for f in files() if f[0] == 201601}
+
+
+def test_which_row_wins_a_merge(spark):
+    # Made-up rows that differ in the login only.
+    typed = L.typed_push_lines(_push_lines(spark, (1, 1))).drop("received_at", "line", "actor_login")
+    row = lambda login, line, at: typed.withColumns({
+        "actor_login": F.lit(login), "line": F.lit(line), "received_at": F.lit(at).cast("timestamp")})
+    source = row("none", "a", None).unionByName(row("early", "b", "2016-01-01")).unionByName(
+        row("later", "d", "2016-01-02")).unionByName(row("late", "c", "2016-01-02"))
+    target = row("target", "", None).unionByName(row("target", "", None))
+    assert [r.actor_login for r in L.merge_pushes(target, source).collect()] == ["late"]
+    assert [r.actor_login for r in L.merge_pushes(target, source.where("received_at IS NULL")).collect()] == ["none"]
+    assert [r.actor_login for r in L.merge_pushes(target, source.limit(0)).collect()] == ["target"]
+
+
+def test_real_files_are_selected_by_name(spark):
+    root = tempfile.mkdtemp(prefix="eventlog-flat-")
+    for day in ("2016-01-01", "2016-02-01"):
+        os.mkdir(f"{root}/{day}")
+        for suffix in ("pushevent", "watchevent"):
+            with gzip.open(f"{root}/{day}/{day}_{suffix}.csv.gz", "wt") as out:
+                out.write(f"{day} {suffix}\r\n")
+    got = read_flat_csv_files(spark, root, "pushevent", "2016-0[2-9]").select("path", "line").collect()
+    assert [tuple(r) for r in got] == [("2016-02-01/2016-02-01_pushevent.csv.gz", "2016-02-01 pushevent")]

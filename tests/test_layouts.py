@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+import re
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -24,7 +25,8 @@ def test_monthly_layout_prunes_months(spark, small_dir):
     out = J.write_monthly_partitioned_pushes(spark, small_dir)
     assert _same_rows(out.drop("month"), pushes)
     plan = time_range(out)._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan and "month" in plan
+    partition_filter = re.search(r"PartitionFilters: \[(.*?)\]", plan)[1]
+    assert "month" in partition_filter and "201506" in partition_filter
     months = {r.month for r in time_range(out).select("month").distinct().collect()}
     assert months <= {201506, 201507, 201508, 201509}
 
@@ -102,3 +104,9 @@ def test_sorted_small_blocks_skip_row_groups(spark):
             total += 1
             hit += st.min <= "relay-build-bot" <= st.max
     assert total >= 10 and hit <= total // 4
+
+
+def test_preview_writes_and_shuffles_nothing(spark, small_dir):
+    shown = J.preview_monthly_tables(spark, small_dir, 3)
+    plan = shown._jdf.queryExecution().optimizedPlan().toString()
+    assert shown.count() == 3 and "month" in shown.columns and "Repartition" not in plan and "Sort" not in plan

@@ -53,6 +53,18 @@ def test_sample_is_repeatable(spark, small_dir):
     assert all(r.estimate == r.sampled / 0.1 for r in a)
 
 
+def test_sample_estimates_a_large_month(spark):
+    from eventlog.session import work_path
+
+    root = work_path(spark, "test_sample")
+    spark.range(200_000).select("id", F.lit("2016-03-05").cast("timestamp").alias("created_at")).write.parquet(f"{root}/pushes.parquet")
+    whole = sketch_jobs.sampled_push_counts_by_month(spark, root, 0.1, 7).collect()
+    assert len(whole) == 1 and abs(whole[0].estimate - 200_000) < 4_000
+    one_file = work_path(spark, "test_sample")
+    spark.read.parquet(f"{root}/pushes.parquet").coalesce(1).write.parquet(f"{one_file}/pushes.parquet")
+    assert sketch_jobs.sampled_push_counts_by_month(spark, one_file, 0.1, 7).collect() == whole
+
+
 def test_membership_has_no_false_negatives(spark, small_dir):
     logins = {r.actor_login for r in tables.pushes(spark, small_dir).select("actor_login").distinct().collect()}
     res = {r.login: r.maybe_present for r in sketch_jobs.actor_login_membership(spark, small_dir).collect()}

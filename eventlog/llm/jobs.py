@@ -127,11 +127,15 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def order_for_training(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write all documents in training order and list the sequences read back."""
-    path = work_path(spark, "training-order")
-    training_order.write_in_training_order(_table(spark, tables_dir, "documents"), path)
-    return training_order.read_in_training_order(spark, path).select(
-        "slot", "doc_id", F.sha2("tokens", 256).alias("tokens_sha256"))
+    """Write the token ids of all documents in training order and list the sequences read back."""
+    encoded, path = work_path(spark, "token-ids"), work_path(spark, "training-order")
+    encode_documents(spark, _table(spark, tables_dir, "documents"), tables_dir).write.parquet(encoded)
+    # The vocabulary has fewer than 65,535 ids, so two bytes hold each.
+    training_order.write_in_training_order(spark.read.parquet(encoded), path, width=2)
+    ids = F.array_remove("tokens", training_order.END)
+    return training_order.read_in_training_order(spark, path, width=2).select(
+        "slot", "doc_id", F.size(ids).cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("tokens_sha256"))
 
 
 # Stages of the corpus pipeline.  Each takes the documents that the stage before

@@ -1,6 +1,6 @@
 """Materialise token sequences in training order.
 
-Texts are cut into sequences of fixed length.  A keyed Feistel permutation
+The token ids of each text are cut into sequences of fixed length.  A keyed Feistel permutation
 gives each sequence its own slot in the training order; a run of slots is a
 shard, one file of records of fixed size.  The reader of slot ``s`` seeks to a
 computed offset, reads on from there, and can resume at any slot.
@@ -19,12 +19,16 @@ from pyspark.sql import functions as F
 
 from eventlog.llm import hashing
 
-#: Token ids are the bytes of the text; this one, which no text holds, ends it.
-END = 255
+#: Not a token's id: it ends a text.  Stored with all bits set.
+END = -1
 LENGTH = 1024
-#: A record: ``doc_id`` in 8 bytes, the tokens, a line feed.
-HEAD, STRIDE = 8, 8 + LENGTH + 1
+#: A record: ``doc_id`` in 8 bytes, the tokens in ``width`` bytes each, a line feed.
+HEAD = 8
+#: How tokens are stored, by ``width``.
+STORED = {2: np.dtype("<u2"), 4: np.dtype("<i4")}
 SHARD = 8192
+#: Records that a reading task unpacks at a time.
+READ_ROWS = 1024
 ROUNDS = 4
 
 
@@ -48,23 +52,20 @@ def permute(index: np.ndarray, n: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    unpack = zstandard.ZstdDecompressor().decompress
-    for batch in batches:
-        records = [unpack(r.as_buffer()).ljust(HEAD + LENGTH, bytes([END])) for r in batch.column("record")]
-        yield pa.RecordBatch.from_arrays([batch.column("slot"), pa.array(records, pa.binary())], ["slot", "record"])
+def write_in_training_order(docs: DataFrame, path: str, key: int = 0, width: int = 4) -> int:
+    """Write the token ids of ``docs`` to shards under ``path``; returns the number of sequences.
 
-
-def write_in_training_order(docs: DataFrame, path: str, key: int = 0) -> int:
-    """Write all texts of ``docs`` to shards under ``path``; returns the number of sequences.
-
-    ``docs`` must come straight from a stored table: sequences are numbered by
-    partition and row, which then are the same in each pass and each retry.
-    Each text ends with one :data:`END` token, which also fills its last
-    sequence; a null text is empty.  A null ``doc_id`` is written as -1.
+    ``docs`` has ``doc_id`` and the integer array ``ids``, and must come
+    straight from a stored table: sequences are numbered by partition and row,
+    which then are the same in each pass and each retry.  Each text ends with
+    one :data:`END` token, which also fills its last sequence; null ``ids`` are
+    an empty text.  A null ``doc_id`` is written as -1.  With a ``width`` of 2
+    bytes a token, ids go up to 65,534; one that does not fit is an error.
     """
-    texts = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-1)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    sequences = F.floor(F.octet_length("text") / LENGTH) + 1
+    limit = np.iinfo(STORED[width]).max + (width == 4)
+    texts = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-1)).alias("doc_id"),
+                        F.coalesce("ids", F.array().cast(docs.schema["ids"].dataType)).alias("ids"))
+    sequences = F.floor(F.size("ids") / LENGTH) + 1
     counts = texts.groupBy(F.spark_partition_id().alias("partition")).agg(F.sum(sequences).alias("n")).collect()
     first, total = {}, 0  # one number for each partition
     for row in sorted(counts):
@@ -73,44 +74,58 @@ def write_in_training_order(docs: DataFrame, path: str, key: int = 0) -> int:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, pack = first.get(TaskContext.get().partitionId(), 0), zstandard.ZstdCompressor(level=1).compress
         for batch in batches:
-            for part in hashing.slices(batch, "text"):
-                data, bounds = hashing.text_buffer(part.column("text"))
-                counts = np.diff(bounds) // LENGTH + 1
-                text_of = np.repeat(np.arange(len(part)), counts)
-                nth = np.arange(len(text_of)) - np.repeat(np.cumsum(counts) - counts, counts)
-                begins = bounds[text_of] + nth * LENGTH
-                slots = permute(number + np.arange(len(text_of)), total, key)
-                number += len(text_of)
-                ids = part.column("doc_id").to_numpy()[text_of]
-                stops = np.minimum(begins + LENGTH, bounds[text_of + 1])
-                raw = data.tobytes()
-                records = [pack(int(i).to_bytes(HEAD, "little", signed=True) + raw[a:b]) for i, a, b in zip(ids, begins, stops)]
-                yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(records, pa.binary())], ["slot", "record"])
+            lists = batch.column("ids")
+            tokens, bounds = lists.flatten().to_numpy(), lists.offsets.to_numpy().astype(np.int64)
+            if len(tokens) and not 0 <= tokens.min() <= tokens.max() < limit:
+                raise ValueError(f"token ids from {tokens.min()} to {tokens.max()} do not fit {width} bytes")
+            bounds -= bounds[0]
+            counts = np.diff(bounds) // LENGTH + 1
+            text_of = np.repeat(np.arange(len(batch)), counts)
+            nth = np.arange(len(text_of)) - np.repeat(np.cumsum(counts) - counts, counts)
+            begins = bounds[text_of] + nth * LENGTH
+            slots = permute(number + np.arange(len(text_of)), total, key)
+            number += len(text_of)
+            doc_ids = batch.column("doc_id").to_numpy()[text_of]
+            stops = np.minimum(begins + LENGTH, bounds[text_of + 1])
+            raw = tokens.astype(STORED[width]).tobytes()
+            records = [pack(int(i).to_bytes(HEAD, "little", signed=True) + raw[a:b])
+                       for i, a, b in zip(doc_ids, begins * width, stops * width)]
+            yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(records, pa.binary())], ["slot", "record"])
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpacked = zstandard.ZstdDecompressor().decompress
+        for batch in batches:
+            records = [unpacked(r.as_buffer()).ljust(HEAD + LENGTH * width, b"\xff") for r in batch.column("record")]
+            yield pa.RecordBatch.from_arrays([batch.column("slot"), pa.array(records, pa.binary())], ["slot", "record"])
 
     # Neighbours in training order have little in common, so records are
     # compressed one by one, and padded only after the shuffle.
     records = texts.mapInArrow(cut, "slot bigint, record binary").repartition(F.floor(F.col("slot") / SHARD)).mapInArrow(
-        _unpack, "slot bigint, record binary").withColumn("shard", F.floor(F.col("slot") / SHARD))
+        unpack, "slot bigint, record binary").withColumn("shard", F.floor(F.col("slot") / SHARD))
     # The text writer puts out a string's bytes as they are, and a line feed.
     records.sortWithinPartitions("shard", "slot").select(
         "shard", F.col("record").cast("string").alias("value")).write.partitionBy("shard").text(path)
     return total
 
 
-def read_in_training_order(spark: SparkSession, path: str, start: int = 0) -> DataFrame:
-    """Rows of ``slot``, ``doc_id`` and ``tokens`` from slot ``start`` on."""
+def read_in_training_order(spark: SparkSession, path: str, start: int = 0, width: int = 4) -> DataFrame:
+    """Rows of ``slot``, ``doc_id`` and the integer array ``tokens`` from slot
+    ``start`` on; ``width`` is the one they were written with."""
     schema = "path string, modificationTime timestamp, length bigint, content binary, shard bigint"
     shards = spark.read.schema(schema).format("binaryFile").option("pathGlobFilter", "*.txt").load(path).where(F.col("shard") >= start // SHARD)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard, content in zip(batch.column("shard").to_pylist(), batch.column("content")):
-                rows = np.frombuffer(content.as_buffer(), np.uint8).reshape(-1, STRIDE)
-                skipped = max(0, start - shard * SHARD)
-                rows = rows[skipped:]
-                slots = shard * SHARD + skipped + np.arange(len(rows))
-                ids = np.ascontiguousarray(rows[:, :HEAD]).view(np.int64)[:, 0]
-                tokens = [r[HEAD:-1].tobytes() for r in rows]
-                yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(ids), pa.array(tokens, pa.binary())], ["slot", "doc_id", "tokens"])
-
-    return shards.select("shard", "content").mapInArrow(cut, "slot bigint, doc_id bigint, tokens binary")
+                rows = np.frombuffer(content.as_buffer(), np.uint8).reshape(-1, HEAD + LENGTH * width + 1)
+                for low in range(max(0, start - shard * SHARD), len(rows), READ_ROWS):
+                    some = rows[low : low + READ_ROWS]
+                    ids = np.ascontiguousarray(some[:, :HEAD]).view(np.int64)[:, 0]
+                    tokens = np.ascontiguousarray(some[:, HEAD:-1]).view(STORED[width]).astype(np.int32).ravel()
+                    if width == 2:
+                        tokens[tokens == 0xFFFF] = END
+                    lists = pa.ListArray.from_arrays(pa.array(np.arange(len(some) + 1, dtype=np.int32) * LENGTH), pa.array(tokens))
+                    slots = shard * SHARD + low + np.arange(len(some))
+                    yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(ids), lists], ["slot", "doc_id", "tokens"])
+
+    return shards.select("shard", "content").mapInArrow(cut, "slot bigint, doc_id bigint, tokens array<int>")

@@ -147,12 +147,19 @@ def test_warc_round_trip(spark):
 def test_training_order(spark, docs):
     for n in (1, 2, 5, 1000, 4097):
         assert sorted(training_order.permute(np.arange(n), n, key=7)) == list(range(n))
-    stored, path = work_path(spark, "order-test"), work_path(spark, "order-test")
-    docs.write.parquet(stored)
-    total = training_order.write_in_training_order(spark.read.parquet(stored), path, key=3)
-    rows = training_order.read_in_training_order(spark, path).orderBy("slot").collect()
-    assert [r["slot"] for r in rows] == list(range(total))
-    held = collections.Counter(r["tokens"].rstrip(b"\xff") for r in rows)
-    cut = lambda b: [b[i : i + training_order.LENGTH] for i in range(0, len(b) + 1, training_order.LENGTH)]
-    assert held == collections.Counter(x for r in docs.collect() for x in cut((r["text"] or "").encode()))
-    assert training_order.read_in_training_order(spark, path, start=total - 2).count() == 2
+    definition = jobs._vocabulary()
+    stored = work_path(spark, "order-test")
+    bpe.encode_texts(docs, definition).write.parquet(stored)
+    encoded = spark.read.parquet(stored)
+    ids = [r["ids"] for r in encoded.collect()]
+    assert max(map(max, filter(None, ids))) > 255
+    cut = lambda t: [tuple(t[i : i + training_order.LENGTH]) for i in range(0, len(t) + 1, training_order.LENGTH)]
+    for width in (2, 4):
+        path = work_path(spark, "order-test")
+        total = training_order.write_in_training_order(encoded, path, key=3, width=width)
+        rows = training_order.read_in_training_order(spark, path, width=width).orderBy("slot").collect()
+        assert [r["slot"] for r in rows] == list(range(total))
+        assert {len(r["tokens"]) for r in rows} == {training_order.LENGTH}
+        held = collections.Counter(tuple(t for t in r["tokens"] if t != training_order.END) for r in rows)
+        assert held == collections.Counter(x for t in ids for x in cut(t))
+        assert training_order.read_in_training_order(spark, path, start=total - 2, width=width).count() == 2

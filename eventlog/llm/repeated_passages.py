@@ -1,67 +1,162 @@
-"""Substring de-duplication by content-defined chunks.
-
-A rolling gear hash of the last 16 bytes decides where a text is cut, so an
-insertion moves only the cuts beside it and a passage falls into the same
-chunks wherever it stands.  Chunks are compared by digest.  Of a passage that
-several documents share, the one with the smallest ``doc_id`` keeps it and
-the others lose it.
+"""Substring de-duplication: exact runs of bytes that an earlier document holds too.
+
+A passage is repeated if each of its windows of :data:`MIN_BYTES` bytes stands
+as a whole in one earlier document.  Comparing every window of every text would
+be too much, so a rolling hash of the text first picks anchors, at least one in
+each window and the same ones wherever the window stands.  Where all documents
+with an anchor agree on the text around it, that text is known to be shared;
+only where they differ are the single windows compared.  Upper and lower case
+of A-Z count as equal.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventlog.llm import hashing
 
-WINDOW = 16
-#: Shares (of 65,536) of the hashes that cut after white space, and anywhere:
-#: about every fifth word, and every 250 bytes of text without spaces.
-CUT_WORD, CUT_ANY = 12288, 256
 #: Shared passages of fewer bytes stay, about fifteen words.
 MIN_BYTES = 90
+#: An anchor is a run of so many bytes; its last ``ROLLED`` decide whether it is picked.
+ANCHOR, ROLLED = 45, 16
+#: A window holds so many runs of ``ANCHOR`` bytes.
+RUNS = MIN_BYTES - ANCHOR + 1
 
 _GEAR = (hashing.BYTE_VALUE >> np.uint64(40)).astype(np.uint16)
-_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+_GEAR[65:91] = _GEAR[97:123]
+#: Characters of scripts that part words by spaces: ASCII and those of two bytes.
+_LETTER = rb"(?:[0-9A-Za-z]|[\xc2-\xdf][\x80-\xbf])"
+_LETTERS, _LAST_LETTERS = re.compile(_LETTER + rb"+"), re.compile(_LETTER + rb"+\Z")
+
+
+def _extreme(values: np.ndarray, pick: np.ufunc) -> np.ndarray:
+    """``pick`` (minimum or maximum) over each :data:`RUNS` neighbouring values."""
+    width = 1
+    while width < RUNS:
+        step = min(width, RUNS - width)
+        values = pick(values[:-step], values[step:])
+        width += step
+    return values
 
 
-def cut_chunks(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end of every chunk of a batch of texts; chunks end between characters."""
+def find_anchors(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start of every anchor of a batch of texts and the text it is in.
+
+    A run is an anchor if its hash is the lowest of any :data:`RUNS` neighbours.
+    """
     n = len(data)
+    if n < MIN_BYTES:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
     gear, rolled = _GEAR[data], np.zeros(n, np.uint16)
-    for k in range(min(WINDOW, n)):
+    for k in range(ROLLED):
         rolled[k:] += gear[: n - k] << np.uint16(k)
-    ends = (rolled < CUT_ANY) | (rolled < CUT_WORD) & _SPACE[data]
-    ends[:-1] &= (data[1:] & 0xC0) != 0x80
-    cuts = np.union1d(np.flatnonzero(ends) + 1, bounds)
-    return cuts[:-1], cuts[1:]
+    rolled = rolled[ANCHOR - 1 :]
+    beside = np.zeros(RUNS - 1, np.uint16)
+    lowest = _extreme(np.concatenate([beside, _extreme(rolled, np.minimum), beside]), np.maximum)
+    starts = np.flatnonzero(rolled == lowest)
+    text_of = np.searchsorted(bounds, starts, side="right") - 1
+    inside = starts + ANCHOR <= bounds[text_of + 1]
+    return starts[inside], text_of[inside]
+
+
+def _around(starts: np.ndarray, text_of: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The range of all windows with each anchor, as far as the text goes."""
+    return np.maximum(starts - RUNS + 1, bounds[text_of]), np.minimum(starts + MIN_BYTES, bounds[text_of + 1])
+
+
+def _covered(starts: np.ndarray, ends: np.ndarray, n: int) -> np.ndarray:
+    """Which of ``n`` positions are in any of the ranges."""
+    change = np.bincount(starts, minlength=n + 1) - np.bincount(ends, minlength=n + 1)
+    return np.cumsum(change)[:n] > 0
 
 
-def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _listed(hashes: np.ndarray, text_of: np.ndarray, lists: pa.Array) -> np.ndarray:
+    """Whether each hash is in the list of its text."""
+    of = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())
+    salted = lambda h, t: h ^ hashing.mix(t.astype(np.uint64) + np.uint64(1))
+    return np.isin(salted(hashes, text_of), salted(lists.flatten().to_numpy().view(np.uint64), of))
+
+
+def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in hashing.slices(batch, "text"):
             data, bounds = hashing.text_buffer(part.column("text"))
-            if not len(data):
+            starts, text_of = find_anchors(data, bounds)
+            if not len(starts):
                 continue
-            starts, ends = cut_chunks(data, bounds)
-            text_of = np.searchsorted(bounds, starts, side="right") - 1
-            digests, text_of = hashing.distinct_sorted(hashing.range_hashes(data, starts, ends), text_of)
+            digests = hashing.range_hashes(data, starts, starts + ANCHOR)
+            around = hashing.range_hashes(data, *_around(starts, text_of, bounds))
+            _, new = np.unique(hashing.mix(hashing.mix(digests + text_of.astype(np.uint64)) + around), return_index=True)
+            new.sort()  # rows of one document side by side compress better
             yield pa.RecordBatch.from_arrays(
-                [pa.array(digests.view(np.int64)), part.column("key").take(pa.array(text_of))], ["digest", "key"])
+                [pa.array(digests[new].view(np.int64)), pa.array(around[new].view(np.int64)),
+                 part.column("key").take(pa.array(text_of[new]))], ["digest", "around", "key"])
+
 
+def _open_windows(part: pa.RecordBatch, data: np.ndarray, bounds: np.ndarray, starts: np.ndarray, text_of: np.ndarray,
+                  digests: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, text and hash of the windows with an anchor whose surroundings differ."""
+    differ = _listed(digests, text_of, part.column("differ"))
+    low, high = _around(starts[differ], text_of[differ], bounds)
+    whole = high - low >= MIN_BYTES
+    at = np.flatnonzero(_covered(low[whole], high[whole] - MIN_BYTES + 1, len(data)))
+    return at, np.searchsorted(bounds, at, side="right") - 1, hashing.range_hashes(data, at, at + MIN_BYTES)
 
-def _shared_spans(data: np.ndarray, shared: np.ndarray) -> list[tuple[int, int]]:
-    """Runs of at least :data:`MIN_BYTES` bytes of chunks with a shared digest."""
-    starts, ends = cut_chunks(data, np.array([0, len(data)]))
-    hit = np.isin(hashing.range_hashes(data, starts, ends).view(np.int64), shared)
-    edges = np.flatnonzero(np.diff(np.concatenate([[0], hit, [0]])))
-    spans = zip(starts[edges[::2]].tolist(), ends[edges[1::2] - 1].tolist())
-    return [(a, b) for a, b in spans if b - a >= MIN_BYTES]
+
+def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in hashing.slices(batch, "text"):
+            data, bounds = hashing.text_buffer(part.column("text"))
+            starts, text_of = find_anchors(data, bounds)
+            if not len(starts) or part.column("differ").null_count == len(part):
+                continue
+            digests = hashing.range_hashes(data, starts, starts + ANCHOR)
+            _, text_of, windows = _open_windows(part, data, bounds, starts, text_of, digests)
+            windows, text_of = hashing.distinct_sorted(windows, text_of)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(windows.view(np.int64)), part.column("key").take(pa.array(text_of))], ["digest", "key"])
+
+
+def _whole_words(text: bytes, start: int, stop: int) -> tuple[int, int]:
+    """The range without characters and words that it holds only in part."""
+    while start < stop and text[start] & 0xC0 == 0x80:
+        start += 1
+    while start < stop < len(text) and text[stop] & 0xC0 == 0x80:
+        stop -= 1
+    if _LAST_LETTERS.search(text, max(0, start - 2), start) and (word := _LETTERS.match(text, start, stop)):
+        start = word.end()
+    if _LETTERS.match(text, stop) and (word := _LAST_LETTERS.search(text, start, stop)):
+        stop = word.start()
+    return start, stop
+
+
+def _repeated_spans(part: pa.RecordBatch) -> dict[int, list[tuple[int, int]]]:
+    """By row, the byte ranges of its text that earlier documents hold."""
+    data, bounds = hashing.text_buffer(part.column("text"))
+    starts, text_of = find_anchors(data, bounds)
+    if not len(starts):
+        return {}
+    digests = hashing.range_hashes(data, starts, starts + ANCHOR)
+    agreed = _listed(digests, text_of, part.column("agreed"))
+    low, high = _around(starts[agreed], text_of[agreed], bounds)
+    whole = high - low >= MIN_BYTES
+    at, owner, windows = _open_windows(part, data, bounds, starts, text_of, digests)
+    at = at[_listed(windows, owner, part.column("windows"))]
+    held = _covered(np.concatenate([low[whole], at]), np.concatenate([high[whole], at + MIN_BYTES]), len(data))
+    found = {}
+    for row in np.flatnonzero(np.add.reduceat(np.append(held, False), bounds[:-1]) * (np.diff(bounds) > 0)).tolist():
+        a, b = bounds[row], bounds[row + 1]
+        text, edges = data[a:b].tobytes(), np.flatnonzero(np.diff(np.concatenate([[0], held[a:b], [0]]))).tolist()
+        spans = [_whole_words(text, *span) for span in zip(edges[::2], edges[1::2])]
+        found[row] = [(x, y) for x, y in spans if y - x >= MIN_BYTES]
+    return found
 
 
 def _document_key(docs: DataFrame) -> Column:
@@ -75,36 +170,38 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
 
     Every row stays, with an empty text if all of it was repeated; null stays
     null.  Rows of one ``doc_id`` are one document, whose own repetitions
-    stay.  The columns ``key``, ``shared`` and ``removed`` are replaced.
+    stay.  Passages lose no part of a word.  The columns ``key``, ``agreed``,
+    ``differ``, ``windows`` and ``removed`` are replaced.
     """
-    docs = docs.drop("key", "shared", "removed")
+    docs = docs.drop("key", "agreed", "differ", "windows", "removed")
     keyed = docs.withColumn("key", _document_key(docs))
-    held = keyed.select("key", "text").mapInArrow(_digests, "digest bigint, key bigint")
-    first = held.groupBy("digest").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first < last")
-    later = held.join(first.select("digest", "first"), "digest").where("key > first")
-    shared = later.groupBy("key").agg(F.collect_set("digest").alias("shared"))
+    same = Window.partitionBy("digest")
+    first, last = F.min("key").over(same), F.max("key").over(same)
+    anchors = keyed.select("key", "text").mapInArrow(_anchor_rows, "digest bigint, around bigint, key bigint").select(
+        "digest", "key", first.alias("first"), last.alias("last"),
+        (F.min("around").over(same) < F.max("around").over(same)).alias("differs")).where("first < last")
+    marked = keyed.join(anchors.groupBy("key").agg(
+        F.collect_list(F.when(~F.col("differs") & (F.col("key") > F.col("first")), F.col("digest"))).alias("agreed"),
+        F.collect_list(F.when(F.col("differs"), F.col("digest"))).alias("differ")), "key", "left")
+    windows = marked.mapInArrow(_window_rows, "digest bigint, key bigint").select(
+        "digest", "key", first.alias("first")).where("key > first")
+    repeated = windows.groupBy("key").agg(F.collect_list("digest").alias("windows"))
 
     span = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
     names = docs.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, removed = [], []
-            for text, digests in zip(batch.column("text"), batch.column("shared")):
-                spans = []
-                if digests.is_valid and text.is_valid:
-                    data = text.as_py().encode()
-                    spans = _shared_spans(np.frombuffer(data, np.uint8), digests.values.to_numpy())
-                if spans:
+            for part in hashing.slices(batch, "text"):
+                texts, removed = part.column("text").to_pylist(), [[] for _ in range(len(part))]
+                for row, spans in _repeated_spans(part).items():
+                    data = texts[row].encode()
                     edges = [0, *[x for s in spans for x in s], len(data)]
-                    text = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])).decode()
-                else:
-                    text = text.as_py()
-                texts.append(text)
-                removed.append([{"start": a, "stop": b} for a, b in spans])
-            columns = [pa.array(texts, pa.string()) if n == "text" else batch.column(n) for n in names]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(removed, span)], [*names, "removed"])
+                    texts[row] = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])).decode()
+                    removed[row] = [{"start": a, "stop": b} for a, b in spans]
+                columns = [pa.array(texts, pa.string()) if n == "text" else part.column(n) for n in names]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(removed, span)], [*names, "removed"])
 
     added = StructType.fromDDL("removed array<struct<start:bigint,stop:bigint>>")
     schema = StructType([*docs.schema.fields, *added.fields])
-    return keyed.join(shared, "key", "left").mapInArrow(cut, schema)
+    return marked.join(repeated, "key", "left").mapInArrow(cut, schema)

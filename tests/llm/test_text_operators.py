@@ -108,6 +108,19 @@ def test_repeated_passages(spark):
     assert own(2) in got[2]["text"] and own(22) in got[2]["text"] and "shared30" not in got[2]["text"]
 
 
+def _without_repeats(spark, texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    return [r["text"] for r in repeated_passages.remove_repeated_passages(rows).orderBy("doc_id").collect()]
+
+
+def test_passages_pieced_together_from_several_documents_stay(spark):
+    rng = np.random.default_rng(5)
+    pieces = [" ".join(f"{x:x}" for x in rng.integers(1 << 20, size=10)) + " " for _ in range(60)]
+    own = lambda: " ".join(f"{x:x}" for x in rng.integers(1 << 40, size=30)) + " "
+    texts = [own() + p + own() for p in pieces] + ["".join(pieces), "from " * 12 + own(), "from " * 60]
+    assert _without_repeats(spark, texts) == texts
+
+
 def test_url_filters(spark):
     urls = [f"http://a{i}.good.org/fr/{i}" for i in range(40)] + [f"http://b{i}.bad.net/x/{i}" for i in range(40)]
     odd = [None, "", "no scheme", "HTTP://EXAMPLE.NET/en/a?b", "http://good.org?x", "http://new.good.org/fq/1", "http://new.bad.nets/x/1"]

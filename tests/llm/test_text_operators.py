@@ -121,6 +121,14 @@ def test_passages_pieced_together_from_several_documents_stay(spark):
     assert _without_repeats(spark, texts) == texts
 
 
+def test_passages_without_spaces_go(spark):
+    rng = np.random.default_rng(6)
+    han = lambda n: "".join(map(chr, rng.integers(0x4E00, 0x9FA5, size=n)))
+    passages, own = [han(100) for _ in range(30)], [han(50) for _ in range(60)]
+    later = [own[2 * i] + p + own[2 * i + 1] for i, p in enumerate(passages)]
+    assert _without_repeats(spark, passages + later) == passages + [own[2 * i] + own[2 * i + 1] for i in range(30)]
+
+
 def test_url_filters(spark):
     urls = [f"http://a{i}.good.org/fr/{i}" for i in range(40)] + [f"http://b{i}.bad.net/x/{i}" for i in range(40)]
     odd = [None, "", "no scheme", "HTTP://EXAMPLE.NET/en/a?b", "http://good.org?x", "http://new.good.org/fq/1", "http://new.bad.nets/x/1"]

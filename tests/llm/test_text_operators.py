@@ -129,6 +129,15 @@ def test_passages_without_spaces_go(spark):
     assert _without_repeats(spark, passages + later) == passages + [own[2 * i] + own[2 * i + 1] for i in range(30)]
 
 
+def test_passages_go_to_their_ends(spark):
+    rng = np.random.default_rng(7)
+    text = lambda n: " ".join("".join(map(chr, rng.integers(97, 123, size=k))) for k in rng.integers(2, 8, size=n))
+    passages, own = [text(51) for _ in range(100)], [text(20) for _ in range(400)]
+    around = lambda k: [f"{own[k + 2 * i]}<{p}>{own[k + 2 * i + 1]}" for i, p in enumerate(passages)]
+    first, later = around(0), [t.replace("<", "[").replace(">", "]") for t in around(200)]
+    assert _without_repeats(spark, first + later) == first + [f"{own[200 + 2 * i]}[]{own[201 + 2 * i]}" for i in range(100)]
+
+
 def test_url_filters(spark):
     urls = [f"http://a{i}.good.org/fr/{i}" for i in range(40)] + [f"http://b{i}.bad.net/x/{i}" for i in range(40)]
     odd = [None, "", "no scheme", "HTTP://EXAMPLE.NET/en/a?b", "http://good.org?x", "http://new.good.org/fq/1", "http://new.bad.nets/x/1"]

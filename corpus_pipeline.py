@@ -1,4 +1,4 @@
-"""The corpus pipeline: from raw documents to token ids, in five stages.
+"""The corpus pipeline: from raw documents to token ids and their decoded text, in five stages.
 
 Each stage takes ``(spark, docs, tables_dir)`` and returns what it keeps; its
 result is stored and read again as the next stage's input, so a failed run
@@ -18,7 +18,7 @@ STAGES = [
     ("near duplicates", jobs.keep_one_of_near_duplicates),
     ("repeated passages", jobs.cut_repeated_passages),
     ("benchmark decontamination", jobs.keep_uncontaminated),
-    ("BPE encoding", jobs.encode_documents),
+    ("BPE encoding and decoding", jobs.encode_documents),
 ]
 
 

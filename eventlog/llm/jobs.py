@@ -129,7 +129,8 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def order_for_training(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the token ids of all documents in training order and list the sequences read back."""
     encoded, path = work_path(spark, "token-ids"), work_path(spark, "training-order")
-    encode_documents(spark, _table(spark, tables_dir, "documents"), tables_dir).write.parquet(encoded)
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    bpe.encode_texts(docs, _vocabulary()).select("doc_id", "ids").write.parquet(encoded)
     # The vocabulary has fewer than 65,535 ids, so two bytes hold each.
     training_order.write_in_training_order(spark.read.parquet(encoded), path, width=2)
     ids = F.array_remove("tokens", training_order.END)
@@ -168,5 +169,5 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """``doc_id`` and the token ids of each document."""
-    return bpe.encode_texts(docs.select("doc_id", "text"), _vocabulary()).select("doc_id", "ids")
+    """``doc_id``, the token ids of each document and the text they decode to."""
+    return bpe.encode_texts(docs.select("doc_id", "text"), _vocabulary(), decoded="decoded").select("doc_id", "ids", "decoded")

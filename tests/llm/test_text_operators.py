@@ -88,6 +88,13 @@ def test_bpe_matches_the_library(spark, docs):
         assert row["ids"] == ids and row["decoded"] == library.decode(ids, skip_special_tokens=False)
 
 
+def test_pipeline_decodes_what_it_encodes(spark, docs):
+    got = jobs.encode_documents(spark, docs, "")
+    again = bpe.decode_ids(got.drop("decoded"), jobs._vocabulary())
+    assert got.exceptAll(again.select(got.columns)).count() == 0
+    assert "one two" in {r["decoded"].replace("</w>", "") for r in got.collect()}
+
+
 def test_quality_network_on_held_out_documents(spark, small_dir):
     scores = jobs.score_document_quality(spark, small_dir).where("held_out")
     labels = spark.read.parquet(f"{small_dir}/labels.parquet")

@@ -5,9 +5,11 @@ from __future__ import annotations
 import string
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlog.session import work_path
+
 #: ASCII white space, and every ASCII character that is no letter or digit.
 WHITE_SPACE = r"[ \t-\r]+"
 NOT_WORD = r"[\x00-/:-`{-\x7F]+"
@@ -42,3 +44,11 @@ def window_hashes(words: Column, width: int, step: int = 1) -> Column:
         return F.transform(starts, lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(0, width, step)]))
 
     return bind(words, hashes)
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to the shared folder and read back: lost executors don't
+    lose it, and its size is known when the next join is planned."""
+    path = work_path(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -49,6 +49,9 @@ BYTE_VALUE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 _WORD_VALUE = BYTE_VALUE[_LOWER]
 _IS_WORD = np.zeros(256, dtype=bool)
 _IS_WORD[48:58] = _IS_WORD[65:91] = _IS_WORD[97:123] = _IS_WORD[128:] = True
+#: For :func:`find_words`: words are whatever stands between ASCII white space.
+NOT_SPACE = np.ones(256, dtype=bool)
+NOT_SPACE[[9, 10, 11, 12, 13, 32]] = False
 
 
 @dataclass
@@ -98,10 +101,10 @@ def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mix(hashes + (ends - starts).astype(np.uint64))
 
 
-def find_words(data: np.ndarray, bounds: np.ndarray) -> Words:
+def find_words(data: np.ndarray, bounds: np.ndarray, word_bytes: np.ndarray = _IS_WORD) -> Words:
     n = len(data)
     is_word = np.empty(n + 1, dtype=bool)
-    is_word[:n] = _IS_WORD[data]
+    is_word[:n] = word_bytes[data]
     is_word[n] = False
     begins = is_word[:n].copy()
     begins[1:] &= ~is_word[: n - 1]

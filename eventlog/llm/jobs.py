@@ -12,10 +12,13 @@ from eventlog.llm import (
     bpe,
     chat,
     decontamination,
+    fast_sketches,
     near_duplicates,
     quality_classifier,
     quality_rules,
+    ranked_search,
     repeated_passages,
+    source_divergence,
     training_order,
     url_filters,
     warc,
@@ -139,6 +142,21 @@ def order_for_training(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("tokens_sha256"))
 
 
+def compare_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and which words set each apart."""
+    return source_divergence.audit_sources(_table(spark, tables_dir, "documents"))
+
+
+def search_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that come closest to each benchmark item, by shared terms."""
+    return ranked_search.search_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def sketched_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document its group of near copies by runs of four words, and whether it stays as their first."""
+    return fast_sketches.sketch_duplicate_groups(_table(spark, tables_dir, "documents"))
+
+
 # Stages of the corpus pipeline.  Each takes the documents that the stage before
 # kept; all but the last return them with the same columns.
 

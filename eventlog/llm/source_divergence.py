@@ -19,7 +19,8 @@ Shares of terms are integers, in billionths and smoothed, and all arithmetic is
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,9 @@ SMOOTHING = 5
 #: Terms sent on at a time.
 BATCH_TERMS = 100_000
 #: Bytes of the first level's prefixes.
-FIRST_LEVEL = 4
+FIRST_LEVEL = 8
+#: Bits of the map that sifts terms (a multiple of 64).
+SIEVE_BITS = 1 << 22
 #: Terms and sources compared in one task.
 BLOCK_TERMS = 2048
 BLOCK_SOURCES = 256
@@ -101,25 +104,43 @@ def document_terms(docs: DataFrame) -> DataFrame:
         _split, "lang string, source string, term binary, n bigint, shared bigint")
 
 
+def sieve(keep: DataFrame, columns: list[str]) -> Callable[..., Column]:
+    """A test that every row of ``keep`` passes and few others do: one bit for
+    each hash, in a map of fixed size.  The more rows ``keep`` has, the more
+    others pass, so callers check the rest themselves."""
+    bit = F.pmod(F.xxhash64(*columns), F.lit(SIEVE_BITS))
+    words = np.zeros(SIEVE_BITS // 64, np.int64)
+    marks = F.bit_or(F.expr("shiftleft(1L, CAST(bit % 64 AS INT))"))
+    for word, bits in keep.select(bit.alias("bit")).groupBy(F.expr("bit DIV 64").alias("word")).agg(marks).collect():
+        words[word] = bits
+    held = F.split(F.lit(",".join(map(str, words.tolist()))), ",").cast("array<bigint>")
+
+    def passes(*values: Column) -> Column:
+        place = F.pmod(F.xxhash64(*values), F.lit(SIEVE_BITS))
+        word = F.get(held, F.shiftright(place, 6).cast("int"))
+        return F.call_function("shiftrightunsigned", word, (place % 64).cast("int")).bitwiseAND(F.lit(1)) == 1
+
+    return passes
+
+
 def frequent_terms(terms: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
-    """``(lang, term)`` of the terms that ``min_docs`` documents or more of the language hold."""
-    length, alive, kept = FIRST_LEVEL, None, []
+    """``(lang, term)`` of the terms that ``min_docs`` documents or more of the
+    language hold.  Rows whose prefix was dropped a level before are sifted out;
+    the few that slip through can't be held by enough documents either."""
+    length, passes, kept = FIRST_LEVEL, None, []
     while True:
         rows = terms.where(F.col("shared") < length)
-        if alive is not None:  # refine what survived the level before
-            rows = rows.where(F.length("term") > length // 2).withColumn("parent", F.substring("term", 1, length // 2)).join(
-                alive.select("lang", F.col("prefix").alias("parent")), ["lang", "parent"])
+        if passes is not None:
+            half = length // 2
+            rows = rows.where((F.length("term") > half) & passes(F.col("lang"), F.substring("term", 1, half)))
         counts = rows.groupBy("lang", F.substring("term", 1, length).alias("prefix")).agg(F.count(F.lit(1)).alias("docs"))
         level = stored(counts.where(F.col("docs") >= min_docs).select("lang", "prefix"), "term-prefixes")
         complete = F.substring("prefix", -1, 1) == F.lit(b"\0")
         kept.append(level.where(complete).select("lang", F.col("prefix").alias("term")))
-        alive, length = level.where(~complete), 2 * length
+        alive = level.where(~complete)
         if alive.isEmpty():
-            break
-    vocabulary = kept[0]
-    for more in kept[1:]:
-        vocabulary = vocabulary.unionByName(more)
-    return stored(vocabulary, "vocabulary")
+            return stored(reduce(DataFrame.unionByName, kept), "vocabulary")
+        length, passes = 2 * length, sieve(alive, ["lang", "prefix"])
 
 
 def share(count: Column, total: Column, terms: Column) -> Column:
@@ -206,8 +227,9 @@ def audit_sources(docs: DataFrame, min_docs: int = MIN_DOCS, top_terms: int = TO
     terms = stored(document_terms(docs), "document-terms")
     vocabulary = frequent_terms(terms, min_docs)
     text = F.decode(F.substring(F.col("term"), F.lit(1), F.length("term") - 1), "UTF-8")
-    counts = stored(terms.join(vocabulary, ["lang", "term"]).groupBy("lang", "source", "term").agg(F.sum("n").alias("n")).select(
-        "lang", "source", text.alias("term"), "n"), "term-counts")
+    passes = sieve(vocabulary, ["lang", "term"])
+    likely = terms.where(passes(F.col("lang"), F.col("term"))).groupBy("lang", "source", "term").agg(F.sum("n").alias("n"))
+    counts = stored(likely.join(vocabulary, ["lang", "term"]).select("lang", "source", text.alias("term"), "n"), "term-counts")
 
     sizes = vocabulary.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"))
     totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-HEX40 = "^[0-9a-fA-F]{40}$"
+HEX40 = r"^[0-9a-fA-F]{40}\z"
 
 # Twenty zero bytes: the 'before' hash of a push that creates a branch.
 ZERO_HASH_HEX = "0" * 40

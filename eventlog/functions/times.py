@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 # ISO-8601 date-time with seconds, an optional fraction, and Z or a numeric
 # offset.  Spark's own cast also accepts dates, spaces and missing zones,
 # which the event archives must not.
-ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}(:?\d{2})?)$"
+ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}(:?\d{2})?)\z"
 
 # Hourly archive names: YYYY-MM-DD-H.json.gz, the hour not zero-padded.
-ARCHIVE_NAME = r"^(\d{4}-\d{2}-\d{2})-(\d{1,2})\.json\.gz$"
+ARCHIVE_NAME = r"^(\d{4}-\d{2}-\d{2})-(\d{1,2})\.json\.gz\z"
 
 
 def is_iso_datetime(col: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from eventlog.functions.hashes import hex_to_bytes, is_hex40
 from eventlog.functions.times import month_key, parse_iso_datetime
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 PUSH_TEXT_COLUMNS = [
     "id", "actor_id", "actor_login", "repo_id", "repo_name", "created_at", "head", "before", "size", "distinct_size",

@@ -7,6 +7,7 @@ returns the written table read back, so callers see what was stored.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from eventlog.operators.typing import PUSH_COLUMNS, TYPED_PUSH_COLUMNS
 from eventlog.plans.workload import RANGE_HI, RANGE_LO, time_range
 from eventlog.session import work_path
 from eventlog.sinks import layouts
+from eventlog.sinks.changes import delete_rows
 from eventlog.sinks.maintenance import analyze_table, column_statistics, compact_months
 
 CHUNKED_COLUMNS = PUSH_COLUMNS + ["chunk_start"]
@@ -91,6 +93,23 @@ def compact_push_partitions(
     return compact_months(spark, path, months, rows_per_file)
 
 
+#: The account ``relay-build-bot``.
+BUILD_BOT = 18200003
+
+
+def delete_accounts(spark: SparkSession, table_path: str, actor_ids: Iterable[int]) -> DataFrame:
+    """Erase all pushes of the accounts from a monthly push table; returns per
+    month the rows before, deleted and after."""
+    return delete_rows(spark, table_path, F.col("actor_id").isin(sorted(set(actor_ids))))
+
+
+def delete_accounts_from_push_table(
+    spark: SparkSession, tables_dir: str, actor_ids: Iterable[int] = (BUILD_BOT,)
+) -> DataFrame:
+    """Build the monthly table, then erase the accounts' pushes from it."""
+    return delete_accounts(spark, monthly_table(spark, tables_dir), actor_ids)
+
+
 def compute_push_table_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact per-column statistics of the push table; the catalog
     gets an external table over its files with ``ANALYZE TABLE`` statistics for the planner."""

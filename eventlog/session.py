@@ -24,6 +24,8 @@ REQUIRED_CONF = {
     # Lets V2 Parquet scans answer count/min/max from footers (used where a
     # job reads through the V2 reader for a whole-table count).
     "spark.sql.parquet.aggregatePushdown": "true",
+    # A JSON object may repeat a key; its last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Streaming state on disk instead of in the executors' heap.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",

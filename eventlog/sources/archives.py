@@ -93,7 +93,7 @@ def parse_event_lines(lines: DataFrame, line_col: str = "line", archive_col: str
         F.try_variant_get(v, "$[0].payload", "variant").alias("_payload_v"),
     )
     c = F.col
-    id_value = F.when(c("_id_text").rlike("^[0-9]+$"), c("_id_text").try_cast("bigint"))
+    id_value = F.when(c("_id_text").rlike(r"^[0-9]+\z"), c("_id_text").try_cast("bigint"))
     missing = (
         c("_id_t").isNull()
         | c("_type_t").isNull()

@@ -67,7 +67,7 @@ def refresh_pushes(lines: DataFrame, root: str) -> int:
     best = typed.where("valid").groupBy("id").agg(F.min(F.struct(
         hour.isNull(), hour, "line", *[c for c in REFRESHED_COLUMNS if c != "id"])).alias("copy"))
     best.select("id", *[f"copy.{c}" for c in REFRESHED_COLUMNS if c != "id"]).write.parquet(f"{work}/best")
-    upsert_by_id(spark.read.schema(REFRESHED).parquet(f"{work}/best"), f"{root}/pushes", F.struct(hour.isNull(), hour, "archive"), "month")
+    upsert_by_id(spark.read.schema(REFRESHED).parquet(f"{work}/best"), f"{root}/pushes", F.struct(hour.isNull(), hour, "archive"), "month", work)
     typed.where("NOT valid").select("archive", "line", "reject_column").write.mode("overwrite").parquet(f"{root}/rejects/load={load}")
     # One file: the ledger has all archives of the load or none.
     fresh.coalesce(1).write.mode("overwrite").parquet(f"{root}/archives/load={load}")

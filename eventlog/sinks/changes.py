@@ -51,7 +51,7 @@ def _append(rows: DataFrame, path: str, partition: str) -> None:
         partition).parquet(path)
 
 
-def upsert_by_id(rows: DataFrame, path: str, rank: Column, partition: str) -> None:
+def upsert_by_id(rows: DataFrame, path: str, rank: Column, partition: str, work: str | None = None) -> None:
     """Bring ``rows``, one for each ``id``, into the table at ``path``, which
     holds each id once: of the stored row and the new one, that with the lower
     ``rank`` (an expression on the table's columns) stays.
@@ -59,7 +59,8 @@ def upsert_by_id(rows: DataFrame, path: str, rank: Column, partition: str) -> No
     New ids are appended.  Only partitions with a row that gives way are
     rewritten, before anything is appended, so the table never holds an id twice.
     Repeating an upsert, whole or cut off at any point, gives the same table.
-    ``rows`` is read several times and must be stored.
+    ``rows`` is read several times and must be stored.  The ids that meet a
+    stored one are noted in the folder ``work`` (by default a new one).
     """
     spark = rows.sparkSession
     low, high = rows.agg(F.min("id"), F.max("id")).first()
@@ -71,8 +72,8 @@ def upsert_by_id(rows: DataFrame, path: str, rank: Column, partition: str) -> No
     known = table.where(F.col("id").between(low, high)).select("id", F.col(partition).alias("stored_in"), rank.alias("stored"))
     met = rows.select("id", rank.alias("new")).join(known, "id").select(
         "id", "stored_in", (F.col("new") < F.col("stored")).alias("better"))
-    seen = f"{work_path(spark, 'upsert')}/met"
-    met.write.parquet(seen)
+    seen = f"{work or work_path(spark, 'upsert')}/met"
+    met.write.mode("overwrite").parquet(seen)
     met = spark.read.schema(met.schema).parquet(seen)
     changed = rows.join(met.where("NOT better"), "id", "left_anti")
     touched = [r[0] for r in met.where("better").select("stored_in").distinct().collect()]  # partitions

@@ -14,7 +14,7 @@ on the month: ``repartition('month')`` would put a whole month in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlog.functions.times import chunk_start, month_key
@@ -60,6 +60,42 @@ def write_time_chunked(df: DataFrame, path: str, chunk_seconds: int = WEEK_SECON
 
 #: Distinct values a row group's bloom filter is sized for (16 KB).
 BLOOM_VALUES = 10_000
+#: Rows sampled to find where the ranges of a column begin, and ranges per column (a power of two).
+SAMPLED_ROWS = 20_000
+RANGES = 64
+
+
+def range_number(value: Column, starts: list) -> Column:
+    """How many of the sorted ``starts`` a value reaches: a binary search,
+    written as nested conditions (null: 0)."""
+    def search(low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(low)
+        middle = (low + high) // 2
+        return F.when(value >= F.lit(starts[middle]), search(middle + 1, high)).otherwise(search(low, middle))
+
+    return search(0, len(starts))
+
+
+def curve_position(df: DataFrame, columns: list[str]) -> Column:
+    """A row's place on a space-filling curve through ``columns``.
+
+    Each column is cut into ranges with about equally many rows, found in a
+    sample of bounded size, and the bits of the range numbers are interleaved.
+    Rows close on the curve are close in every column, so blocks of them have
+    narrow ranges in all columns, not just in the first.
+    """
+    share = min(1.0, SAMPLED_ROWS / max(1, df.count()))
+    sample = df.select(*columns).sample(share, seed=1).limit(2 * SAMPLED_ROWS).collect()
+    position = F.lit(0).cast("bigint")
+    for place, column in enumerate(columns):
+        values = sorted(r[column] for r in sample if r[column] is not None)
+        starts = sorted({values[len(values) * i // RANGES] for i in range(1, RANGES)}) if values else []
+        number = range_number(F.col(column), starts).cast("bigint")
+        for bit in range(RANGES.bit_length() - 1):
+            of_bit = F.shiftright(number, bit).bitwiseAND(F.lit(1).cast("bigint"))
+            position = position.bitwiseOR(F.shiftleft(of_bit, bit * len(columns) + place))
+    return position
 
 
 def write_skipping(
@@ -70,14 +106,21 @@ def write_skipping(
     bloom_column: str | None = "actor_login",
     mode: str = "overwrite",
 ) -> None:
-    """Globally ordered on ``layout`` in small row groups, so per-block
-    minimum and maximum skip most blocks for a filter on those columns;
-    an equality on ``bloom_column`` can also skip by bloom filter.  Rows are
-    ordered by ``id`` last, so that one frequent value spreads over tasks."""
-    order = [*layout, *({"id"} & set(df.columns) - set(layout))]
+    """Ordered on ``layout`` in small row groups, so that per-block minimum and
+    maximum skip most blocks for a filter on those columns: on one column by its
+    values, on several along a space-filling curve through them.  An equality on
+    ``bloom_column`` can also skip by bloom filter.  Rows are ordered by ``id``
+    last, so that one frequent value spreads over tasks."""
+    last = sorted({"id"} & set(df.columns) - set(layout))
+    if len(layout) > 1:
+        order = ["_curve", *layout, *last]
+        df = df.withColumn("_curve", curve_position(df, layout))
+    else:
+        order = [*layout, *last]
     w = (
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
+        .drop("_curve")
         .write.mode(mode)
         .option("parquet.block.size", block_bytes)
         .option("parquet.page.size", min(block_bytes, 1 << 20))

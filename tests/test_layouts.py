@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 import re
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from eventlog import tables
 from eventlog.plans import layout_jobs as J
+from eventlog.plans import layout_study, workload
 from eventlog.plans.workload import time_range
 from eventlog.sinks import layouts
 from eventlog.session import work_path
@@ -110,3 +112,35 @@ def test_preview_writes_and_shuffles_nothing(spark, small_dir):
     shown = J.preview_monthly_tables(spark, small_dir, 3)
     plan = shown._jdf.queryExecution().optimizedPlan().toString()
     assert shown.count() == 3 and "month" in shown.columns and "Repartition" not in plan and "Sort" not in plan
+
+
+def test_curve_skips_row_groups_on_each_of_three_columns(spark):
+    from tests.conftest import sf_dir
+
+    pushes = tables.pushes(spark, sf_dir("sf0.1"))
+    path = f"{work_path(spark, 'test_curve')}/pushes"
+    layouts.write_skipping(pushes, path, ["created_at", "repo_name", "actor_login"], block_bytes=16 * 1024)
+    assert _same_rows(spark.read.parquet(path), pushes)
+    names = [r[0] for r in pushes.groupBy("repo_name").count().orderBy("count", "repo_name").limit(40).collect()]
+    logins = [r[0] for r in pushes.groupBy("actor_login").count().orderBy("count", "actor_login").limit(40).collect()]
+    days = [dt.datetime(2015, 1, 10, tzinfo=dt.timezone.utc) + dt.timedelta(days=35 * i) for i in range(40)]
+    groups = []
+    for f in glob.glob(os.path.join(path.replace("file:", ""), "*.parquet")):
+        meta = pq.ParquetFile(f).metadata
+        at = {meta.schema.column(i).name: i for i in range(meta.num_columns)}
+        groups += [{c: meta.row_group(g).column(at[c]).statistics for c in ("created_at", "repo_name", "actor_login")}
+                   for g in range(meta.num_row_groups)]
+    assert len(groups) >= 64
+    for column, values in (("created_at", days), ("repo_name", names), ("actor_login", logins)):
+        read = sum(g[column].min <= v <= g[column].max for g in groups for v in values)
+        assert read <= 0.4 * len(groups) * len(values), column
+
+
+def test_layouts_give_equal_results(spark, small_dir):
+    root = work_path(spark, "test_study")
+    rows = layout_study.compare_layouts(tables.pushes(spark, small_dir), root, runs=2).collect()
+    results = {name: [tuple(r)[1:5] for r in rows if r.layout == name] for name in layout_study.LAYOUTS}
+    assert all(r == results["plain"] for r in results.values())
+    assert results["plain"] == [tuple(r) for r in workload.run_workload(tables.pushes(spark, small_dir), 1)[0].collect()]
+    assert all(r.seconds > 0 and r.stored_bytes > 0 for r in rows)
+    assert spark.read.parquet(f"{root}/runs").count() == len(layout_study.LAYOUTS) * 7 * 2

@@ -39,3 +39,28 @@ def top_k_per_group(
     local = salted.withColumn("_r", F.row_number().over(w_local)).where(F.col("_r") <= k).drop("_r", "_salt")
     w = Window.partitionBy(*group_cols).orderBy(*order)
     return local.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
+
+
+#: Buckets that keys are counted in first: few enough for every task.
+COUNT_BUCKETS = 1 << 16
+
+
+def frequent_keys(df: DataFrame, key: str, k: int, buckets: int = COUNT_BUCKETS) -> DataFrame:
+    """The rows of ``df`` whose ``key`` can be among the ``k`` most frequent.
+
+    Counting near-unique keys would shuffle almost every row.  Here tasks first
+    count hash buckets, of which there are few.  The ``k``-th best count among
+    the keys of the fullest buckets is a lower limit for the final one, and a key
+    can only reach it in a bucket with at least as many rows.  All ``k`` winners
+    are kept, ties included; how many others are depends on how far the frequent
+    keys stand out.
+    """
+    bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).alias("_bucket")
+    placed = df.select("*", bucket)
+    fullness = placed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
+    spark = df.sparkSession
+    fullness = spark.createDataFrame(fullness.collect(), fullness.schema)  # at most ``buckets`` rows
+    fullest = F.broadcast(fullness.orderBy(F.col("_rows").desc(), "_bucket").limit(k).select("_bucket"))
+    best = placed.join(fullest, "_bucket", "left_semi").groupBy(key).count().orderBy(F.col("count").desc()).limit(k).collect()
+    limit = best[-1]["count"] if len(best) == k else 0
+    return placed.join(F.broadcast(fullness.where(F.col("_rows") >= limit)), "_bucket", "left_semi").drop("_bucket")

@@ -9,15 +9,15 @@ is spread over many tasks by its ids.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlog import tables
-from eventlog.functions.hashes import zero_hash
+from eventlog.functions.hashes import bytes_to_hex, zero_hash
 from eventlog.functions.names import owner_last_slash
 from eventlog.functions.times import month_key
 from eventlog.operators.sessions import longest_streaks, sessionize
-from eventlog.operators.topk import top_k_per_group
+from eventlog.operators.topk import frequent_keys, top_k, top_k_per_group
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 LOWER = "abcdefghijklmnopqrstuvwxyz"
@@ -305,3 +305,66 @@ r AS (SELECT *, row_number() OVER (PARTITION BY month ORDER BY pushes DESC, acto
 SELECT r.month, actor_id, actor_login, pushes, pushes::DOUBLE / total AS share
 FROM r JOIN t USING (month) WHERE rk = 1
 """
+
+
+def repo_rename_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each rename of a repository: when, from which name and to which, with the
+    name it has now, for joining reports that know it under different names.
+
+    Pushes are first reduced to the starts of runs under one name within a
+    repository's day, so no repository's pushes are gathered in one task."""
+    p = tables.pushes(spark, tables_dir).select("repo_id", "created_at", "id", "repo_name")
+    order = ["created_at", "id"]
+    daily = Window.partitionBy("repo_id", F.to_date("created_at")).orderBy(*order)
+    starts = p.withColumn("before", F.lag("repo_name").over(daily)).where("before IS NULL OR before != repo_name")
+    by_repo = Window.partitionBy("repo_id").orderBy(*order)
+    whole = Window.partitionBy("repo_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    named = starts.withColumns({"old_name": F.lag("repo_name").over(by_repo), "current_name": F.last("repo_name").over(whole)})
+    return named.where("old_name != repo_name").select(
+        "repo_id", F.row_number().over(by_repo).alias("seq"), F.col("created_at").alias("renamed_at"),
+        "old_name", F.col("repo_name").alias("new_name"), "current_name")
+
+
+REPO_RENAME_TIMELINE_SQL = """
+WITH events AS (SELECT DISTINCT repo_id, id, created_at, repo_name FROM pushes),
+named AS (SELECT *, lag(repo_name) OVER w AS old_name,
+                 last_value(repo_name) OVER (PARTITION BY repo_id ORDER BY created_at, id
+                                             ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS current_name
+          FROM events WINDOW w AS (PARTITION BY repo_id ORDER BY created_at, id))
+SELECT repo_id, row_number() OVER (PARTITION BY repo_id ORDER BY created_at, id)::INT AS seq, created_at AS renamed_at,
+       old_name, repo_name AS new_name, current_name
+FROM named WHERE old_name <> repo_name
+"""
+
+
+def actor_retention_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of the accounts that first pushed in a month push in each later
+    month.  An account is reduced to its months, of which the calendar has few."""
+    p = tables.pushes(spark, tables_dir)
+    number = F.year("created_at") * 12 + F.month("created_at") - 1
+    months = p.groupBy("actor_id").agg(F.collect_set(number).alias("months")).select(
+        F.array_min("months").alias("first"), F.explode("months").alias("month"))
+    active = months.groupBy("first", (F.col("month") - F.col("first")).alias("months_after")).agg(F.count(F.lit(1)).alias("active"))
+    size = F.max(F.when(F.col("months_after") == 0, F.col("active"))).over(Window.partitionBy("first"))
+    return active.withColumn("cohort_size", size).select(
+        F.expr("CAST(first DIV 12 * 100 + first % 12 + 1 AS INT)").alias("cohort"), "months_after", "cohort_size", "active",
+        (F.col("active") / F.col("cohort_size")).alias("retention"))
+
+
+ACTOR_RETENTION_BY_COHORT_SQL = """
+WITH months AS (SELECT DISTINCT actor_id, date_trunc('month', timezone('UTC', created_at)) AS month FROM pushes),
+cohorts AS (SELECT actor_id, min(month) AS cohort FROM months GROUP BY actor_id),
+sizes AS (SELECT cohort, count(*) AS cohort_size FROM cohorts GROUP BY cohort)
+SELECT strftime(cohort, '%Y%m')::INT AS cohort, date_diff('month', cohort, month)::INT AS months_after,
+       any_value(cohort_size)::BIGINT AS cohort_size, count(*)::BIGINT AS active, count(*) / any_value(cohort_size) AS retention
+FROM months JOIN cohorts USING (actor_id) JOIN sizes USING (cohort) GROUP BY cohort, month
+"""
+
+
+def frequent_before_hashes(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` most frequent 'before' hashes, as ``top_before_hashes`` finds
+    them, for tables whose hashes are too many to shuffle: most of them are
+    ruled out by counts of hash buckets."""
+    likely = frequent_keys(tables.pushes(spark, tables_dir).select("before"), "before", k)
+    counts = likely.groupBy("before").agg(F.count(F.lit(1)).alias("cnt"))
+    return top_k(counts, [F.col("cnt").desc(), F.col("before")], k).select(bytes_to_hex(F.col("before")).alias("before"), "cnt")

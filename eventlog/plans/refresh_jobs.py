@@ -1,6 +1,7 @@
-"""Keep a push table current from hourly archives, load after load.
+"""Keep a push table current: load after load from hourly archives, or day by day
+from re-sent files.
 
-A table folder holds ``pushes`` (partitioned by month), ``rejects`` and
+For :func:`refresh_pushes` a table folder holds ``pushes`` (partitioned by month), ``rejects`` and
 ``archives``, the ledger of loaded archives.  A load takes the archives that the
 ledger doesn't name and writes them there last.  If it is cut off before that,
 the next load takes the same archives again, which changes nothing twice: rows
@@ -16,10 +17,13 @@ from eventlog import tables
 from eventlog.functions.times import archive_hour
 from eventlog.operators.flatten import flatten_pushes
 from eventlog.operators.typing import PUSH_TEXT_COLUMNS, TYPED_PUSH_COLUMNS, type_pushes
+from eventlog.plans.layout_jobs import monthly_table
+from eventlog.plans.load_jobs import PUSH_SUFFIX, typed_push_lines
 from eventlog.session import configure, work_path
-from eventlog.sinks.changes import upsert_by_id
+from eventlog.sinks.changes import replace_partitions, upsert_by_id
 from eventlog.sinks.files import exists
 from eventlog.sources.archives import good_events, parse_event_lines
+from eventlog.sources.flatcsv import select_files
 
 REFRESHED_COLUMNS = [*TYPED_PUSH_COLUMNS, "archive"]
 REFRESHED = ("id bigint, actor_id bigint, actor_login string, repo_id bigint, repo_name string, created_at timestamp, "
@@ -81,6 +85,44 @@ def refreshed_pushes(spark: SparkSession, root: str) -> DataFrame:
     return table.select(*REFRESHED_COLUMNS)
 
 
+def reload_days(spark: SparkSession, table_path: str, lines: DataFrame, rejects: str) -> None:
+    """Replace whole UTC days of the monthly push table at ``table_path`` with the
+    push files ``lines`` (``path``, ``line``), so that events missing from a
+    corrected file disappear.
+
+    A day is replaced when its file, named by the text before the first '/' of
+    its path, has a valid row of that day.  Rows of another day are rejected
+    (``created_at``) like those that don't type; rejected rows go to the new
+    table ``rejects`` with their path.  Only the months of replaced days are rewritten.
+    """
+    typed = typed_push_lines(lines.select("path", "line"))
+    day = F.date_format("created_at", "yyyy-MM-dd")
+    stray = F.col("reject_column").isNull() & (F.substring_index("path", "/", 1) != day)
+    typed = typed.withColumn("reject_column", F.when(stray, F.lit("created_at")).otherwise(F.col("reject_column")))
+    work = work_path(spark, "reload_days")
+    typed.withColumn("valid", F.col("reject_column").isNull()).write.partitionBy("valid").parquet(f"{work}/typed")
+    typed = spark.read.schema(typed.schema.add("valid", "boolean")).parquet(f"{work}/typed")
+    typed.where("NOT valid").select("path", "line", "reject_column").write.parquet(rejects)
+
+    table = spark.read.parquet(table_path)
+    source = typed.where("valid").select(*table.columns)
+    days = source.select(F.to_date("created_at").alias("day"), "month").distinct()
+    days = spark.createDataFrame(days.collect(), days.schema)  # days of the calendar
+    months = sorted({r["month"] for r in days.collect()})
+    if months:
+        kept = table.where(F.col("month").isin(months)).withColumn("day", F.to_date("created_at")).join(
+            F.broadcast(days.select("day")), "day", "left_anti").select(*table.columns)
+        replace_partitions(kept.unionByName(source), table_path, "month", months)
+
+
+def reload_push_days(spark: SparkSession, tables_dir: str, path_filter: str = "") -> DataFrame:
+    """The monthly push table after its days were replaced by the selected push files."""
+    path = monthly_table(spark, tables_dir)
+    lines = select_files(tables.csv_lines(spark, tables_dir), path_filter, PUSH_SUFFIX)
+    reload_days(spark, path, lines, f"{work_path(spark, 'reload_push_days')}/rejects")
+    return spark.read.parquet(path).select(*TYPED_PUSH_COLUMNS)
+
+
 def refresh_push_table_from_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A push table loaded straight from the raw archives: one row per event,
     with the archive that it was taken from."""

@@ -205,7 +205,7 @@ def read_archive_files(spark: SparkSession, paths: list[str] | str) -> DataFrame
     df = spark.read.option("lineSep", "\n").text(paths)
     return df.select(
         F.col("_metadata.file_name").alias("archive"),
-        F.regexp_replace(F.col("value"), "\r$", "").alias("line"),
+        F.regexp_replace(F.col("value"), r"\r\z", "").alias("line"),
     )
 
 

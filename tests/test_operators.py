@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from eventlog.operators.sessions import longest_streaks, sessionize
-from eventlog.operators.topk import top_k_per_group
+from eventlog.operators.topk import frequent_keys, top_k_per_group
 
 BASE = dt.datetime(2016, 3, 1, 22, 0)
 EVENTS = st.lists(st.tuples(st.integers(1, 3), st.integers(0, 8 * 60)), min_size=1, max_size=40)
@@ -88,3 +88,13 @@ def test_top_k_per_group_matches_sort(spark, rows, k):
         ranked = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))[:k]
         want += [(g, i + 1, r[1], r[2]) for i, r in enumerate(ranked)]
     assert got == sorted(want)
+
+
+def test_frequent_keys_rule_out_most_of_the_rest(spark):
+    rows = spark.range(200_000).select(F.when(F.col("id") % 100 < 3, F.col("id") % 100).otherwise(F.col("id")).alias("key"))
+    likely = frequent_keys(rows, "key", 3, buckets=4096)
+    best = likely.groupBy("key").count().orderBy(F.col("count").desc(), "key").limit(3).collect()
+    assert [tuple(r) for r in best] == [(0, 2000), (1, 2000), (2, 2000)]
+    assert likely.select("key").distinct().count() < 1000
+    few = rows.where("key < 5").distinct()
+    assert frequent_keys(few, "key", 30).count() == few.count()

@@ -28,6 +28,9 @@ CASES = [
     (R.new_branch_pushes_by_month, R.NEW_BRANCH_PUSHES_BY_MONTH_SQL, False),
     (R.repo_rename_report, R.REPO_RENAME_REPORT_SQL, False),
     (R.busiest_pusher_by_month, R.BUSIEST_PUSHER_BY_MONTH_SQL, False),
+    (R.repo_rename_timeline, R.REPO_RENAME_TIMELINE_SQL, False),
+    (R.actor_retention_by_cohort, R.ACTOR_RETENTION_BY_COHORT_SQL, False),
+    (R.frequent_before_hashes, W.TOP_BEFORE_HASHES_SQL, True),
     (R.dedupe_pushes, R.DEDUPE_PUSHES_SQL, False),
     (R.duplicate_push_report, R.DUPLICATE_PUSH_REPORT_SQL, False),
 ]

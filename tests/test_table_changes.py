@@ -10,10 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlog import tables
-from eventlog.plans import archive_jobs, layout_jobs, refresh_jobs
+from eventlog.operators.typing import TYPED_PUSH_COLUMNS
+from eventlog.plans import archive_jobs, layout_jobs, load_jobs, refresh_jobs
 from eventlog.session import work_path
 from eventlog.sinks import changes
 from eventlog.sinks.files import exists
+from eventlog.sources.flatcsv import select_files
 
 
 def contents(df):
@@ -110,3 +112,23 @@ def test_no_archives(spark):
     root = work_path(spark, "refresh-test")
     assert refresh_jobs.refresh_pushes(spark.createDataFrame([], "archive string, line string"), root) == 0
     assert refresh_jobs.refreshed_pushes(spark, root).isEmpty() and not exists(spark, f"{root}/archives")
+
+
+@pytest.mark.parametrize("path_filter", ["", "2015-0[3-4]"])
+def test_reloading_days(spark, tiny_dir, path_filter):
+    path = layout_jobs.monthly_table(spark, tiny_dir)
+    before, old = spark.read.parquet(path).collect(), stored_files(path)
+    lines = select_files(tables.csv_lines(spark, tiny_dir), path_filter, "pushevent").select("path", "line")
+    stray = lines.withColumn("path", F.regexp_replace("path", r"^\d{4}", "1999"))  # made-up files under a wrong day
+    typed = load_jobs.typed_push_lines(lines).where("reject_column IS NULL").collect()
+    good = [r for r in typed if str(r.created_at.date()) == r.path.split("/")[0]]
+    days = {r.created_at.date() for r in good}
+    row = lambda r: tuple(r[c] for c in TYPED_PUSH_COLUMNS)
+    want = sorted(map(repr, [row(r) for r in before if r.created_at.date() not in days] + [row(r) for r in good]))
+    for _ in range(2):
+        rejects = f"{work_path(spark, 'reload-test')}/rejects"
+        refresh_jobs.reload_days(spark, path, lines.unionByName(stray), rejects)
+        assert sorted(repr(row(r)) for r in spark.read.parquet(path).collect()) == want
+        assert spark.read.parquet(rejects).where("path LIKE '1999%' AND reject_column = 'created_at'").count() == len(typed)
+    kept, months = stored_files(path), {f"{d:%Y%m}" for d in days}
+    assert all(kept.get(f) == t for f, t in old.items() if os.path.dirname(f)[-6:] not in months)

@@ -43,10 +43,12 @@ def sampled_push_counts_by_month(
 ) -> DataFrame:
     """Monthly push counts estimated from a random sample of rows.
 
-    A hash of the row decides, so that a seed gives the same sample however
-    the files are split; equal rows are sampled together."""
+    A hash of the row's file and its place there decides, so that a seed gives
+    the same sample however the files are split, and copies of a row are kept
+    independently."""
     p = tables.pushes(spark, tables_dir)
-    s = p.where(F.pmod(F.xxhash64(F.lit(seed), *p.columns), F.lit(1 << 40)) < F.lit(int(fraction * (1 << 40))))
+    place = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    s = p.where(F.pmod(place, F.lit(1 << 40)) < F.lit(int(fraction * (1 << 40))))
     agg = s.groupBy(month_key(F.col("created_at")).alias("month")).agg(F.count(F.lit(1)).alias("sampled"))
     return agg.withColumn("estimate", (F.col("sampled") / F.lit(fraction)).cast("double"))
 

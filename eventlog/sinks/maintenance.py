@@ -13,7 +13,7 @@ import hashlib
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -75,8 +75,7 @@ def compact_months(
     return before.join(after, "month").select("month", "rows_before", "rows_after", "files_before", "files_after")
 
 
-def _as_text(col: str, dtype: str):
-    c = F.col(col)
+def _as_text(c: Column, dtype: str) -> Column:
     if dtype == "timestamp":
         return utc_iso_seconds(c)
     if dtype == "binary":
@@ -89,20 +88,21 @@ def column_statistics(df: DataFrame) -> DataFrame:
     min/max as text (timestamps as UTC ISO seconds, binary as lowercase hex;
     Spark orders binary by unsigned bytes and strings by code point).
 
-    Each column is counted by a scan of its own, which reads and shuffles no
-    other: distinct counts of all columns in one pass would copy every row
-    once per column."""
-    def one(name: str, dtype: str) -> DataFrame:
-        values = df.groupBy(F.col(name).alias("value")).agg(F.count(F.lit(1)).alias("n"))
-        value, none = F.col("value"), F.lit(0).cast("bigint")
-        return values.agg(
-            F.coalesce(F.sum("n"), none).alias("rows"),
-            F.coalesce(F.sum(F.when(value.isNull(), F.col("n"))), none).alias("nulls"),
-            F.count(value).alias("distinct_values"), F.min(value).alias("low"), F.max(value).alias("high"),
-        ).select(F.lit(name).alias("column_name"), "rows", "nulls", "distinct_values",
-                 _as_text("low", dtype).alias("min_value"), _as_text("high", dtype).alias("max_value"))
-
-    return reduce(DataFrame.unionByName, [one(name, dtype) for name, dtype in df.dtypes])
+    One scan gives everything but the distinct values.  Those of each column are
+    counted by a scan of its own, which reads and shuffles no other: counting
+    them in one pass would copy every row once per column."""
+    names = [f"`{name}`" for name, _ in df.dtypes]
+    seen = df.agg(F.count(F.lit(1)).alias("rows"), *[
+        F.struct(F.count(c).alias("present"), F.min(c).alias("low"), F.max(c).alias("high")).alias(f"c{i}") for i, c in enumerate(names)])
+    one = [F.struct(
+        F.lit(name).alias("column_name"), "rows", (F.col("rows") - F.col(f"c{i}.present")).alias("nulls"),
+        _as_text(F.col(f"c{i}.low"), dtype).alias("min_value"), _as_text(F.col(f"c{i}.high"), dtype).alias("max_value"),
+    ) for i, (name, dtype) in enumerate(df.dtypes)]
+    distinct = reduce(DataFrame.unionByName, [
+        df.select(F.col(c).alias("value")).distinct().agg(F.lit(name).alias("column_name"), F.count("value").alias("distinct_values"))
+        for c, (name, _) in zip(names, df.dtypes)])
+    return seen.select(F.inline(F.array(*one))).join(F.broadcast(distinct), "column_name").select(  # one row per column
+        "column_name", "rows", "nulls", "distinct_values", "min_value", "max_value")
 
 
 def analyze_table(spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None) -> str:

@@ -171,7 +171,11 @@ def test_each_suffix_loads_its_table(spark):
     huge[merged] = "9" * 15
     rows += [("d/d_pullrequestevent.csv.gz", ",".join(huge)), ("d/d_unknown.csv.gz", start)]
     lines = spark.createDataFrame(rows, "path string, line string")
-    got = {r[0]: tuple(r[1:]) for r in L.load_lines_by_suffix(spark, lines, work_path(spark, "test_suffix")).collect()}
+    root = work_path(spark, "test_suffix")
+    got = {r[0]: tuple(r[1:]) for r in L.load_lines_by_suffix(spark, lines, root).collect()}
+    for table in flatten.FLAT_TABLES:
+        rows = L.loaded_rows(spark, root, table)
+        assert rows.columns == [name for name, _ in flatten.table_columns(table)] and rows.count() == 1 and rows.first()["id"] is not None
     assert got == {t: (1, 1, 2 if t == flatten.PULL_REQUEST else 1) for t in flatten.FLAT_TABLES}
     watches = L.load_lines_by_suffix(spark, lines.where("path LIKE '%watch%'"), work_path(spark, "test_suffix"))
     assert [tuple(r) for r in watches.collect()] == [("watch", 1, 1, 1)]

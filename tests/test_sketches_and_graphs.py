@@ -10,6 +10,7 @@ from eventlog import tables
 from eventlog.functions.times import month_key
 from eventlog.operators.graph import connected_components, root_depths
 from eventlog.plans import graph_jobs, sketch_jobs
+from eventlog.session import work_path
 
 
 def test_distinct_estimates(spark, small_dir):
@@ -60,9 +61,15 @@ def test_sample_estimates_a_large_month(spark):
     spark.range(200_000).select("id", F.lit("2016-03-05").cast("timestamp").alias("created_at")).write.parquet(f"{root}/pushes.parquet")
     whole = sketch_jobs.sampled_push_counts_by_month(spark, root, 0.1, 7).collect()
     assert len(whole) == 1 and abs(whole[0].estimate - 200_000) < 4_000
-    one_file = work_path(spark, "test_sample")
-    spark.read.parquet(f"{root}/pushes.parquet").coalesce(1).write.parquet(f"{one_file}/pushes.parquet")
-    assert sketch_jobs.sampled_push_counts_by_month(spark, one_file, 0.1, 7).collect() == whole
+    # The files are cut into other tasks, as on a cluster with more cores.
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    tasks = spark.read.parquet(f"{root}/pushes.parquet").rdd.getNumPartitions()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        assert spark.read.parquet(f"{root}/pushes.parquet").rdd.getNumPartitions() > tasks
+        assert sketch_jobs.sampled_push_counts_by_month(spark, root, 0.1, 7).collect() == whole
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
 
 
 def test_membership_has_no_false_negatives(spark, small_dir):
@@ -137,3 +144,13 @@ def test_graphs_on_fork_events(spark, small_dir):
     assert got == _components(edges)
     got = {r.repo: (r.root, r.depth) for r in graph_jobs.fork_tree_depth(spark, small_dir).collect()}
     assert got == _depths(edges)
+
+
+def test_copies_of_a_row_are_sampled_independently(spark, small_dir):
+    folder = work_path(spark, "sample-test")
+    pushes = tables.pushes(spark, small_dir)
+    pushes.unionByName(pushes).write.parquet(f"{folder}/pushes.parquet")
+    counts = [[tuple(r) for r in sketch_jobs.sampled_push_counts_by_month(spark, folder, 0.3).orderBy("month").collect()] for _ in range(2)]
+    assert counts[0] == counts[1]
+    assert {n % 2 for _, n, _ in counts[0]} == {0, 1}
+    assert abs(sum(n for _, n, _ in counts[0]) / (2 * pushes.count()) - 0.3) < 0.03

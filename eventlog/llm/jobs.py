@@ -131,11 +131,10 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def order_for_training(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the token ids of all documents in training order and list the sequences read back."""
-    encoded, path = work_path(spark, "token-ids"), work_path(spark, "training-order")
+    path = work_path(spark, "training-order")
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    bpe.encode_texts(docs, _vocabulary()).select("doc_id", "ids").write.parquet(encoded)
     # The vocabulary has fewer than 65,535 ids, so two bytes hold each.
-    training_order.write_in_training_order(spark.read.parquet(encoded), path, width=2)
+    training_order.write_in_training_order(bpe.encode_texts(docs, _vocabulary()), path, width=2)
     ids = F.array_remove("tokens", training_order.END)
     return training_order.read_in_training_order(spark, path, width=2).select(
         "slot", "doc_id", F.size(ids).cast("bigint").alias("n_tokens"),

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlog.llm import hashing
+from eventlog.llm.columns import stored
 
 #: Not a token's id: it ends a text.  Stored with all bits set.
 END = -1
@@ -52,12 +53,23 @@ def permute(index: np.ndarray, n: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
+def _number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds the task's number and, for each text, how many sequences it wrote before."""
+    part, before = TaskContext.get().partitionId(), 0
+    for batch in batches:
+        counts = batch.column("ids").value_lengths().to_numpy().astype(np.int64) // LENGTH + 1
+        ends = before + np.cumsum(counts)
+        before = int(ends[-1]) if len(ends) else before
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns, pa.array(np.full(len(batch), part)), pa.array(ends - counts)], names=[*batch.schema.names, "part", "first"])
+
+
 def write_in_training_order(docs: DataFrame, path: str, key: int = 0, width: int = 4) -> int:
     """Write the token ids of ``docs`` to shards under ``path``; returns the number of sequences.
 
-    ``docs`` has ``doc_id`` and the integer array ``ids``, and must come
-    straight from a stored table: sequences are numbered by partition and row,
-    which then are the same in each pass and each retry.  Each text ends with
+    ``docs`` has ``doc_id`` and the integer array ``ids``.  It is stored once,
+    with the numbers of its sequences, so that later steps agree on them however
+    the cluster changes in between.  Each text ends with
     one :data:`END` token, which also fills its last sequence; null ``ids`` are
     an empty text.  A null ``doc_id`` is written as -1.  With a ``width`` of 2
     bytes a token, ids go up to 65,534; one that does not fit is an error.
@@ -65,14 +77,15 @@ def write_in_training_order(docs: DataFrame, path: str, key: int = 0, width: int
     limit = np.iinfo(STORED[width]).max + (width == 4)
     texts = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-1)).alias("doc_id"),
                         F.coalesce("ids", F.array().cast(docs.schema["ids"].dataType)).alias("ids"))
-    sequences = F.floor(F.size("ids") / LENGTH) + 1
-    counts = texts.groupBy(F.spark_partition_id().alias("partition")).agg(F.sum(sequences).alias("n")).collect()
-    first, total = {}, 0  # one number for each partition
+    texts = stored(texts.select("doc_id", F.col("ids").cast("array<int>")).mapInArrow(
+        _number, "doc_id bigint, ids array<int>, part bigint, first bigint"), "numbered-ids")
+    counts = texts.groupBy("part").agg(F.max(F.col("first") + F.floor(F.size("ids") / LENGTH) + 1).alias("n")).collect()
+    offset, total = np.zeros(max((r["part"] for r in counts), default=0) + 1, np.int64), 0  # one number for each task
     for row in sorted(counts):
-        first[row["partition"]], total = total, total + row["n"]
+        offset[row["part"]], total = total, total + row["n"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, pack = first.get(TaskContext.get().partitionId(), 0), zstandard.ZstdCompressor(level=1).compress
+        pack = zstandard.ZstdCompressor(level=1).compress
         for batch in batches:
             lists = batch.column("ids")
             tokens, bounds = lists.flatten().to_numpy(), lists.offsets.to_numpy().astype(np.int64)
@@ -83,8 +96,8 @@ def write_in_training_order(docs: DataFrame, path: str, key: int = 0, width: int
             text_of = np.repeat(np.arange(len(batch)), counts)
             nth = np.arange(len(text_of)) - np.repeat(np.cumsum(counts) - counts, counts)
             begins = bounds[text_of] + nth * LENGTH
-            slots = permute(number + np.arange(len(text_of)), total, key)
-            number += len(text_of)
+            number = offset[batch.column("part").to_numpy()] + batch.column("first").to_numpy()
+            slots = permute(number[text_of] + nth, total, key)
             doc_ids = batch.column("doc_id").to_numpy()[text_of]
             stops = np.minimum(begins + LENGTH, bounds[text_of + 1])
             raw = tokens.astype(STORED[width]).tobytes()
@@ -111,8 +124,10 @@ def write_in_training_order(docs: DataFrame, path: str, key: int = 0, width: int
 def read_in_training_order(spark: SparkSession, path: str, start: int = 0, width: int = 4) -> DataFrame:
     """Rows of ``slot``, ``doc_id`` and the integer array ``tokens`` from slot
     ``start`` on; ``width`` is the one they were written with."""
-    schema = "path string, modificationTime timestamp, length bigint, content binary, shard bigint"
-    shards = spark.read.schema(schema).format("binaryFile").option("pathGlobFilter", "*.txt").load(path).where(F.col("shard") >= start // SHARD)
+    shards = spark.read.format("binaryFile").option("pathGlobFilter", "*.txt").load(path)
+    if "shard" not in shards.columns:  # nothing was written
+        shards = shards.withColumn("shard", F.lit(0))
+    shards = shards.where(F.col("shard") >= start // SHARD)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

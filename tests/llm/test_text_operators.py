@@ -10,6 +10,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from eventlog.llm import (
     bpe, chat, decontamination, jobs, near_duplicates, quality_rules, repeated_passages, training_order, url_filters, warc,
@@ -200,3 +201,35 @@ def test_training_order(spark, docs):
         held = collections.Counter(tuple(t for t in r["tokens"] if t != training_order.END) for r in rows)
         assert held == collections.Counter(x for t in ids for x in cut(t))
         assert training_order.read_in_training_order(spark, path, start=total - 2, width=width).count() == 2
+
+
+def test_training_order_when_the_cluster_changes(spark, monkeypatch):
+    rows = spark.range(3000).select(F.col("id").alias("doc_id"), F.sequence(F.lit(0), F.col("id") % 2500).alias("ids"))
+    path = work_path(spark, "order-test")
+    rows.repartition(6).write.parquet(path)
+    table, got, store = spark.read.parquet(path), [], training_order.stored
+    setting = "spark.sql.files.maxPartitionBytes"
+    size = spark.conf.get(setting)
+
+    def then_change(df, job):
+        written = store(df, job)
+        spark.conf.set(setting, "20k")
+        return spark.read.schema(written.schema).parquet(*written.inputFiles())
+
+    try:
+        for step in (store, then_change):
+            monkeypatch.setattr(training_order, "stored", step)
+            out = work_path(spark, "order-test")
+            total = training_order.write_in_training_order(table, out)
+            spark.conf.set(setting, size)
+            got.append([(r["slot"], r["doc_id"]) for r in training_order.read_in_training_order(spark, out).orderBy("slot").collect()])
+            assert [slot for slot, _ in got[-1]] == list(range(total))
+    finally:
+        spark.conf.set(setting, size)
+    assert got[0] == got[1]
+
+
+def test_training_order_of_no_documents(spark):
+    out = work_path(spark, "order-test")
+    assert training_order.write_in_training_order(spark.createDataFrame([], "doc_id bigint, ids array<int>"), out) == 0
+    assert training_order.read_in_training_order(spark, out).count() == 0

@@ -160,29 +160,44 @@ def sketched_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 # kept; all but the last return them with the same columns.
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and all other columns in one, ``others``: an operator's
+    own columns can't clash with theirs."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", (F.struct(*others) if others else F.lit(0)).alias("others"))
+
+
+def _unpacked(packed: DataFrame, columns: list[str], changed: dict[str, Column] | None = None) -> DataFrame:
+    """The columns of the documents that were packed, in their order."""
+    whole = {"doc_id": F.col("doc_id"), "text": F.col("text")} | (changed or {})
+    return packed.select(*[whole.get(c, F.col(f"others.`{c}`")).alias(c) for c in columns])
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Without the documents that the quality network rejects."""
     network = _quality_network(docs, _table(spark, tables_dir, "labels"))
-    return quality_classifier.score_texts(docs, network).where(F.col("score") >= MIN_QUALITY).select(docs.columns)
+    return _unpacked(quality_classifier.score_texts(_packed(docs), network).where(F.col("score") >= MIN_QUALITY), docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    return near_duplicates.drop_near_duplicates(docs)
+    """One document of each group of copies and near copies: that with the smallest ``doc_id``."""
+    return _unpacked(near_duplicates.drop_near_duplicates(_packed(docs)), docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Without passages that earlier documents hold; documents left empty go."""
-    cut = repeated_passages.remove_repeated_passages(docs).where(
+    cut = repeated_passages.remove_repeated_passages(_packed(docs)).where(
         (F.size("removed") == 0) | F.col("text").rlike(r"[^ \t-\r]"))
+    changed = {}
     if "n_chars" in docs.columns:
-        n_chars = F.when(F.size("removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
-        cut = cut.withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType))
-    return cut.select(docs.columns)
+        n_chars = F.when(F.size("removed") > 0, F.length("text")).otherwise(F.col("others.n_chars"))
+        changed["n_chars"] = n_chars.cast(docs.schema["n_chars"].dataType)
+    return _unpacked(cut, docs.columns, changed)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Without the documents that hold a passage of a benchmark."""
-    return decontamination.drop_contaminated(docs, _table(spark, tables_dir, "benchmark"))
+    return _unpacked(decontamination.drop_contaminated(_packed(docs), _table(spark, tables_dir, "benchmark")), docs.columns)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -220,7 +220,7 @@ def sketch_duplicate_groups(docs: DataFrame, width: int = WIDTH, percent: int =
     common = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
     shared = stored(members.join(common, "bucket"), "sketch-buckets")
     compared = classes.join(shared.select("id").distinct(), "id").select(F.col("id").alias("doc_id"), "text_hash")
-    # What is compared grows with the documents: one plan for tables of any size.
+    # A small table could be broadcast here, but then a trial on one says nothing about a large one.
     texts = stored(texts.join(compared.hint("merge"), ["doc_id", "text_hash"]).select(F.col("doc_id").alias("id"), "text"), "sketch-texts")
 
     first = stored(links_to_first(shared, texts, width, percent), "sketch-links")

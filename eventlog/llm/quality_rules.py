@@ -17,8 +17,10 @@ from eventlog.session import work_path
 WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
-#: A host fails when its shrunk failure rate is above this.
+#: A host fails when its failure rate is surely above this, or above what the
+#: prior expects of a host by so many standard deviations.
 MAX_HOST_RATE = 0.5
+MAX_DEVIATIONS = 3
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -59,11 +61,14 @@ def text_counts(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def host_verdicts(failures: DataFrame) -> DataFrame:
-    """``(host, host_rate)`` from rows of ``host`` and ``base_failed``.
+    """``(host, host_rate, host_failed)`` from rows of ``host`` and ``base_failed``.
 
     The prior's mean and weight come from the mean and variance of the hosts'
     rates, weighted by their documents (method of moments), less the variance
     that chance alone gives; where nothing is left, all hosts share the mean.
+
+    A host's shrunk rate counts as surely above a limit when it is so by two
+    standard deviations of its own: one bad document condemns no host.
     """
     hosts = failures.where("host IS NOT NULL").groupBy("host").agg(
         F.count(F.lit(1)).alias("n"), F.count_if("base_failed").alias("failed"))
@@ -74,9 +79,13 @@ def host_verdicts(failures: DataFrame) -> DataFrame:
         F.col("squares") / F.col("all_n") - F.col("mean") ** 2
         - F.col("mean") * (1 - F.col("mean")) * F.col("hosts") / F.col("all_n"))).alias("variance"))
     weight = F.greatest(F.col("mean") * (1 - F.col("mean")) / F.col("variance") - 1, F.lit(0.0))
-    prior = spread.select(F.struct("mean", weight.alias("weight"))).scalar()
+    limit = F.least(F.lit(MAX_HOST_RATE), F.col("mean") + MAX_DEVIATIONS * F.sqrt("variance"))
+    prior = spread.select(F.struct("mean", weight.alias("weight"), limit.alias("limit"))).scalar()
     shrunk = (F.col("failed") + F.col("prior.mean") * F.col("prior.weight")) / (F.col("n") + F.col("prior.weight"))
-    return hosts.withColumn("prior", prior).select("host", shrunk.alias("host_rate"))
+    rate = F.col("host_rate")
+    doubt = F.sqrt(rate * (1 - rate) / (F.col("n") + F.col("prior.weight") + 1))
+    return hosts.withColumn("prior", prior).withColumn("host_rate", shrunk).select(
+        "host", "host_rate", (rate - 2 * doubt > F.col("prior.limit")).alias("host_failed"))
 
 
 def apply_quality_rules(docs: DataFrame, host: str = "source", text: str = "text") -> DataFrame:
@@ -94,5 +103,5 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", text: str = "text
     counts.withColumn("base_failed", (n < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * n)).write.parquet(path)
     judged = docs.sparkSession.read.parquet(path)
     judged = judged.join(host_verdicts(judged), "host", "left")
-    kept = ~F.col("base_failed") & (F.coalesce("host_rate", F.lit(0.0)) <= MAX_HOST_RATE)
+    kept = ~F.col("base_failed") & ~F.coalesce("host_failed", F.lit(False))
     return judged.select("doc_id", *COUNTS, "base_failed", kept.alias("kept"), "host_rate")

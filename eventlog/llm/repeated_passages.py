@@ -1,12 +1,13 @@
-"""Substring de-duplication: exact runs of bytes that an earlier document holds too.
-
-A passage is repeated if each of its windows of :data:`MIN_BYTES` bytes stands
-as a whole in one earlier document.  Comparing every window of every text would
-be too much, so a rolling hash of the text first picks anchors, at least one in
-each window and the same ones wherever the window stands.  Where all documents
-with an anchor agree on the text around it, that text is known to be shared;
-only where they differ are the single windows compared.  Upper and lower case
-of A-Z count as equal.
+"""Substring de-duplication by content-defined chunks.
+
+A rolling gear hash cuts each text into chunks of variable length where the hash
+is the lowest around, so an insertion moves no cut but those beside it and a
+passage has the same chunks wherever it stands.  The digests of the chunks tell
+which earlier document holds a part of a text.  What stands around the shared
+chunks there is then compared with the text, window by window of
+:data:`MIN_BYTES` bytes: a passage goes to where the two documents really
+differ, and text pieced together from several documents stays.  Upper and lower
+case of A-Z count as equal.
 """
 
 from __future__ import annotations
@@ -24,10 +25,14 @@ from eventlog.llm import hashing
 
 #: Shared passages of fewer bytes stay, about fifteen words.
 MIN_BYTES = 90
-#: An anchor is a run of so many bytes; its last ``ROLLED`` decide whether it is picked.
-ANCHOR, ROLLED = 45, 16
-#: A window holds so many runs of ``ANCHOR`` bytes.
-RUNS = MIN_BYTES - ANCHOR + 1
+#: So many bytes decide a hash, and it cuts if none of so many beside it is lower:
+#: chunks have over ``BESIDE`` bytes, about twice as many on average.
+ROLLED, BESIDE = 16, 20
+#: Text without cuts, such as one word over and over, is cut after so many bytes.
+MAX_CHUNK = 256
+#: Bytes of the earlier document compared before and after the start of a shared
+#: chunk.  A passage rarely goes further without another chunk.
+BEFORE, AFTER = 192, 256
 
 _GEAR = (hashing.BYTE_VALUE >> np.uint64(40)).astype(np.uint16)
 _GEAR[65:91] = _GEAR[97:123]
@@ -36,92 +41,61 @@ _LETTER = rb"(?:[0-9A-Za-z]|[\xc2-\xdf][\x80-\xbf])"
 _LETTERS, _LAST_LETTERS = re.compile(_LETTER + rb"+"), re.compile(_LETTER + rb"+\Z")
 
 
-def _extreme(values: np.ndarray, pick: np.ufunc) -> np.ndarray:
-    """``pick`` (minimum or maximum) over each :data:`RUNS` neighbouring values."""
+def _lowest(values: np.ndarray, count: int) -> np.ndarray:
+    """The minimum of each ``count`` neighbouring values."""
     width = 1
-    while width < RUNS:
-        step = min(width, RUNS - width)
-        values = pick(values[:-step], values[step:])
+    while width < count:
+        step = min(width, count - width)
+        values = np.minimum(values[:-step], values[step:])
         width += step
     return values
 
 
-def find_anchors(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The start of every anchor of a batch of texts and the text it is in.
+def cut_chunks(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the chunks of a batch of texts.
 
-    A run is an anchor if its hash is the lowest of any :data:`RUNS` neighbours.
+    Only bytes of the text itself decide a cut, so equal texts have equal chunks.
     """
-    n = len(data)
-    if n < MIN_BYTES:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    gear, rolled = _GEAR[data], np.zeros(n, np.uint16)
-    for k in range(ROLLED):
-        rolled[k:] += gear[: n - k] << np.uint16(k)
-    rolled = rolled[ANCHOR - 1 :]
-    beside = np.zeros(RUNS - 1, np.uint16)
-    lowest = _extreme(np.concatenate([beside, _extreme(rolled, np.minimum), beside]), np.maximum)
-    starts = np.flatnonzero(rolled == lowest)
-    text_of = np.searchsorted(bounds, starts, side="right") - 1
-    inside = starts + ANCHOR <= bounds[text_of + 1]
-    return starts[inside], text_of[inside]
-
-
-def _around(starts: np.ndarray, text_of: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The range of all windows with each anchor, as far as the text goes."""
-    return np.maximum(starts - RUNS + 1, bounds[text_of]), np.minimum(starts + MIN_BYTES, bounds[text_of + 1])
-
-
-def _covered(starts: np.ndarray, ends: np.ndarray, n: int) -> np.ndarray:
-    """Which of ``n`` positions are in any of the ranges."""
-    change = np.bincount(starts, minlength=n + 1) - np.bincount(ends, minlength=n + 1)
-    return np.cumsum(change)[:n] > 0
-
-
-def _listed(hashes: np.ndarray, text_of: np.ndarray, lists: pa.Array) -> np.ndarray:
-    """Whether each hash is in the list of its text."""
-    of = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())
-    salted = lambda h, t: h ^ hashing.mix(t.astype(np.uint64) + np.uint64(1))
-    return np.isin(salted(hashes, text_of), salted(lists.flatten().to_numpy().view(np.uint64), of))
-
-
-def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    n, cuts = len(data), np.empty(0, np.int64)
+    if n > 2 * BESIDE:
+        gear, rolled = _GEAR[data], np.zeros(n, np.uint16)
+        for k in range(ROLLED):
+            rolled[k:] += gear[: n - k] << np.uint16(k)
+        around = _lowest(rolled, BESIDE)
+        middle = rolled[BESIDE : n - BESIDE]
+        cuts = np.flatnonzero((middle < around[: len(middle)]) & (middle <= around[BESIDE + 1 :])) + BESIDE + 1
+        text_of = np.searchsorted(bounds, cuts - 1, side="right") - 1
+        cuts = cuts[(cuts - bounds[text_of] >= ROLLED + BESIDE) & (bounds[text_of + 1] - cuts >= BESIDE)]
+    edges = np.unique(np.concatenate([bounds, cuts]))
+    pieces = -(-np.diff(edges) // MAX_CHUNK)
+    nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    starts = np.repeat(edges[:-1], pieces) + nth * MAX_CHUNK
+    return starts, np.append(starts[1:], edges[-1:])[: len(starts)]
+
+
+def _chunk_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each distinct chunk of a text with its first place there.  Texts too short
+    for a passage have none."""
     for batch in batches:
         for part in hashing.slices(batch, "text"):
             data, bounds = hashing.text_buffer(part.column("text"))
-            starts, text_of = find_anchors(data, bounds)
-            if not len(starts):
-                continue
-            digests = hashing.range_hashes(data, starts, starts + ANCHOR)
-            around = hashing.range_hashes(data, *_around(starts, text_of, bounds))
-            _, new = np.unique(hashing.mix(hashing.mix(digests + text_of.astype(np.uint64)) + around), return_index=True)
+            starts, ends = cut_chunks(data, bounds)
+            text_of = np.searchsorted(bounds, starts, side="right") - 1
+            digests = hashing.range_hashes(data, starts, ends)
+            _, new = np.unique(hashing.mix(digests + text_of.astype(np.uint64)), return_index=True)
             new.sort()  # rows of one document side by side compress better
+            new = new[np.diff(bounds)[text_of[new]] >= MIN_BYTES]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(digests[new].view(np.int64)), pa.array(around[new].view(np.int64)),
-                 part.column("key").take(pa.array(text_of[new]))], ["digest", "around", "key"])
+                [pa.array(digests[new].view(np.int64)), part.column("key").take(pa.array(text_of[new])),
+                 pa.array((starts - bounds[text_of])[new].astype(np.int32))], ["digest", "key", "start"])
 
 
-def _open_windows(part: pa.RecordBatch, data: np.ndarray, bounds: np.ndarray, starts: np.ndarray, text_of: np.ndarray,
-                  digests: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, text and hash of the windows with an anchor whose surroundings differ."""
-    differ = _listed(digests, text_of, part.column("differ"))
-    low, high = _around(starts[differ], text_of[differ], bounds)
-    whole = high - low >= MIN_BYTES
-    at = np.flatnonzero(_covered(low[whole], high[whole] - MIN_BYTES + 1, len(data)))
-    return at, np.searchsorted(bounds, at, side="right") - 1, hashing.range_hashes(data, at, at + MIN_BYTES)
-
-
-def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in hashing.slices(batch, "text"):
-            data, bounds = hashing.text_buffer(part.column("text"))
-            starts, text_of = find_anchors(data, bounds)
-            if not len(starts) or part.column("differ").null_count == len(part):
-                continue
-            digests = hashing.range_hashes(data, starts, starts + ANCHOR)
-            _, text_of, windows = _open_windows(part, data, bounds, starts, text_of, digests)
-            windows, text_of = hashing.distinct_sorted(windows, text_of)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(windows.view(np.int64)), part.column("key").take(pa.array(text_of))], ["digest", "key"])
+def _windows(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, text and hash of all windows of :data:`MIN_BYTES` bytes."""
+    counts = np.maximum(np.diff(bounds) - MIN_BYTES + 1, 0)
+    text_of = np.repeat(np.arange(len(counts)), counts)
+    at = np.arange(len(text_of)) + (bounds[:-1] - np.cumsum(counts) + counts)[text_of]
+    return at, text_of, hashing.range_hashes(data, at, at + MIN_BYTES)
 
 
 def _whole_words(text: bytes, start: int, stop: int) -> tuple[int, int]:
@@ -137,26 +111,17 @@ def _whole_words(text: bytes, start: int, stop: int) -> tuple[int, int]:
     return start, stop
 
 
-def _repeated_spans(part: pa.RecordBatch) -> dict[int, list[tuple[int, int]]]:
-    """By row, the byte ranges of its text that earlier documents hold."""
-    data, bounds = hashing.text_buffer(part.column("text"))
-    starts, text_of = find_anchors(data, bounds)
-    if not len(starts):
-        return {}
-    digests = hashing.range_hashes(data, starts, starts + ANCHOR)
-    agreed = _listed(digests, text_of, part.column("agreed"))
-    low, high = _around(starts[agreed], text_of[agreed], bounds)
-    whole = high - low >= MIN_BYTES
-    at, owner, windows = _open_windows(part, data, bounds, starts, text_of, digests)
-    at = at[_listed(windows, owner, part.column("windows"))]
-    held = _covered(np.concatenate([low[whole], at]), np.concatenate([high[whole], at + MIN_BYTES]), len(data))
-    found = {}
-    for row in np.flatnonzero(np.add.reduceat(np.append(held, False), bounds[:-1]) * (np.diff(bounds) > 0)).tolist():
-        a, b = bounds[row], bounds[row + 1]
-        text, edges = data[a:b].tobytes(), np.flatnonzero(np.diff(np.concatenate([[0], held[a:b], [0]]))).tolist()
-        spans = [_whole_words(text, *span) for span in zip(edges[::2], edges[1::2])]
-        found[row] = [(x, y) for x, y in spans if y - x >= MIN_BYTES]
-    return found
+def _repeated_spans(text: bytes, held: pa.Array) -> list[tuple[int, int]]:
+    """The byte ranges of ``text`` that stand in one of the pieces ``held``."""
+    held = held.cast(pa.large_binary())
+    bounds = np.concatenate([[0], np.cumsum([len(x) for x in held.to_pylist()])]).astype(np.int64)
+    at, _, mine = _windows(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+    theirs = _windows(np.frombuffer(b"".join(held.to_pylist()), np.uint8), bounds)[2]
+    at = at[np.isin(mine, theirs)]
+    change = np.bincount(at, minlength=len(text) + 1) - np.bincount(at + MIN_BYTES, minlength=len(text) + 1)
+    edges = np.flatnonzero(np.diff(np.concatenate([[0], np.cumsum(change) > 0]))).tolist()
+    spans = [_whole_words(text, *span) for span in zip(edges[::2], edges[1::2])]
+    return [(a, b) for a, b in spans if b - a >= MIN_BYTES]
 
 
 def _document_key(docs: DataFrame) -> Column:
@@ -164,44 +129,55 @@ def _document_key(docs: DataFrame) -> Column:
     return F.coalesce(docs["doc_id"].cast("bigint"), F.shiftrightunsigned(F.xxhash64(docs["text"]), 1))
 
 
+def shared_pieces(keyed: DataFrame) -> DataFrame:
+    """Per ``later`` document the pieces of earlier ones, ``held``, that its
+    shared chunks point to.
+
+    A chunk points to the first document that holds it.  Pieces near each other
+    are one, so their size follows that of the shared text.
+    """
+    chunks = keyed.select("key", "text").mapInArrow(_chunk_rows, "digest bigint, key bigint, start int")
+    firsts = chunks.groupBy("digest").agg(F.min("key").alias("first"), F.min_by("start", "key").alias("start"))
+    shared = chunks.select("digest", F.col("key").alias("later")).join(firsts.hint("merge"), "digest").where("later > first")
+    inside = Window.partitionBy("later", "first").orderBy("start")
+    apart = F.coalesce(F.col("start") - F.lag("start").over(inside) > BEFORE + AFTER, F.lit(True))
+    pieces = shared.select("later", "first", "start", apart.cast("int").alias("apart")).withColumn(
+        "piece", F.sum("apart").over(inside)).groupBy("later", "first", "piece").agg(
+        F.greatest(F.min("start") - BEFORE, F.lit(0)).alias("low"), (F.max("start") + AFTER).alias("high"))
+    text = F.substring(F.col("text").cast("binary"), F.col("low") + 1, F.col("high") - F.col("low"))
+    found = pieces.hint("merge").join(keyed, F.col("first") == F.col("key")).select("later", text.alias("piece"))
+    return found.groupBy("later").agg(F.collect_list("piece").alias("held"))
+
+
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """``docs`` without passages that an earlier document holds too, and with
     ``removed``: the byte ranges ``start`` to ``stop`` taken out of the text.
 
     Every row stays, with an empty text if all of it was repeated; null stays
     null.  Rows of one ``doc_id`` are one document, whose own repetitions
-    stay.  Passages lose no part of a word.  The columns ``key``, ``agreed``,
-    ``differ``, ``windows`` and ``removed`` are replaced.
+    stay.  Passages lose no part of a word.  The columns ``key``, ``later``,
+    ``held`` and ``removed`` are replaced.
     """
-    docs = docs.drop("key", "agreed", "differ", "windows", "removed")
+    docs = docs.drop("key", "later", "held", "removed")
     keyed = docs.withColumn("key", _document_key(docs))
-    same = Window.partitionBy("digest")
-    first, last = F.min("key").over(same), F.max("key").over(same)
-    anchors = keyed.select("key", "text").mapInArrow(_anchor_rows, "digest bigint, around bigint, key bigint").select(
-        "digest", "key", first.alias("first"), last.alias("last"),
-        (F.min("around").over(same) < F.max("around").over(same)).alias("differs")).where("first < last")
-    marked = keyed.join(anchors.groupBy("key").agg(
-        F.collect_list(F.when(~F.col("differs") & (F.col("key") > F.col("first")), F.col("digest"))).alias("agreed"),
-        F.collect_list(F.when(F.col("differs"), F.col("digest"))).alias("differ")), "key", "left")
-    windows = marked.mapInArrow(_window_rows, "digest bigint, key bigint").select(
-        "digest", "key", first.alias("first")).where("key > first")
-    repeated = windows.groupBy("key").agg(F.collect_list("digest").alias("windows"))
-
     span = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
     names = docs.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in hashing.slices(batch, "text"):
-                texts, removed = part.column("text").to_pylist(), [[] for _ in range(len(part))]
-                for row, spans in _repeated_spans(part).items():
-                    data = texts[row].encode()
+            texts, removed = batch.column("text").to_pylist(), [[] for _ in range(len(batch))]
+            held = batch.column("held")
+            for row in np.flatnonzero(held.is_valid().to_numpy(zero_copy_only=False)).tolist():
+                data = texts[row].encode()
+                spans = _repeated_spans(data, held[row].values)
+                if spans:
                     edges = [0, *[x for s in spans for x in s], len(data)]
                     texts[row] = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])).decode()
                     removed[row] = [{"start": a, "stop": b} for a, b in spans]
-                columns = [pa.array(texts, pa.string()) if n == "text" else part.column(n) for n in names]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(removed, span)], [*names, "removed"])
+            columns = [pa.array(texts, pa.string()) if n == "text" else batch.column(n) for n in names]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(removed, span)], [*names, "removed"])
 
     added = StructType.fromDDL("removed array<struct<start:bigint,stop:bigint>>")
     schema = StructType([*docs.schema.fields, *added.fields])
-    return marked.join(repeated, "key", "left").mapInArrow(cut, schema)
+    held = shared_pieces(keyed)
+    return keyed.join(held.hint("merge"), keyed["key"] == held["later"], "left").mapInArrow(cut, schema)

@@ -44,6 +44,17 @@ def test_quality_rules(spark, docs):
     assert quality_rules.apply_quality_rules(docs.limit(0)).count() == 0
 
 
+def test_hosts_with_many_failures_lose_their_good_documents(spark):
+    good = lambda k: " ".join(f"w{k}x{i}" for i in range(20))
+    rows = [(f"fair{h}", good(i) if i % 20 else "short") for h in range(15) for i in range(40)]
+    rows += [("bad", good(i) if i % 3 == 0 else "short") for i in range(60)] + [("tiny", "short"), ("tiny", good(1)), (None, good(2))]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id int, source string, text string")
+    got = {r["doc_id"]: r for r in quality_rules.apply_quality_rules(docs).collect()}
+    for i, (host, text) in enumerate(rows):
+        assert got[i]["base_failed"] == (text == "short")
+        assert got[i]["kept"] == (text != "short" and host != "bad")
+
+
 def test_decontamination(spark, docs):
     items = [(1, "quick brown fox jumps over the lazy dog AND runs far"), (2, "One, two!"), (3, None), (4, "..."), (5, "é X É")]
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
@@ -146,6 +157,30 @@ def test_passages_go_to_their_ends(spark):
     assert _without_repeats(spark, first + later) == first + [f"{own[200 + 2 * i]}[]{own[201 + 2 * i]}" for i in range(100)]
 
 
+def test_removed_passages_equal_those_of_plain_search(spark):
+    rng = np.random.default_rng(8)
+    vocabulary = ["".join(map(chr, rng.integers(97, 123, size=k))) for k in rng.integers(2, 9, size=3000)]
+    words = lambda n: [vocabulary[i] for i in np.minimum(rng.zipf(1.3, size=n), 3000) - 1]
+    texts = [words(n) for n in rng.integers(1, 200, size=150)]
+    for _ in range(150):  # copies with changed words, and passages of two documents side by side
+        a, b = (texts[i] for i in rng.integers(len(texts), size=2))
+        copy = [w if rng.random() > 0.01 else "changed" for w in a]
+        texts.append([*words(5), *copy, *words(5), *b[: rng.integers(len(b) + 1)]])
+    texts = [" ".join(t) for t in texts] + ["from " * 100, "from " * 100]
+
+    size, seen, right, found = repeated_passages.MIN_BYTES, set(), 0, 0
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    for row in repeated_passages.remove_repeated_passages(rows).orderBy("doc_id").collect():
+        text = texts[row["doc_id"]]
+        windows = [text[i : i + size] for i in range(len(text) - size + 1)]
+        held = {i + k for i, w in enumerate(windows) if w in seen for k in range(size)}
+        gone = {i for start, stop in row["removed"] for i in range(start, stop)}
+        assert gone <= held
+        right, found = right + len(held), found + len(gone)
+        seen.update(windows)
+    assert right > 50_000 and found > 0.98 * right  # parts of words stay
+
+
 def test_url_filters(spark):
     urls = [f"http://a{i}.good.org/fr/{i}" for i in range(40)] + [f"http://b{i}.bad.net/x/{i}" for i in range(40)]
     odd = [None, "", "no scheme", "HTTP://EXAMPLE.NET/en/a?b", "http://good.org?x", "http://new.good.org/fq/1", "http://new.bad.nets/x/1"]

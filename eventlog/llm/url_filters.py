@@ -5,9 +5,8 @@ verdict is known, one over the accepted and one over the rejected.  A URL
 scores the difference of its log-likelihoods divided by its length, and is
 allowed at or above the threshold that best tells known URLs apart.
 
-Characters fold into 32 symbols, so a model is a table of fixed size however
-many URLs there are; it reaches each task as one constant array and scoring
-needs no shuffle.
+The models are a table with a row for each run of characters that occurs, so
+they grow with the URLs; each URL's runs are joined with it.
 """
 
 from __future__ import annotations
@@ -17,18 +16,20 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlog.llm.columns import ascii_lower, bind
+from eventlog.llm.columns import ascii_lower, bind, stored
 
-#: Symbol 0 stands before the first character, 31 for all other characters.
-SYMBOLS = "abcdefghijklmnopqrstuvwxyz0/.-"
-N_SYMBOLS = 32
 #: A character is predicted from up to this many before it.
-ORDER = 2
+ORDER = 5
 #: Weight, in observations, of the next shorter context's prediction.
 BACKOFF = 4.0
+#: Without any context each character is taken for one of so many.
+ALPHABET = 256
 #: One known URL of this many chooses the threshold; the rest train the models.
 CALIBRATION = 5
 BIN = 0.01
+#: Log-likelihoods are summed as whole numbers of this size, so that their order
+#: doesn't change a score.
+UNIT = 1e-6
 
 
 @dataclass(frozen=True)
@@ -53,42 +54,62 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return ascii_lower(F.regexp_extract(url, parts, 1)), F.regexp_extract(url, parts, 2)
 
 
-def grams(text: Column, order: int = ORDER) -> Column:
-    """For each character the number of the symbol run that ends with it."""
-    plain = F.regexp_replace(ascii_lower(text), "[0-9]", "0")
-    codes = F.transform(F.array_remove(F.split(plain, ""), ""), lambda c: F.when(
-        F.instr(F.lit(SYMBOLS), c) > 0, F.instr(F.lit(SYMBOLS), c)).otherwise(N_SYMBOLS - 1))
+def address(url: Column) -> Column:
+    """All that follows ``://`` (null without it)."""
+    return F.regexp_extract(F.when(url.contains("://"), url), r"(?s)^.*?://(.*)$", 1)
 
-    def runs(codes: Column) -> Column:
-        return F.transform(codes, lambda _, i: sum(
-            F.coalesce(F.get(codes, i - k), F.lit(0)) * N_SYMBOLS**k for k in range(order + 1)))
 
-    return bind(codes, runs)
+def runs(text: Column) -> Column:
+    """Each character of ``text`` with the :data:`ORDER` before it, which are line
+    feeds before the first.  Case doesn't count, and all digits are one."""
+    plain = F.concat(F.lit("\n" * ORDER), F.regexp_replace(ascii_lower(text), "[0-9]", "0"))
+    return bind(plain, lambda t: F.transform(
+        F.slice(F.sequence(F.lit(1), F.length(t)), 1, F.length(t) - ORDER), lambda i: F.substring(t, i, ORDER + 1)))
 
 
-def _log_likelihoods(counts: Column, gram: Column, order: int) -> Column:
-    """Log-probability of each run's last symbol after the others, each
-    context length smoothed towards the next shorter one."""
-    p = F.lit(1.0 / N_SYMBOLS)
-    for k in range(order + 1):
-        context = F.floor(gram / N_SYMBOLS) % N_SYMBOLS**k
-        seen = F.sum(counts).over(Window.partitionBy(gram % N_SYMBOLS ** (k + 1)))
-        total = F.sum(counts).over(Window.partitionBy(context))
-        p = (seen + BACKOFF * p) / (total + BACKOFF)
-    return F.log(p)
+def language_models(counts: DataFrame) -> DataFrame:
+    """``(run, ratio)``: how much likelier, as a log in :data:`UNIT`, the last
+    character of each run is after the others in accepted than in rejected URLs.
 
-
-def language_model(known: DataFrame, order: int = ORDER) -> DataFrame:
-    """One row with array ``ratio``: for each symbol run how much likelier
-    (as a log) it is in accepted than in rejected URLs.  ``known`` has ``grams``
-    and the boolean ``accepted``."""
-    counts = known.select("accepted", F.explode("grams").alias("gram")).groupBy("gram").agg(
-        F.count_if("accepted").alias("yes"), F.count_if(~F.col("accepted")).alias("no"))
-    every = known.sparkSession.range(N_SYMBOLS ** (order + 1)).select(F.col("id").alias("gram"))
-    full = every.join(counts, "gram", "left").fillna(0)
-    ratio = _log_likelihoods(F.col("yes"), F.col("gram"), order) - _log_likelihoods(F.col("no"), F.col("gram"), order)
-    rows = F.sort_array(F.collect_list(F.struct("gram", "ratio")))
-    return full.select("gram", ratio.alias("ratio")).agg(rows.alias("rows")).select(F.col("rows.ratio").alias("ratio"))
+    ``counts`` has all runs to be rated and how often accepted (``yes``) and
+    rejected (``no``) URLs hold each.  From no context to the longest, each
+    prediction is smoothed towards that of the next shorter context.
+    """
+    shorter = None
+    for k in range(ORDER + 1):
+        seen = counts.groupBy(F.substring("run", ORDER + 1 - k, k + 1).alias("run")).agg(
+            F.sum("yes").alias("yes"), F.sum("no").alias("no"))
+        totals = seen.groupBy(F.substring("run", 1, k).alias("context")).agg(
+            F.sum("yes").alias("all_yes"), F.sum("no").alias("all_no"))
+        level = seen.withColumn("context", F.substring("run", 1, k)).join(totals, "context")
+        if shorter is None:
+            level = level.withColumns({"p_yes": F.lit(1 / ALPHABET), "p_no": F.lit(1 / ALPHABET)})
+        else:
+            level = level.withColumn("end", F.substring("run", 2, k)).join(shorter.withColumnRenamed("run", "end"), "end")
+        shorter = level.select("run", *[
+            ((F.col(kind) + BACKOFF * F.col(f"p_{kind}")) / (F.col(f"all_{kind}") + BACKOFF)).alias(f"p_{kind}")
+            for kind in ("yes", "no")])
+    return shorter.select("run", F.round((F.log("p_yes") - F.log("p_no")) / UNIT).cast("bigint").alias("ratio"))
+
+
+def score_addresses(known: DataFrame) -> DataFrame:
+    """``known`` with the ``score`` of each ``address`` by language models of those
+    with a verdict (``accepted`` is not null), and with ``calibrates``, true for
+    those among them that were kept out of the models.
+
+    Addresses must be distinct and not empty.
+    """
+    calibrates = F.col("accepted").isNotNull() & (F.pmod(F.xxhash64("address"), F.lit(CALIBRATION)) == 0)
+    urls = stored(known.select("address", "accepted", calibrates.alias("calibrates"),
+                               F.monotonically_increasing_id().alias("url")), "url-addresses")
+    places = urls.select("url", "accepted", "calibrates", F.explode(runs(F.col("address"))).alias("run"))
+    counts = stored(places.groupBy("run").agg(
+        F.count_if(F.col("accepted") & ~F.col("calibrates")).alias("yes"),
+        F.count_if(~F.col("accepted") & ~F.col("calibrates")).alias("no")), "url-runs")
+    models = stored(language_models(counts), "url-models")
+    scores = places.select("url", "run").join(models, "run").groupBy("url").agg(
+        (F.sum("ratio") * UNIT / F.count(F.lit(1))).alias("score"))
+    return urls.join(scores, "url").select("address", "accepted", "calibrates", "score")
 
 
 def best_threshold(scored: DataFrame) -> DataFrame:
@@ -107,32 +128,27 @@ def best_threshold(scored: DataFrame) -> DataFrame:
     return gains.agg(F.coalesce(best, F.lit(0.0)).alias("threshold"))
 
 
-def judge_urls(pages: DataFrame, rules: list[Rule], url: str = "url", order: int = ORDER) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: list[Rule], url: str = "url") -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule``, ``verdict`` and ``score``.
 
     The longest fitting rule decides.  All URLs with a rule are the known
-    examples of the two language models, which decide the rest.  Columns of
-    these names are replaced, and ``grams`` and ``ratio`` are dropped.  A URL that is null or has no ``://`` has an
-    empty host and path, scores null and is blocked unless a rule allows it.
-    Without known URLs every score is 0 and everything else is allowed.
+    examples of the two language models, which decide the rest by the whole
+    address, its query string included; repeated URLs count once there.  Columns
+    of these names are replaced.  A URL that is null, has no ``://`` or nothing
+    after it has an empty host and path, scores null and is blocked unless a rule
+    allows it.  Without known URLs every score is 0 and everything else is allowed.
     """
     host, path = host_and_path(F.col(url))
     ordered = sorted(rules, key=lambda r: len(r.text), reverse=True)
     first = lambda value: F.coalesce(F.lit(None).cast("string"), *[
         F.when(r.fits(F.col("host"), F.col("path")), F.lit(value(r))) for r in ordered])
-    split = pages.withColumns({"host": host, "path": path})
+    split = pages.drop("score").withColumns({"host": host, "path": path})
     judged = split.withColumns({"rule": first(lambda r: r.text), "verdict": first(lambda r: r.verdict)})
 
-    text = F.concat("host", "path")
-    known = judged.where("verdict IS NOT NULL").select(
-        (F.col("verdict") == "allow").alias("accepted"), grams(text, order).alias("grams"),
-        (F.pmod(F.xxhash64(text), F.lit(CALIBRATION)) == 0).alias("calibrates"))
-    model = language_model(known.where("NOT calibrates"), order).scalar()
-
-    def scored(df: DataFrame) -> DataFrame:
-        total = F.aggregate("grams", F.lit(0.0), lambda total, gram: total + F.get("ratio", gram.cast("int")))
-        return df.withColumn("ratio", model).withColumn("score", total / F.nullif(F.size("grams"), F.lit(0)))
-
-    threshold = best_threshold(scored(known.where("calibrates")).where("score IS NOT NULL")).scalar()
-    return scored(judged.withColumn("grams", grams(text, order))).drop("grams", "ratio").withColumn(
+    known = judged.select(address(F.col(url)).alias("address"), (F.col("verdict") == "allow").alias("accepted"))
+    scores = stored(score_addresses(known.where("address != ''").distinct()), "url-scores")
+    threshold = best_threshold(scores.where("calibrates")).scalar()
+    scores = scores.select(F.col("address").alias("scored_address"), "score")
+    scored = judged.join(scores, address(judged[url]) == scores["scored_address"], "left").drop(scores["scored_address"])
+    return scored.withColumn(
         "verdict", F.coalesce("verdict", F.when(F.col("score") >= threshold, "allow").otherwise("block")))

@@ -190,6 +190,50 @@ def test_url_filters(spark):
     assert [row(i) for i in range(4)] == [("", "", None, "block")] * 3 + [("example.net", "/en/a", "example.net/en/", "allow")]
     assert row(4)[:3] == ("good.org", "", None)
     assert (row(5)[3], row(6)[3]) == ("allow", "block")
+    assert url_filters.judge_urls(pages.limit(0), jobs.URL_RULES).count() == 0
+    assert {r["verdict"] for r in url_filters.judge_urls(pages.where("page_id < 80"), []).collect()} == {"allow"}
+
+
+def test_url_scores_equal_those_of_plain_models(spark):
+    rng = np.random.default_rng(9)
+    names = ["garden", "casino", "news", "Ünï", "a1b22", "verylongname"]
+    urls = sorted({f"{names[a]}.{names[b]}.org/{names[c]}?q={d}" for a, b, c, d in rng.integers(6, size=(120, 4))})
+    rows = [(u, [True, False, None][i % 3]) for i, u in enumerate(urls)]
+    order, weight = url_filters.ORDER, url_filters.BACKOFF
+
+    def places(url):
+        text = "\n" * order + re.sub("[0-9]", "0", re.sub("[A-Z]", lambda m: m[0].lower(), url))
+        return [text[i : i + order + 1] for i in range(len(text) - order)]
+
+    def scores(rows):
+        got = url_filters.score_addresses(spark.createDataFrame(rows, "address string, accepted boolean")).collect()
+        return {r["address"]: r for r in got}
+
+    got = scores(rows)
+    seen = {True: collections.Counter(), False: collections.Counter()}
+    for url, accepted in rows:
+        if accepted is not None and not got[url]["calibrates"]:
+            for run in places(url):
+                seen[accepted].update((run[order - k : order], run[order]) for k in range(order + 1))
+                seen[accepted].update(run[order - k : order] for k in range(order + 1))
+
+    def log_likelihood(url, counts):
+        total = 0
+        for run in places(url):
+            p = 1 / url_filters.ALPHABET
+            for k in range(order + 1):
+                context = run[order - k : order]
+                p = (counts[context, run[order]] + weight * p) / (counts[context] + weight)
+            total += np.log(p)
+        return total
+
+    for url, _ in rows:
+        expected = (log_likelihood(url, seen[True]) - log_likelihood(url, seen[False])) / len(url)
+        assert got[url]["score"] == pytest.approx(expected, abs=1e-5)
+
+    unknown = "zyxwvu.org/"
+    more = [[*rows, (unknown, None), *[(f"{'ab'[known]}{i}zyxwvuts.org/", known) for i in range(9)]] for known in (False, True)]
+    assert scores(more[0])[unknown]["score"] < scores(more[1])[unknown]["score"]
 
 
 def test_chat_round_trip(spark):

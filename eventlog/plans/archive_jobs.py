@@ -231,9 +231,9 @@ _ENVELOPE_SQL = (
     "created_at"
 )
 
-FLATTEN_ISSUE_COMMENTS_SQL = f"""
-WITH good AS ({GOOD_EVENTS_SQL})
-SELECT {_ENVELOPE_SQL}, {_text_sql('$.action')} AS action, {_int_sql('$.issue.id')} AS issue_id,
+# The rows of both issue tables with their lines, from ``good``.
+COMMENT_ROWS_SQL = f"""
+SELECT line, {_ENVELOPE_SQL}, {_text_sql('$.action')} AS action, {_int_sql('$.issue.id')} AS issue_id,
        {_int_sql('$.issue.number')} AS issue_number, {_text_sql('$.issue.html_url')} AS issue_url,
        {_text_sql('$.issue.title')} AS issue_title, {_text_sql('$.issue.state')} AS issue_state,
        {_text_sql('$.issue.created_at')} AS issue_created_at, {_text_sql('$.issue.user.login')} AS issue_user_login,
@@ -247,6 +247,11 @@ WHERE type = 'IssueCommentEvent'
       '$.comment.body'])}
 """
 
+FLATTEN_ISSUE_COMMENTS_SQL = f"""
+WITH good AS ({GOOD_EVENTS_SQL})
+SELECT * EXCLUDE (line) FROM ({COMMENT_ROWS_SQL})
+"""
+
 
 def _owner_sql(side: str) -> str:
     path = f"$.pull_request.{side}.repo.owner"
@@ -271,9 +276,8 @@ FROM good
 WHERE type = 'PullRequestEvent' AND {_present_sql('$.action')} AND {_present_sql('$.pull_request')}
 """
 
-FLATTEN_ISSUES_SQL = f"""
-WITH good AS ({GOOD_EVENTS_SQL})
-SELECT {_ENVELOPE_SQL}, {_text_sql('$.action')} AS action, {_int_sql('$.issue.id')} AS issue_id,
+ISSUE_ROWS_SQL = f"""
+SELECT line, {_ENVELOPE_SQL}, {_text_sql('$.action')} AS action, {_int_sql('$.issue.id')} AS issue_id,
        {_int_sql('$.issue.number')} AS issue_number, {_text_sql('$.issue.html_url')} AS issue_url,
        {_text_sql('$.issue.title')} AS issue_title, {_text_sql('$.issue.state')} AS issue_state,
        {_text_sql('$.issue.created_at')} AS issue_created_at, {_text_sql('$.issue.updated_at')} AS issue_updated_at,
@@ -285,3 +289,8 @@ WHERE type = 'IssuesEvent'
                                                '$.issue.title', '$.issue.state', '$.issue.created_at',
                                                '$.issue.updated_at', '$.issue.user.login', '$.issue.labels'])}
 """
+
+FLATTEN_ISSUES_SQL = f"""
+WITH good AS ({GOOD_EVENTS_SQL})
+SELECT * EXCLUDE (line) FROM ({ISSUE_ROWS_SQL})
+"""

@@ -26,13 +26,12 @@ def words(text: Column) -> Column:
 def write_index(texts: DataFrame, path: str) -> None:
     """Index ``texts (text_id, text, label)``, one row for each ``text_id``, in the
     new folder ``path``.  The label comes back with the search's results."""
-    found = texts.select("text_id", words(F.col("text")).alias("words")).select(
+    texts.select("text_id", "text", "label").write.parquet(f"{path}/texts")
+    found = texts.sparkSession.read.parquet(f"{path}/texts").select("text_id", words(F.col("text")).alias("words")).select(
         "text_id", "words", F.size("words").alias("length"))
     postings = found.select("text_id", "length", F.explode("words").alias("word")).groupBy("word", "text_id").agg(
         F.count(F.lit(1)).alias("times"), F.first("length").alias("length"))
     postings.repartitionByRange("word", "text_id").sortWithinPartitions("word", "text_id").write.parquet(f"{path}/postings")
-    texts.select("text_id", "label").repartitionByRange("text_id").sortWithinPartitions("text_id").write.parquet(
-        f"{path}/texts")
     found.agg(F.count(F.lit(1)).alias("texts"), F.avg("length").alias("mean_length")).write.parquet(f"{path}/totals")
 
 

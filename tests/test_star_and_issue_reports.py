@@ -14,7 +14,7 @@ import pytest
 from eventlog.operators.influence import influence_scores
 from eventlog.operators.overlap import most_similar_sets
 from eventlog.operators.text_search import search, write_index
-from eventlog.plans import comment_search, issue_reports, star_reports
+from eventlog.plans import comment_search, issue_reports, star_reports, stream_jobs
 from eventlog.session import work_path
 from tests.conftest import sf_dir
 from tests.oracle import assert_same
@@ -135,3 +135,13 @@ def test_search_in_an_empty_index(spark):
     path = f"{work_path(spark, 'test_search')}/index"
     write_index(spark.createDataFrame([], "text_id bigint, text string, label string"), path)
     assert search(spark, path, ["crash"]).count() == 0
+
+
+@pytest.mark.parametrize("job", [
+    star_reports.related_repos_by_stars, star_reports.account_influence_scores, issue_reports.open_issue_backlog_by_month,
+    comment_search.search_issue_comments, stream_jobs.stream_current_issues])
+def test_no_good_events_give_no_rows(spark, job):
+    for lines in [], [("2015-01-01-0.json.gz", "not an event"), ("2015-01-01-0.json.gz", None)]:
+        folder = work_path(spark, "test_no_events")
+        spark.createDataFrame(lines, "archive string, line string").write.parquet(f"{folder}/event_lines.parquet")
+        assert job(spark, folder).count() == 0

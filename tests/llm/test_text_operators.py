@@ -7,6 +7,7 @@ import collections
 import hashlib
 import os
 import re
+import time
 
 import numpy as np
 import pytest
@@ -308,6 +309,23 @@ def test_training_order_when_the_cluster_changes(spark, monkeypatch):
     assert got[0] == got[1]
 
 
+def test_training_order_frees_its_shuffle_files(spark, monkeypatch):
+    monkeypatch.setattr(training_order, "SHARD", 100)
+    rows = spark.range(950).select(F.col("id").alias("doc_id"), F.array(F.col("id").cast("int")).alias("ids"))
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: set(re.findall(r"/shuffle_(\d+)_", disk.getAllFiles().mkString("\n")))
+    out, before = work_path(spark, "order-test"), shuffled()
+    assert training_order.write_in_training_order(rows, out) == 950
+    until = time.monotonic() + 20  # they are removed in the background
+    while len(left := shuffled() - before) > 1 and time.monotonic() < until:
+        time.sleep(0.2)
+    assert len(left) <= 1  # the count of sequences for each task
+    got = training_order.read_in_training_order(spark, out).orderBy("slot").collect()
+    assert [r["slot"] for r in got] == list(range(950))
+    assert sorted(r["doc_id"] for r in got) == list(range(950)) and all(r["tokens"][0] == r["doc_id"] for r in got)
+    assert training_order.read_in_training_order(spark, out, start=333).count() == 617
+
+
 def test_training_order_of_no_documents(spark):
     out = work_path(spark, "order-test")
     assert training_order.write_in_training_order(spark.createDataFrame([], "doc_id bigint, ids array<int>"), out) == 0

@@ -56,8 +56,10 @@ class Tokenizer:
         keys = np.array([vocabulary[a] << 32 | vocabulary[b] for a, b in pairs])
         self.by_key = np.argsort(keys)
         self.keys = np.append(keys[self.by_key], np.iinfo(np.int64).max)
-        # Ids, as 32-bit integers, of pieces of text without white space: those
-        # met lately, and those before.
+        # Ranks of the merges of two bytes, inside a word and at its end.
+        self.byte_ranks, self.end_ranks = (self._ranks(self.inner[:, None], right[None, :]).ravel() for right in (self.inner, self.last))
+        # Ids, as 32-bit integers, of words and of pieces of text without white
+        # space: those met lately, and those before.
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -68,7 +70,7 @@ class Tokenizer:
         found = (self.keys[at] == pairs) & (right >= 0)
         return np.where(found, self.by_key[np.where(found, at, 0)], NEVER)
 
-    def _merge_short(self, words: list[bytes], width: int) -> dict[bytes, bytes]:
+    def _merge_short(self, words: list[bytes], width: int) -> list[bytes]:
         """Merge many words of at most ``width`` bytes at once.
 
         Each row holds a word's parts and the ranks of the boundaries between
@@ -80,14 +82,18 @@ class Tokenizer:
         column, row = np.arange(width + 1), np.arange(len(words))
         parts = np.where(column < sizes[:, None], self.inner[data], -1)
         parts[row, sizes - 1] = self.last[data[row, sizes - 1]]
-        ranks = self._ranks(parts[:, :-1], parts[:, 1:])
-        out, of = {}, np.arange(len(words))
+        pairs = data[:, :-1].astype(np.int64) << 8 | data[:, 1:]
+        ranks = np.where(column[1:] < sizes[:, None], self.byte_ranks[pairs], NEVER)
+        ends = row[sizes > 1]
+        at = sizes[ends] - 2
+        ranks[ends, at] = self.end_ranks[pairs[ends, at]]
+        out, of = [b""] * len(words), np.arange(len(words))
         while len(parts):
             low, at = ranks.min(axis=1), ranks.argmin(axis=1)
             done = low == NEVER
             ids, stride = parts[done].astype(np.int32).tobytes(), 4 * (width + 1)
             for k, (word, n) in enumerate(zip(of[done].tolist(), (parts[done] >= 0).sum(axis=1).tolist())):
-                out[words[word]] = ids[k * stride : k * stride + 4 * n]
+                out[word] = ids[k * stride : k * stride + 4 * n]
             parts, ranks, of, low, at = (x[~done] for x in (parts, ranks, of, low, at))
             row = np.arange(len(parts))
             parts[row, at] = self.merged[low]
@@ -122,22 +128,28 @@ class Tokenizer:
                     heapq.heappush(heap, (r, a, parts[a], parts[b]))
         return np.array([p for p in parts if p >= 0], np.int32).tobytes()
 
+    def _unknown(self, pieces: set[str]) -> set[str]:
+        """Those of ``pieces`` not remembered; the others are in ``known`` now."""
+        new = pieces.difference(self.known)
+        seen = {p: ids for p in new if (ids := self.older.get(p)) is not None}
+        self.known |= seen
+        return new.difference(seen)
+
     def _learn(self, pieces: set[str]) -> None:
-        """Put the ids of all ``pieces`` into ``known``."""
+        """Put the ids of all ``pieces``, and of the words in new ones, into ``known``."""
         if len(self.known) > MEMORY:
             self.older, self.known = self.known, {}
-        new = pieces.difference(self.known)
-        seen = {p: self.older[p] for p in new if p in self.older}
-        self.known |= seen
-        split = {p: [p.encode()] if p.isalpha() else [w.encode() for w in self.find_words(p)]
-                 for p in new.difference(seen)}
-        words = sorted({w for ws in split.values() for w in ws}, key=len)
-        ids = {w: self._merge_long(w) for w in words if len(w) > SHORT}
-        words = words[: len(words) - len(ids)]
-        for low in range(0, len(words), 4096):
-            some = words[low : low + 4096]
-            ids |= self._merge_short(some, len(some[-1]))
-        self.known.update({p: b"".join([ids[w] for w in ws]) for p, ws in split.items()})
+        new = self._unknown(pieces)
+        split = {p: self.find_words(p) for p in new if not p.isalpha()}
+        words = new.difference(split) | self._unknown({w for ws in split.values() for w in ws})
+        coded = sorted([(w.encode(), w) for w in words], key=lambda pair: len(pair[0]))
+        while coded and len(coded[-1][0]) > SHORT:
+            word, name = coded.pop()
+            self.known[name] = self._merge_long(word)
+        for low in range(0, len(coded), 4096):
+            some, names = zip(*coded[low : low + 4096])
+            self.known.update(zip(names, self._merge_short(some, len(some[-1]))))
+        self.known.update({p: b"".join([self.known[w] for w in ws]) for p, ws in split.items()})
 
     def _plain(self, text: str) -> list[str]:
         # Lower-casing is by character: a final sigma is not special.  ``split``
@@ -154,7 +166,7 @@ class Tokenizer:
                 run += [self._plain(text[start : match.start()]), self.special[match[0]]]
                 start = match.end()
             runs.append([*run, self._plain(text[start:] if start else text)])
-        self._learn({piece for run in runs for pieces in run[::2] for piece in pieces})
+        self._learn(set().union(*(pieces for run in runs for pieces in run[::2])))
         ids = [b"".join([part.to_bytes(4, "little") if k % 2 else b"".join(map(self.known.__getitem__, part))
                          for k, part in enumerate(run)]) for run in runs]
         ends = np.cumsum([0, *map(len, ids)]) // 4
@@ -177,9 +189,10 @@ def read_definition(path: str) -> str:
         return file.read()
 
 
-def _add_columns(df: DataFrame, read: str, added: dict, fill) -> DataFrame:
+def _add_columns(df: DataFrame, read: str, added: dict, fill, then=None) -> DataFrame:
     """``df`` with the ``added`` columns (name to type), which ``fill`` makes
-    from an Arrow array of column ``read``; columns of these names are replaced."""
+    from an Arrow array of column ``read``; columns of these names are replaced.
+    ``then`` is as for :func:`encode_texts`."""
     df = df.drop(*added)
     schema = StructType([*df.schema.fields])
     for name, kind in added.items():
@@ -190,16 +203,24 @@ def _add_columns(df: DataFrame, read: str, added: dict, fill) -> DataFrame:
             for part in hashing.slices(batch, read) if pa.types.is_string(batch.column(read).type) else [batch]:
                 yield pa.RecordBatch.from_arrays([*part.columns, *fill(part.column(read))], [*part.schema.names, *added])
 
-    return df.mapInArrow(run, schema)
+    if then is None:
+        return df.mapInArrow(run, schema)
+    step, result = then
+    return df.mapInArrow(lambda batches: step(run(batches)), result)
 
 
-def encode_texts(docs: DataFrame, definition: str, text: str = "text", decoded: str | None = None) -> DataFrame:
+def encode_texts(docs: DataFrame, definition: str, text: str = "text", decoded: str | None = None, then=None) -> DataFrame:
     """``docs`` with ``ids``, the token ids of the whole text, and, where
     ``decoded`` names a column, the text that these ids decode to.
 
     ``definition`` is the content of the vocabulary file.  Special tokens
     written in a text become their ids; none are added.  Null is encoded as
     the empty text, which has no ids.
+
+    ``then``, a function and a schema as ``mapInArrow`` takes them, is a next
+    step on the result in the same Python process.  As a ``mapInArrow`` of its own
+    it would have a second process for each task, and since Spark uses idle
+    processes again for any step, each would come to hold a vocabulary.
     """
     def fill(texts: pa.Array) -> list[pa.Array]:
         tokenizer = load(definition)
@@ -207,7 +228,7 @@ def encode_texts(docs: DataFrame, definition: str, text: str = "text", decoded:
         return [ids] if decoded is None else [ids, tokenizer.decode(ids)]
 
     added = {"ids": ArrayType(IntegerType())} | ({} if decoded is None else {decoded: StringType()})
-    return _add_columns(docs, text, added, fill)
+    return _add_columns(docs, text, added, fill, then)
 
 
 def decode_ids(df: DataFrame, definition: str, ids: str = "ids") -> DataFrame:

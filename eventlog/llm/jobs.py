@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -134,11 +135,8 @@ def order_for_training(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = work_path(spark, "training-order")
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     # The vocabulary has fewer than 65,535 ids, so two bytes hold each.
-    training_order.write_in_training_order(bpe.encode_texts(docs, _vocabulary()), path, width=2)
-    ids = F.array_remove("tokens", training_order.END)
-    return training_order.read_in_training_order(spark, path, width=2).select(
-        "slot", "doc_id", F.size(ids).cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("tokens_sha256"))
+    training_order.write_in_training_order(docs, path, width=2, encode=partial(bpe.encode_texts, definition=_vocabulary()))
+    return training_order.read_in_training_order(spark, path, width=2, digests=True)
 
 
 def compare_sources(spark: SparkSession, tables_dir: str) -> DataFrame:

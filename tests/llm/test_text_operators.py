@@ -326,6 +326,48 @@ def test_training_order_frees_its_shuffle_files(spark, monkeypatch):
     assert training_order.read_in_training_order(spark, out, start=333).count() == 617
 
 
+def test_training_order_is_read_by_record(spark, monkeypatch):
+    monkeypatch.setattr(training_order, "SHARD", 100)
+    ids = {i: [i * 40 % 50_000 + k for k in range(i % 7)] for i in range(950)}
+    rows = spark.createDataFrame(list(ids.items()), "doc_id bigint, ids array<int>")
+    out, size, setting = work_path(spark, "order-test"), training_order.HEAD + training_order.LENGTH * 2, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    training_order.write_in_training_order(rows, out, width=2)
+    before, run = spark.conf.get(setting), type(rows).mapInArrow
+
+    def checked(df, function, schema):
+        def check(batches):
+            for batch in batches:
+                assert batch.nbytes < 20 * (size + 100), "a task holds more than its rows' records"
+                yield batch
+        return run(df, lambda batches: function(check(batches)), schema)
+
+    monkeypatch.setattr(type(rows), "mapInArrow", checked)
+    spark.conf.set(setting, "20")
+    try:
+        tokens = training_order.read_in_training_order(spark, out, start=150, width=2).collect()
+        digests = training_order.read_in_training_order(spark, out, start=150, width=2, digests=True).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert sorted(r["slot"] for r in tokens) == list(range(150, 950))
+    assert all([t for t in r["tokens"] if t != training_order.END] == ids[r["doc_id"]] for r in tokens)
+    expected = {i: (len(t), hashlib.sha256(" ".join(map(str, t)).encode()).hexdigest()) for i, t in ids.items()}
+    assert {(r["slot"], r["doc_id"]) for r in digests} == {(r["slot"], r["doc_id"]) for r in tokens}
+    assert all((r["n_tokens"], r["tokens_sha256"]) == expected[r["doc_id"]] for r in digests)
+
+
+def test_training_order_has_one_python_process_for_each_task(spark, tiny_dir, monkeypatch):
+    plans, write = [], training_order.stored
+
+    def noted(df, job):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, job)
+
+    monkeypatch.setattr(training_order, "stored", noted)
+    rows = jobs.order_for_training(spark, tiny_dir).collect()
+    assert [plan.count("MapInArrow") for plan in plans] == [1]
+    assert sorted(r["slot"] for r in rows) == list(range(len(rows))) and rows
+
+
 def test_training_order_of_no_documents(spark):
     out = work_path(spark, "order-test")
     assert training_order.write_in_training_order(spark.createDataFrame([], "doc_id bigint, ids array<int>"), out) == 0
